@@ -273,3 +273,28 @@ def refresh_gold(spark, source_dir):
 def batch_refresh(spark, source_dir):
     """Land the feeds from a manifest, clean leniently, build the legacy wide table."""
     return LegacyFlow(spark, source_dir, land=True).wide()
+
+
+# ------------------------------------------------------------------- schemas
+
+# Type hints applied to inferred feed schemas: (feed, column) -> type.
+FEED_TYPE_HINTS = {("customers", "location_id"): "int"}
+
+
+def infer_feed_schema(spark, source_dir):
+    """Each feed's columns from its first file, with type hints, stored once and reused."""
+    from shoreline.sources.layout import Lakehouse
+    from shoreline.streaming.drift import first_file_schema
+    lake = Lakehouse.fresh(spark)
+    return stored_table(lake, "bronze", "feed_schemas",
+                        lambda: first_file_schema(_raw(spark, source_dir, "feed_lines"), FEED_TYPE_HINTS))
+
+
+def stored_table(lake, layer, name, compute):
+    """The table at ``layer/name`` if it was stored before, else computed and stored now."""
+    from shoreline.streaming.changes import _fs
+    path = lake.path(layer, name)
+    root, fs = _fs(lake.spark, path)
+    if fs.exists(root) and fs.exists(lake.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")):
+        return lake.read(layer, name)
+    return lake.write(compute(), layer, name)
