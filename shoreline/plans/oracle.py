@@ -1,5 +1,320 @@
 """Reference SQL (DuckDB dialect) stating what each query returns, over the raw
 tables registered as views under their own names. Tests compare the Spark jobs
-with these statements."""
+with these statements.
 
-REFERENCE_SQL: dict[str, str] = {}
+The statements are the plain definitions: every wide-grain mart is computed
+from the materialized wide join, so they also check that the Spark marts,
+which avoid the fan-out, give the same numbers. DuckDB differs from Spark in a
+few places, each handled below: ``try_strptime`` accepts unpadded fields (each
+format is guarded by a full-match pattern) and there is no ``initcap``.
+"""
+
+from __future__ import annotations
+
+AS_OF = "DATE '2025-01-01'"
+EMAIL_RE = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# Fact date formats in the order they are tried: (full-match pattern, strptime format).
+FACT_FORMATS = [
+    (r"\d{4}/\d{2}/\d{2}", "%Y/%m/%d"), (r"\d{2}-\d{2}-\d{4}", "%d-%m-%Y"), (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"),
+    (r"\d{8}", "%Y%m%d"), (r"\d{2}-\d{2}-\d{4}", "%m-%d-%Y"), (r"\d{2}/\d{2}/\d{4}", "%d/%m/%Y"),
+]
+BIRTH_FORMATS = FACT_FORMATS[:3]
+
+
+def _id(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({x}, ' '), '[0-9]+') THEN TRY_CAST(trim({x}, ' ') AS BIGINT) END)"
+
+
+def _date(x: str, formats=FACT_FORMATS) -> str:
+    parts = [f"CASE WHEN regexp_full_match({x}, '{p}') THEN CAST(try_strptime({x}, '{f}') AS DATE) END"
+             for p, f in formats]
+    return "coalesce(" + ", ".join(parts) + ")"
+
+
+def _amount(x: str) -> str:
+    v = f"TRY_CAST({x} AS DOUBLE)"
+    return f"(CASE WHEN {v} > 0 AND isfinite({v}) THEN {v} ELSE 0.0 END)"
+
+
+def _initcap(x: str) -> str:
+    return (f"(CASE WHEN {x} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split(lower({x}), ' '), "
+            f"lambda w: concat(upper(w[1]), w[2:])), ' ') END)")
+
+
+def _seq(x: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({x}, '%Y-%m-%d') "
+            f"WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime(replace({x}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END)")
+
+
+def _first(keys: str, order: list[str]) -> str:
+    return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY " + \
+        ", ".join(f"{c} ASC NULLS LAST" for c in order) + ") = 1"
+
+
+ORDERS = f"""orders_clean AS (
+  SELECT * FROM (SELECT {_id('order_id')} AS order_id, {_id('customer_id')} AS customer_id,
+    {_date('order_date')} AS order_date, {_amount('amount')} AS amount, {_initcap('status')} AS status
+    FROM raw_orders)
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL
+  {_first('order_id', ['customer_id', 'order_date', 'amount', 'status'])})"""
+
+METHODS = f"""method_current AS (
+  SELECT payment_id, payment_method, last_updated FROM (
+    SELECT payment_id, payment_method, {_seq('last_updated')} AS last_updated FROM method_changes)
+  WHERE payment_id IS NOT NULL AND last_updated IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY last_updated DESC, payment_method DESC NULLS LAST) = 1)"""
+
+PAYMENTS = f"""payments_clean AS (
+  SELECT p.payment_id, p.customer_id, p.payment_date, {_initcap('m.payment_method')} AS payment_method,
+         p.payment_status, p.amount
+  FROM (SELECT payment_id, {_id('customer_id')} AS customer_id, {_date('payment_date')} AS payment_date,
+          {_id('payment_method')} AS code, {_initcap("coalesce(payment_status, 'Failed')")} AS payment_status,
+          {_amount('amount')} AS amount FROM raw_payments) p
+  JOIN method_current m ON p.code = m.payment_id
+  WHERE p.payment_id IS NOT NULL AND p.customer_id IS NOT NULL
+  {_first('p.payment_id, p.customer_id', ['payment_date', 'payment_method', 'payment_status', 'amount'])})"""
+
+PAYMENTS_LEGACY = f"""payments_legacy AS (
+  SELECT * FROM (SELECT payment_id, {_id('customer_id')} AS customer_id, {_date('payment_date')} AS payment_date,
+    CASE WHEN lower(payment_method) = 'creditcard' THEN 'Credit Card'
+         WHEN lower(payment_method) = 'debitcard' THEN 'Debit Card'
+         ELSE {_initcap('payment_method')} END AS payment_method,
+    {_initcap("coalesce(payment_status, 'Failed')")} AS payment_status, {_amount('amount')} AS amount
+    FROM raw_payments)
+  WHERE payment_id IS NOT NULL AND customer_id IS NOT NULL
+  {_first('payment_id, customer_id', ['payment_date', 'payment_method', 'payment_status', 'amount'])})"""
+
+TICKETS = f"""tickets_clean AS (
+  SELECT * FROM (SELECT ticket_id, {_id('customer_id')} AS customer_id,
+    {_initcap("CASE WHEN lower(issue_type) = 'na' THEN 'Unknown' ELSE issue_type END")} AS issue_type,
+    {_date('ticket_date')} AS ticket_date, {_initcap('resolution_status')} AS resolution_status FROM raw_tickets)
+  WHERE ticket_id IS NOT NULL AND customer_id IS NOT NULL
+  {_first('ticket_id, customer_id', ['issue_type', 'ticket_date', 'resolution_status'])})"""
+
+SESSIONS = f"""sessions_clean AS (
+  SELECT * FROM (SELECT session_id, {_id('customer_id')} AS customer_id, lower(page_viewed) AS page_viewed,
+    {_date('session_time')} AS session_time, {_initcap('device_type')} AS device_type FROM raw_sessions)
+  WHERE session_id IS NOT NULL AND customer_id IS NOT NULL
+  {_first('session_id, customer_id', ['page_viewed', 'session_time', 'device_type'])})"""
+
+LOCATIONS = f"""location_history AS (
+  SELECT location_id, city, state, country, zipcode, seq AS __START_AT,
+         lead(seq) OVER (PARTITION BY location_id ORDER BY seq) AS __END_AT
+  FROM (SELECT * FROM (SELECT location_id, city, state, country, zipcode, {_seq('last_updated')} AS seq
+                       FROM location_changes)
+        WHERE location_id IS NOT NULL AND seq IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY location_id, seq ORDER BY city DESC NULLS LAST,
+          state DESC NULLS LAST, country DESC NULLS LAST, zipcode DESC NULLS LAST) = 1)),
+current_locations AS (
+  SELECT location_id, city, state, country, zipcode FROM location_history WHERE __END_AT IS NULL)"""
+
+CUSTOMERS = f"""customers_typed AS (
+  SELECT {_id('customer_id')} AS customer_id,
+    {_initcap(f"regexp_replace(trim(name, ' '), '\\s+', ' ', 'g')")} AS name,
+    lower(trim(EMAIL, ' ')) AS email,
+    CASE WHEN upper(trim(gender, ' ')) IN ('F', 'FEMALE') THEN 'Female'
+         WHEN upper(trim(gender, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'Unknown' END AS gender,
+    {_date("trim(dob, ' ')", BIRTH_FORMATS)} AS dob, {_id('location_id')} AS location_id
+  FROM raw_customers),
+customers_one AS (
+  SELECT * FROM customers_typed
+  WHERE customer_id IS NOT NULL AND email IS NOT NULL AND name IS NOT NULL AND location_id IS NOT NULL
+    AND name <> '' AND regexp_full_match(email, '{EMAIL_RE}')
+    AND (dob IS NULL OR dob BETWEEN DATE '1900-01-01' AND {AS_OF})
+  {_first('customer_id', ['name', 'email', 'gender', 'dob', 'location_id'])}),
+customers_clean AS (
+  SELECT c.customer_id, c.name, c.email, c.gender, c.dob, l.city, l.state, l.country, l.zipcode
+  FROM customers_one c JOIN current_locations l ON c.location_id = l.location_id)"""
+
+LENIENT_CUSTOMER = f"""{_id('customer_id')} AS customer_id, {_initcap('name')} AS name, lower(EMAIL) AS email,
+    CASE WHEN gender IS NULL THEN 'Unknown' WHEN gender IN ('F', 'f') THEN 'Female'
+         WHEN gender IN ('M', 'm') THEN 'Male' ELSE {_initcap('gender')} END AS gender,
+    {_date('dob', BIRTH_FORMATS)} AS dob"""
+
+CUSTOMERS_LEGACY = f"""customers_legacy AS (
+  SELECT * FROM (SELECT {LENIENT_CUSTOMER}, {_initcap('location')} AS location FROM raw_customers)
+  WHERE customer_id IS NOT NULL AND email IS NOT NULL AND name IS NOT NULL
+  {_first('customer_id', ['name', 'email', 'gender', 'dob', 'location'])})"""
+
+CUSTOMERS_SNAPSHOT = f"""latest_snapshot AS (
+  SELECT * FROM location_snapshots WHERE ingestion_ts = (SELECT max(ingestion_ts) FROM location_snapshots)),
+customers_snapshot AS (
+  SELECT * FROM (
+    SELECT c.customer_id, c.name, c.email, c.gender, c.dob, l.city, l.state, l.country, l.zipcode
+    FROM (SELECT {LENIENT_CUSTOMER}, {_id('location_id')} AS location_id FROM raw_customers) c
+    JOIN latest_snapshot l ON c.location_id = l.location_id
+    WHERE c.customer_id IS NOT NULL AND c.email IS NOT NULL AND c.name IS NOT NULL)
+  {_first('customer_id', ['name', 'email', 'gender', 'dob', 'city', 'state', 'country', 'zipcode'])})"""
+
+SILVER = ",\n".join([ORDERS, METHODS, PAYMENTS, TICKETS, SESSIONS, LOCATIONS, CUSTOMERS])
+
+WIDE_COLUMNS = """o.order_id, o.order_date, o.amount AS order_amount, o.status AS order_status,
+  p.payment_id, p.payment_date, p.payment_method, p.payment_status, p.amount AS payment_amount,
+  t.ticket_id, t.issue_type, t.ticket_date, t.resolution_status,
+  s.session_id, s.page_viewed, s.session_time, s.device_type"""
+
+
+def _wide(customers: str, cust_cols: str, payments: str = "payments_clean", session_join: str = "JOIN") -> str:
+    return f"""wide AS (
+  SELECT c.customer_id, {cust_cols}, {WIDE_COLUMNS}
+  FROM {customers} c
+  LEFT JOIN orders_clean o ON o.customer_id = c.customer_id
+  LEFT JOIN {payments} p ON p.customer_id = c.customer_id
+  LEFT JOIN tickets_clean t ON t.customer_id = c.customer_id
+  {session_join} sessions_clean s ON s.customer_id = c.customer_id
+  WHERE c.customer_id IS NOT NULL AND c.email IS NOT NULL)"""
+
+
+GEO = "c.name, c.email, c.gender, c.dob, c.city, c.state, c.country, c.zipcode"
+WITH_WIDE = f"WITH {SILVER},\n{_wide('customers_clean', GEO)}\n"
+
+
+def _q(body: str, ctes: str = WITH_WIDE) -> str:
+    return ctes + body
+
+
+def _kpis(exact: bool) -> str:
+    ok = "payment_status = 'success'" if exact else "lower(payment_status) = 'success'"
+    bad = "payment_status = 'failed'" if exact else "lower(payment_status) = 'failed'"
+    return f"""SELECT count(DISTINCT order_id) AS Total_orders, sum(order_amount) AS Total_Amount,
+  sum(payment_amount) AS Total_Payment, count(*) FILTER (WHERE {ok}) AS Total_success_payments,
+  count(*) FILTER (WHERE {bad}) AS Total_failed_payments,
+  count(DISTINCT device_type) AS Total_Devices, count(DISTINCT city) AS Total_Cities,
+  count(DISTINCT state) AS Total_States, count(DISTINCT country) AS Total_Countries,
+  count(DISTINCT zipcode) AS Total_Zipcodes, count(DISTINCT ticket_id) AS Total_Tickets,
+  count(DISTINCT issue_type) AS Total_Issues, count(DISTINCT session_id) AS Total_Sessions,
+  count(DISTINCT page_viewed) AS Total_Pages FROM wide"""
+
+
+RISK_FLAGS = """risk_flags AS (
+  SELECT *,
+    CASE WHEN order_amount >= 1000 THEN 1 ELSE 0 END AS high_value_order_flag,
+    CASE WHEN order_amount IS NOT NULL AND payment_amount IS NOT NULL
+              AND abs(order_amount - payment_amount) > 0.01 THEN 1 ELSE 0 END AS payment_mismatch_flag,
+    CASE WHEN lower(payment_status) = 'failed' THEN 1 ELSE 0 END AS failed_payment_flag,
+    CASE WHEN ticket_id IS NOT NULL AND lower(resolution_status) <> 'resolved' THEN 1 ELSE 0 END
+      AS unresolved_ticket_flag,
+    CASE WHEN order_date IS NOT NULL AND payment_date IS NOT NULL AND order_date = payment_date THEN 1 ELSE 0 END
+      AS same_day_order_payment_flag
+  FROM (SELECT customer_id, order_id, payment_id, ticket_id, session_id,
+          coalesce(device_type, 'Unknown') AS device_type, order_amount, payment_amount,
+          coalesce(payment_status, 'unknown') AS payment_status, order_date, payment_date,
+          coalesce(resolution_status, 'unknown') AS resolution_status
+        FROM (SELECT DISTINCT customer_id, order_id, payment_id, ticket_id, session_id, device_type, order_amount,
+                payment_amount, payment_status, order_date, payment_date, resolution_status FROM wide)))"""
+
+RISK_SCORES = """risk_scores AS (
+  SELECT *, CASE WHEN fraud_risk_score >= 8 THEN 'High' WHEN fraud_risk_score >= 4 THEN 'Medium' ELSE 'Low' END
+    AS fraud_risk_level
+  FROM (SELECT customer_id, device_type, count(DISTINCT order_id) AS total_orders,
+      count(DISTINCT payment_id) AS total_payments, count(DISTINCT session_id) AS total_sessions,
+      count(DISTINCT ticket_id) AS total_tickets, round(sum(order_amount), 2) AS total_order_amount,
+      round(sum(payment_amount), 2) AS total_payment_amount,
+      sum(high_value_order_flag) AS high_value_order_events, sum(payment_mismatch_flag) AS payment_mismatch_events,
+      sum(failed_payment_flag) AS failed_payment_events, sum(unresolved_ticket_flag) AS unresolved_ticket_events,
+      sum(same_day_order_payment_flag) AS same_day_order_payment_events,
+      max(order_date) AS latest_order_date, max(payment_date) AS latest_payment_date,
+      sum(high_value_order_flag) + 2 * sum(payment_mismatch_flag) + 2 * sum(failed_payment_flag)
+        + sum(unresolved_ticket_flag) + sum(same_day_order_payment_flag) AS fraud_risk_score
+    FROM risk_flags GROUP BY customer_id, device_type))"""
+
+SLA = f"""sla AS (
+  SELECT *, CASE WHEN resolution_status IS NULL THEN NULL ELSE resolution_status = 'Resolved' END AS is_resolved,
+    CAST({AS_OF} - ticket_date AS INTEGER) AS days_open,
+    CASE WHEN resolution_status = 'Resolved' THEN 'Met'
+         WHEN CAST({AS_OF} - ticket_date AS INTEGER) <= 7 THEN 'On Track' ELSE 'Breached' END AS sla_status,
+    CAST(year(ticket_date) AS INTEGER) AS ticket_year, CAST(month(ticket_date) AS INTEGER) AS ticket_month
+  FROM wide)"""
+
+DEVICE = """SELECT device_type, total_customers, total_sessions, total_orders, total_order_amount, total_payment_amount,
+  successful_payments, failed_payments, total_tickets, total_pages_viewed, last_session_date,
+  CASE WHEN total_orders = 0 THEN NULL ELSE round(total_order_amount / total_orders, 2) END AS avg_order_value,
+  CASE WHEN total_sessions = 0 THEN NULL ELSE round(total_orders / total_sessions, 2) END AS orders_per_session
+FROM (SELECT coalesce(device_type, 'Unknown') AS device_type, count(DISTINCT customer_id) AS total_customers,
+    count(DISTINCT session_id) AS total_sessions, count(DISTINCT order_id) AS total_orders,
+    round(sum(order_amount), 2) AS total_order_amount, round(sum(payment_amount), 2) AS total_payment_amount,
+    count(*) FILTER (WHERE lower(payment_status) = 'success') AS successful_payments,
+    count(*) FILTER (WHERE lower(payment_status) = 'failed') AS failed_payments,
+    count(DISTINCT ticket_id) AS total_tickets, count(DISTINCT page_viewed) AS total_pages_viewed,
+    max(session_time) AS last_session_date
+  FROM wide GROUP BY 1)"""
+
+PROFILE = """SELECT customer_id, name, email, gender, city, state, country, count(DISTINCT order_id) AS total_orders,
+  sum(order_amount) AS lifetime_value, max(order_date) AS last_order_date, max(session_time) AS last_session_time,
+  count(DISTINCT ticket_id) AS ticket_count FROM wide GROUP BY customer_id, name, email, gender, city, state, country"""
+
+WIDE_CUSTOMERS = "wide_customers AS (SELECT DISTINCT customer_id FROM wide)"
+
+REFERENCE_SQL: dict[str, str] = {
+    "clean_orders": f"WITH {ORDERS} SELECT * FROM orders_clean",
+    "clean_payments": f"WITH {METHODS}, {PAYMENTS} SELECT * FROM payments_clean",
+    "clean_payments_legacy": f"WITH {PAYMENTS_LEGACY} SELECT * FROM payments_legacy",
+    "clean_tickets": f"WITH {TICKETS} SELECT * FROM tickets_clean",
+    "clean_sessions": f"WITH {SESSIONS} SELECT * FROM sessions_clean",
+    "clean_customers": f"WITH {LOCATIONS}, {CUSTOMERS} SELECT * FROM customers_clean",
+    "clean_customers_legacy": f"WITH {CUSTOMERS_LEGACY} SELECT * FROM customers_legacy",
+    "clean_customers_snapshot": f"WITH {CUSTOMERS_SNAPSHOT} SELECT * FROM customers_snapshot",
+    "flag_valid_email": f"""SELECT *, coalesce(regexp_full_match(EMAIL, '{EMAIL_RE}'), false) AS email_valid
+        FROM raw_customers""",
+    "method_current_from_changes": f"WITH {METHODS} SELECT * FROM method_current",
+    "location_history_from_changes": f"WITH {LOCATIONS} SELECT * FROM location_history",
+    "current_locations": f"WITH {LOCATIONS} SELECT * FROM current_locations",
+    "latest_location_snapshot": """SELECT location_id, city, state, country, zipcode, ingestion_ts
+        FROM location_snapshots WHERE location_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY ingestion_ts DESC, city DESC NULLS LAST,
+          state DESC NULLS LAST, country DESC NULLS LAST, zipcode DESC NULLS LAST) = 1""",
+    "customer_wide": _q("SELECT * FROM wide"),
+    "customer_wide_all_customers": f"WITH {SILVER},\n{_wide('customers_clean', GEO, session_join='LEFT JOIN')}\n"
+                                   "SELECT * FROM wide",
+    "customer_wide_legacy": f"WITH {SILVER}, {CUSTOMERS_LEGACY}, {PAYMENTS_LEGACY},\n"
+                            f"{_wide('customers_legacy', 'c.name, c.email, c.gender, c.dob, c.location', 'payments_legacy')}\n"
+                            "SELECT * FROM wide",
+    "customer_profile": _q(PROFILE),
+    "executive_kpis": _q(_kpis(False)),
+    "executive_kpis_exact_case": _q(_kpis(True)),
+    "device_analytics": _q(DEVICE),
+    "risk_flags": _q(f", {RISK_FLAGS} SELECT * FROM risk_flags"),
+    "risk_scores": _q(f", {RISK_FLAGS}, {RISK_SCORES} SELECT * FROM risk_scores"),
+    "risk_level_summary": _q(f", {RISK_FLAGS}, {RISK_SCORES} SELECT fraud_risk_level, count(*) AS groups, "
+                             "count(DISTINCT customer_id) AS customers FROM risk_scores GROUP BY 1"),
+    "support_sla": _q(f", {SLA} SELECT * FROM sla"),
+    "sla_status_summary": _q(f", {SLA} SELECT sla_status, count(*) AS rows FROM sla GROUP BY 1"),
+    "support_sla_fact_grain": _q(f""", {WIDE_CUSTOMERS}
+        SELECT ticket_id, customer_id, issue_type, ticket_date, resolution_status,
+          CASE WHEN resolution_status IS NULL THEN NULL ELSE resolution_status = 'Resolved' END AS is_resolved,
+          CAST({AS_OF} - ticket_date AS INTEGER) AS days_open,
+          CASE WHEN resolution_status = 'Resolved' THEN 'Met'
+               WHEN CAST({AS_OF} - ticket_date AS INTEGER) <= 7 THEN 'On Track' ELSE 'Breached' END AS sla_status,
+          CAST(year(ticket_date) AS INTEGER) AS ticket_year, CAST(month(ticket_date) AS INTEGER) AS ticket_month
+        FROM tickets_clean WHERE customer_id IN (SELECT customer_id FROM wide_customers)"""),
+    "customer_profile_fact_grain": _q(f""", {WIDE_CUSTOMERS}, prof AS ({PROFILE})
+        SELECT p.customer_id, p.name, p.email, p.gender, p.city, p.state, p.country, p.total_orders,
+          (SELECT sum(amount) FROM orders_clean o WHERE o.customer_id = p.customer_id) AS lifetime_value,
+          p.last_order_date, p.last_session_time, p.ticket_count FROM prof p"""),
+    "kpi_overview": _q("""SELECT count(customer_id) AS Total_orders, sum(order_amount) AS Total_Amount,
+        sum(payment_amount) AS Total_Payment, count(*) FILTER (WHERE payment_status = 'Success')
+        AS Total_success_payments, count(*) FILTER (WHERE payment_status = 'Failed') AS Total_failed_payments,
+        count(DISTINCT device_type) AS Total_Devices, count(DISTINCT city) AS Total_Cities,
+        count(DISTINCT state) AS Total_States, count(DISTINCT country) AS Total_Countries,
+        count(DISTINCT zipcode) AS Total_Zipcodes, count(DISTINCT ticket_id) AS Total_Tickets,
+        count(DISTINCT issue_type) AS Total_Issues, count(DISTINCT session_id) AS Total_Sessions,
+        count(DISTINCT page_viewed) AS Total_Pages FROM wide"""),
+    "payments_by_method": _q("""SELECT payment_method, count(*) AS Total, sum(payment_amount) AS Total_Amount
+        FROM wide GROUP BY 1 ORDER BY 1 NULLS FIRST"""),
+    "payments_by_device": _q("""SELECT device_type, count(*) AS Total, count(order_id) AS Total_orders,
+        sum(payment_amount) AS Total_Amount FROM wide GROUP BY 1 ORDER BY 1 NULLS FIRST"""),
+    "revenue_by_month_day": _q("""SELECT strftime(order_date, '%B') AS month_name,
+        CAST(day(order_date) AS INTEGER) AS day, sum(order_amount) AS total FROM wide GROUP BY 1, 2
+        ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""),
+    "rows_by_gender": _q("SELECT gender, count(*) AS Gender_wise_Total FROM wide GROUP BY 1"),
+    "customers_by_state": f"WITH {LOCATIONS}, {CUSTOMERS} SELECT state, count(*) AS State_wise_Total "
+                          "FROM customers_clean GROUP BY 1",
+    "activity_by_state": _q("SELECT state, count(customer_id) AS total_customers FROM wide GROUP BY 1"),
+    "sales_by_order_status": _q("""SELECT order_status, count(order_id) AS total_orders,
+        sum(order_amount) AS total_sales FROM wide GROUP BY 1"""),
+    "sales_by_birth_cohort": _q("""SELECT CAST(year(dob) AS INTEGER) AS birth_year,
+        CAST(month(dob) AS INTEGER) AS birth_month, sum(order_amount) AS total FROM wide GROUP BY 1, 2"""),
+    "tickets_by_issue_month": _q("""SELECT issue_type, CAST(year(ticket_date) AS INTEGER) AS Year,
+        strftime(ticket_date, '%B') AS Month, count(ticket_id) AS total_tickets FROM wide GROUP BY 1, 2, 3"""),
+}
