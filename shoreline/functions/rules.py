@@ -7,6 +7,7 @@ runs inside whole-stage code generation and never leaves the JVM.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,10 +50,41 @@ def parse_id(c: Column | str) -> Column:
     return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
+# Text shape of each date pattern letter run, for the cheap pre-check in parse_date.
+_SHAPES = {"yyyy": r"\d{4}", "MM": r"\d{2}", "dd": r"\d{2}", "HH": r"\d{2}", "mm": r"\d{2}", "ss": r"\d{2}"}
+
+
+def date_shape(fmt: str) -> str | None:
+    """Full-match regex of the text a strict date pattern can accept, or None if unknown.
+
+    Spark's parser accepts exactly zero-padded fields of these widths, so the
+    regex never rejects a parsable value; it only skips the (slow, exception
+    based) parse attempts that are bound to fail.
+    """
+    out, i = [], 0
+    while i < len(fmt):
+        for token, rx in _SHAPES.items():
+            if fmt.startswith(token, i):
+                out.append(rx)
+                i += len(token)
+                break
+        else:
+            if fmt[i].isalpha():
+                return None
+            out.append(re.escape(fmt[i]))
+            i += 1
+    return "^" + "".join(out) + r"\z"
+
+
 def parse_date(c: Column | str, formats=FACT_DATE_FORMATS) -> Column:
     """First format that reads the whole text as a real calendar date, else null."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    tries = []
+    for f in formats:
+        shape = date_shape(f)
+        attempt = F.try_to_date(c, f)
+        tries.append(attempt if shape is None else F.when(c.rlike(shape), attempt))
+    return F.coalesce(*tries)
 
 
 def parse_birth_date(c: Column | str, trim: bool = True) -> Column:

@@ -32,6 +32,7 @@ from shoreline.operators import entities as E
 from shoreline.operators import marts as M
 from shoreline.operators import summaries as S
 from shoreline.operators.wide import customer_wide
+from shoreline.sources.io import spread
 from shoreline.sources.layout import Lakehouse
 
 RAW_FEEDS = ["raw_customers", "raw_orders", "raw_payments", "raw_tickets", "raw_sessions"]
@@ -62,7 +63,7 @@ class Flow:
 
     def raw(self, name: str) -> DataFrame:
         suffix = ".parquet" if self.source_format == "parquet" else ""
-        return self.spark.read.format(self.source_format).load(f"{self.source_dir}/{name}{suffix}")
+        return spread(self.spark.read.format(self.source_format).load(f"{self.source_dir}/{name}{suffix}"))
 
     # -- facts shared by every flow ------------------------------------------------
     def raw_feed(self, name: str) -> DataFrame:

@@ -16,12 +16,13 @@ from shoreline.operators import entities as E
 from shoreline.operators import marts as M
 from shoreline.operators import reports as RP
 from shoreline.operators import summaries as S
+from shoreline.sources.io import spread
 from shoreline.plans.flows import (LOCATION_ATTRS, LOCATION_KEYS, LegacyFlow, SnapshotFlow, StandardFlow,
                                    rows_by_feed)
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
 
 
 # ----------------------------------------------------------------- cleaners

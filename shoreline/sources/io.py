@@ -68,3 +68,13 @@ def stamp_audit(df: DataFrame, at=None, columns: Sequence[str] = ("created_at",)
     """Add audit stamp columns set to ``at`` (default: the current timestamp)."""
     value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return df.withColumns({c: value for c in columns})
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than the cluster has
+    cores (a single small file, say), so row-local cleaning runs in parallel.
+    Large inputs already split into many partitions are left untouched."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
