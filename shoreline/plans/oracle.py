@@ -318,3 +318,92 @@ REFERENCE_SQL: dict[str, str] = {
     "tickets_by_issue_month": _q("""SELECT issue_type, CAST(year(ticket_date) AS INTEGER) AS Year,
         strftime(ticket_date, '%B') AS Month, count(ticket_id) AS total_tickets FROM wide GROUP BY 1, 2, 3"""),
 }
+
+# Facts restricted to customers of the wide table, each counted once.
+FACT_GRAIN = f""", {WIDE_CUSTOMERS},
+wo AS (SELECT * FROM orders_clean WHERE customer_id IN (SELECT customer_id FROM wide_customers)),
+wp AS (SELECT * FROM payments_clean WHERE customer_id IN (SELECT customer_id FROM wide_customers)),
+wt AS (SELECT * FROM tickets_clean WHERE customer_id IN (SELECT customer_id FROM wide_customers)),
+cd AS (SELECT DISTINCT customer_id, coalesce(device_type, 'Unknown') AS device_type FROM wide)
+"""
+
+REFERENCE_SQL.update({
+    "executive_kpis_fact_grain": _q(FACT_GRAIN + """, k AS (""" + _kpis(False) + """)
+        SELECT k.Total_orders, (SELECT sum(amount) FROM wo) AS Total_Amount, (SELECT sum(amount) FROM wp)
+          AS Total_Payment,
+          (SELECT count(*) FROM wp WHERE lower(payment_status) = 'success') AS Total_success_payments,
+          (SELECT count(*) FROM wp WHERE lower(payment_status) = 'failed') AS Total_failed_payments,
+          k.Total_Devices, k.Total_Cities, k.Total_States, k.Total_Countries, k.Total_Zipcodes, k.Total_Tickets,
+          k.Total_Issues, k.Total_Sessions, k.Total_Pages FROM k"""),
+    "device_analytics_fact_grain": _q(FACT_GRAIN + f""", d AS ({DEVICE}),
+        money AS (SELECT cd.device_type,
+            round((SELECT sum(o.amount) FROM wo o WHERE o.customer_id IN
+                   (SELECT customer_id FROM cd c2 WHERE c2.device_type = cd.device_type)), 2) AS toa,
+            round((SELECT sum(p.amount) FROM wp p WHERE p.customer_id IN
+                   (SELECT customer_id FROM cd c2 WHERE c2.device_type = cd.device_type)), 2) AS tpa,
+            (SELECT count(*) FROM wp p WHERE lower(p.payment_status) = 'success' AND p.customer_id IN
+                   (SELECT customer_id FROM cd c2 WHERE c2.device_type = cd.device_type)) AS sp,
+            (SELECT count(*) FROM wp p WHERE lower(p.payment_status) = 'failed' AND p.customer_id IN
+                   (SELECT customer_id FROM cd c2 WHERE c2.device_type = cd.device_type)) AS fp
+          FROM (SELECT DISTINCT device_type FROM cd) cd)
+        SELECT d.device_type, d.total_customers, d.total_sessions, d.total_orders, m.toa AS total_order_amount,
+          m.tpa AS total_payment_amount, m.sp AS successful_payments, m.fp AS failed_payments, d.total_tickets,
+          d.total_pages_viewed, d.last_session_date,
+          CASE WHEN d.total_orders = 0 THEN NULL ELSE round(m.toa / d.total_orders, 2) END AS avg_order_value,
+          d.orders_per_session
+        FROM d JOIN money m ON d.device_type = m.device_type"""),
+    "risk_scores_fact_grain": _q(FACT_GRAIN + f""", {RISK_FLAGS}, {RISK_SCORES},
+        ev AS (SELECT c.customer_id,
+            (SELECT count(*) FROM wo o WHERE o.customer_id = c.customer_id AND o.amount >= 1000) AS hv,
+            (SELECT count(*) FROM wo o JOIN wp p ON o.customer_id = p.customer_id
+               WHERE o.customer_id = c.customer_id AND abs(o.amount - p.amount) > 0.01) AS mm,
+            (SELECT count(*) FROM wp p WHERE p.customer_id = c.customer_id AND lower(p.payment_status) = 'failed')
+              AS fp,
+            (SELECT count(*) FROM wt t WHERE t.customer_id = c.customer_id
+               AND (t.resolution_status IS NULL OR lower(t.resolution_status) <> 'resolved')) AS ut,
+            (SELECT count(*) FROM wo o JOIN wp p ON o.customer_id = p.customer_id
+               WHERE o.customer_id = c.customer_id AND o.order_date = p.payment_date) AS sd,
+            (SELECT round(sum(amount), 2) FROM wo o WHERE o.customer_id = c.customer_id) AS toa,
+            (SELECT round(sum(amount), 2) FROM wp p WHERE p.customer_id = c.customer_id) AS tpa
+          FROM wide_customers c)
+        SELECT r.customer_id, r.device_type, r.total_orders, r.total_payments, r.total_sessions, r.total_tickets,
+          ev.toa AS total_order_amount, ev.tpa AS total_payment_amount, ev.hv AS high_value_order_events,
+          ev.mm AS payment_mismatch_events, ev.fp AS failed_payment_events, ev.ut AS unresolved_ticket_events,
+          ev.sd AS same_day_order_payment_events, r.latest_order_date, r.latest_payment_date,
+          ev.hv + 2 * ev.mm + 2 * ev.fp + ev.ut + ev.sd AS fraud_risk_score,
+          CASE WHEN ev.hv + 2 * ev.mm + 2 * ev.fp + ev.ut + ev.sd >= 8 THEN 'High'
+               WHEN ev.hv + 2 * ev.mm + 2 * ev.fp + ev.ut + ev.sd >= 4 THEN 'Medium' ELSE 'Low' END
+            AS fraud_risk_level
+        FROM risk_scores r JOIN ev ON r.customer_id = ev.customer_id"""),
+    "cleaning_rejects": f"""WITH {SILVER}, counts AS (
+        SELECT 'customers' AS feed, (SELECT count(*) FROM raw_customers) AS rows_in,
+               (SELECT count(*) FROM customers_clean) AS rows_out
+        UNION ALL SELECT 'orders', (SELECT count(*) FROM raw_orders), (SELECT count(*) FROM orders_clean)
+        UNION ALL SELECT 'payments', (SELECT count(*) FROM raw_payments), (SELECT count(*) FROM payments_clean)
+        UNION ALL SELECT 'tickets', (SELECT count(*) FROM raw_tickets), (SELECT count(*) FROM tickets_clean)
+        UNION ALL SELECT 'sessions', (SELECT count(*) FROM raw_sessions), (SELECT count(*) FROM sessions_clean))
+        SELECT feed, rows_in, rows_out, rows_in - rows_out AS rows_dropped FROM counts""",
+    "land_location_snapshots": "SELECT location_id, city, state, country, zipcode, ingestion_ts FROM location_snapshots",
+    "land_method_snapshots": "SELECT payment_id, payment_method, ingestion_ts FROM method_snapshots",
+    "location_snapshot_diff": """WITH r AS (
+          SELECT * FROM location_snapshots WHERE location_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY location_id, ingestion_ts ORDER BY city DESC NULLS LAST,
+            state DESC NULLS LAST, country DESC NULLS LAST, zipcode DESC NULLS LAST) = 1),
+        ts AS (SELECT DISTINCT ingestion_ts FROM location_snapshots ORDER BY 1 DESC LIMIT 2),
+        l AS (SELECT * FROM r WHERE ingestion_ts = (SELECT max(ingestion_ts) FROM ts)),
+        p AS (SELECT * FROM r WHERE ingestion_ts = (SELECT min(ingestion_ts) FROM ts)
+              AND (SELECT count(*) FROM ts) = 2)
+        SELECT coalesce(l.location_id, p.location_id) AS location_id,
+          CASE WHEN p.location_id IS NULL THEN 'new' WHEN l.location_id IS NULL THEN 'missing'
+               WHEN l.city IS DISTINCT FROM p.city OR l.state IS DISTINCT FROM p.state
+                 OR l.country IS DISTINCT FROM p.country OR l.zipcode IS DISTINCT FROM p.zipcode THEN 'changed'
+               ELSE 'unchanged' END AS change_kind
+        FROM l FULL OUTER JOIN p ON l.location_id = p.location_id""",
+    "infer_feed_schema": """WITH h AS (SELECT feed, line FROM feed_lines WHERE line_no = 1
+          QUALIFY row_number() OVER (PARTITION BY feed ORDER BY arrived_at, file_name, line) = 1)
+        SELECT feed, u.column_name, CAST(u.position AS INTEGER) AS position,
+          CASE WHEN feed = 'customers' AND lower(u.column_name) = 'location_id' THEN 'int' ELSE 'string' END
+            AS data_type
+        FROM h, LATERAL (SELECT unnest(string_split(h.line, ',')) AS column_name,
+                                generate_subscripts(string_split(h.line, ','), 1) AS position) u""",
+})
