@@ -4,7 +4,8 @@ A :class:`Lakehouse` is a root folder with one sub-folder per layer (bronze,
 silver, gold), plus stream checkpoints and stored schemas. The root must be a
 folder every executor can reach: by default a ``shoreline`` folder under the
 session's checkpoint directory (``spark.checkpoint.dir``), or the value of the
-session setting ``shoreline.lakehouse.root`` when that is given.
+session setting ``shoreline.lakehouse.root`` when that is given, or else the
+session's warehouse directory.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ def shared_root(spark: SparkSession) -> str:
     if explicit:
         return explicit.rstrip("/")
     checkpoint_dir = spark.sparkContext.getCheckpointDir()
-    if not checkpoint_dir:
-        raise RuntimeError(
-            f"no shared folder: set the session's checkpoint directory or {ROOT_SETTING}")
-    return checkpoint_dir.rstrip("/") + "/shoreline"
+    if checkpoint_dir:
+        return checkpoint_dir.rstrip("/") + "/shoreline"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise RuntimeError(f"no shared folder: set the session's checkpoint directory or {ROOT_SETTING}")
+    return warehouse.rstrip("/") + "/shoreline"
 
 
 @dataclass(frozen=True)
