@@ -68,12 +68,34 @@ def scd2_from_changes(changes: DataFrame, keys: Sequence[str], sequence: str,
     """
     acc = accepted_changes(changes, keys, sequence, attrs)
     versions = keep_greatest(acc, [*keys, sequence], list(attrs))
-    w = Window.partitionBy(*keys).orderBy(sequence)
-    return versions.select(
-        *keys, *attrs,
-        F.col(sequence).alias(START),
-        F.lead(sequence).over(w).alias(END),
-    )
+    return _with_next(versions, keys, sequence).select(
+        *keys, *attrs, F.col(sequence).alias(START), F.col("_next").alias(END))
+
+
+# Width of the time buckets used to find each version's successor (seconds).
+NEXT_BUCKET_SECONDS = 86400
+
+
+def _with_next(df: DataFrame, keys: Sequence[str], sequence: str,
+               bucket_seconds: int = NEXT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``_next``: the smallest greater ``sequence`` of the same key (null for the last).
+
+    A plain ``lead`` over ``partitionBy(keys)`` sends all of one key's rows to
+    one task. Here rows are windowed per (key, time bucket), so a key with a long
+    history spreads over many tasks; only the last row of each bucket needs the
+    first sequence of the key's next non-empty bucket, found on the per-bucket
+    minima (one row per key and bucket).
+    """
+    bucket = F.floor(F.unix_seconds(F.col(sequence)) / F.lit(bucket_seconds))
+    rows = df.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(sequence)
+    rows = rows.withColumn("_next_in", F.lead(sequence).over(in_bucket))
+    firsts = rows.groupBy(*keys, "_bucket").agg(F.min(sequence).alias("_first"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    firsts = firsts.select(*keys, "_bucket", F.lead("_first").over(by_bucket).alias("_next_first"))
+    out = rows.join(firsts, [*keys, "_bucket"], "left")
+    return out.withColumn("_next", F.coalesce(F.col("_next_in"), F.col("_next_first"))) \
+        .drop("_bucket", "_next_in", "_next_first")
 
 
 def current_rows(history: DataFrame) -> DataFrame:
