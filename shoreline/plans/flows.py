@@ -86,12 +86,12 @@ class Flow:
 
     @stage
     def wide(self) -> DataFrame:
-        return self.lake.write(customer_wide(*self._wide_inputs()), "gold", "customer360")
+        return self.lake.write(customer_wide(*self._wide_inputs()), "gold", "customer_wide")
 
     @stage
     def wide_all_customers(self) -> DataFrame:
         w = customer_wide(*self._wide_inputs(), session_join="left")
-        return self.lake.write(w, "gold", "customer360_all_customers")
+        return self.lake.write(w, "gold", "customer_wide_all_customers")
 
 
 class StandardFlow(Flow):
@@ -123,11 +123,11 @@ class StandardFlow(Flow):
     # -- gold ------------------------------------------------------------------------
     @stage
     def profile(self) -> DataFrame:
-        return self.lake.write(S.customer_profile(*self._wide_inputs()), "gold", "customer_360_profile")
+        return self.lake.write(S.customer_profile(*self._wide_inputs()), "gold", "customer_profile")
 
     @stage
     def kpis(self) -> DataFrame:
-        return self.lake.write(S.executive_kpis(*self._wide_inputs()), "gold", "executive_dashboard_kpi")
+        return self.lake.write(S.executive_kpis(*self._wide_inputs()), "gold", "executive_kpis")
 
     @stage
     def devices(self) -> DataFrame:
@@ -135,11 +135,11 @@ class StandardFlow(Flow):
 
     @stage
     def risk(self) -> DataFrame:
-        return self.lake.write(S.risk_scores(*self._wide_inputs()), "gold", "fraud_analytics")
+        return self.lake.write(S.risk_scores(*self._wide_inputs()), "gold", "risk_scores")
 
     @stage
     def sla(self) -> DataFrame:
-        return self.lake.write(M.support_sla(self.wide(), self.as_of), "gold", "support_sla_analytics")
+        return self.lake.write(M.support_sla(self.wide(), self.as_of), "gold", "support_sla")
 
     def refresh_gold(self) -> DataFrame:
         """Materialize the wide table and the five marts; return the wide table."""
@@ -224,7 +224,7 @@ class SnapshotFlow(Flow):
     @stage
     def wide(self) -> DataFrame:
         w = customer_wide(*self._wide_inputs())
-        return self.lake.write(w, "gold", "customer360", register=True)
+        return self.lake.write(w, "gold", "customer_wide", register=True)
 
 
 def rows_by_feed(counts: dict[str, DataFrame]) -> DataFrame:
