@@ -407,3 +407,56 @@ REFERENCE_SQL.update({
         FROM h, LATERAL (SELECT unnest(string_split(h.line, ',')) AS column_name,
                                 generate_subscripts(string_split(h.line, ','), 1) AS position) u""",
 })
+
+# Snapshots reduced to one row per non-null key (greatest tuple, null least), numbered in stamp order.
+LOCATION_SNAPSHOTS = """snaps AS (
+  SELECT location_id, city, state, country, zipcode, ingestion_ts,
+         dense_rank() OVER (ORDER BY ingestion_ts) AS n
+  FROM location_snapshots WHERE location_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY location_id, ingestion_ts ORDER BY city DESC NULLS LAST,
+    state DESC NULLS LAST, country DESC NULLS LAST, zipcode DESC NULLS LAST) = 1),
+stamps AS (SELECT DISTINCT ingestion_ts, dense_rank() OVER (ORDER BY ingestion_ts) AS n
+           FROM (SELECT DISTINCT ingestion_ts FROM location_snapshots)),
+prev AS (SELECT *, lag(n) OVER w AS pn, lag(city) OVER w AS pc, lag(state) OVER w AS ps,
+           lag(country) OVER w AS pk, lag(zipcode) OVER w AS pz
+         FROM snaps WINDOW w AS (PARTITION BY location_id ORDER BY n))"""
+
+_CHANGED = ("(city IS DISTINCT FROM pc OR state IS DISTINCT FROM ps OR country IS DISTINCT FROM pk "
+            "OR zipcode IS DISTINCT FROM pz)")
+
+REFERENCE_SQL.update({
+    # A version starts where the key is new, reappears after a gap or changed; it ends at the
+    # snapshot right after its last consecutive unchanged snapshot.
+    "location_history_from_snapshots": f"""WITH {LOCATION_SNAPSHOTS},
+        runs AS (SELECT *, sum(CASE WHEN pn IS NULL OR pn <> n - 1 OR {_CHANGED} THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY location_id ORDER BY n ROWS UNBOUNDED PRECEDING) AS r FROM prev),
+        v AS (SELECT location_id, r, min(n) AS first_n, max(n) AS last_n, any_value(city) AS city,
+                any_value(state) AS state, any_value(country) AS country, any_value(zipcode) AS zipcode
+              FROM runs GROUP BY location_id, r)
+        SELECT v.location_id, v.city, v.state, v.country, v.zipcode, s.ingestion_ts AS __START_AT,
+               e.ingestion_ts AS __END_AT
+        FROM v JOIN stamps s ON s.n = v.first_n LEFT JOIN stamps e ON e.n = v.last_n + 1""",
+    # Absent keys stay active, so versions are runs of equal values over the snapshots holding the key.
+    "location_scd2_merge": f"""WITH {LOCATION_SNAPSHOTS},
+        starts AS (SELECT * FROM prev WHERE pn IS NULL OR {_CHANGED}),
+        v AS (SELECT location_id, city, state, country, zipcode,
+                CAST(timezone('UTC', ingestion_ts) AS DATE) AS effective_date,
+                lead(CAST(timezone('UTC', ingestion_ts) AS DATE)) OVER (PARTITION BY location_id ORDER BY n)
+                  AS next_day
+              FROM starts)
+        SELECT location_id, city, state, country, zipcode, effective_date,
+               coalesce(next_day, DATE '9999-12-31') AS expiration_date, next_day IS NULL AS is_active FROM v""",
+    # Current label = label in the key's latest snapshot; created at its first snapshot; updated at the
+    # latest snapshot where its label differed from its previous appearance (or the first one).
+    "method_scd1_merge": """WITH s AS (
+          SELECT payment_id, payment_method, ingestion_ts FROM method_snapshots WHERE payment_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY payment_id, ingestion_ts
+                                     ORDER BY payment_method DESC NULLS LAST) = 1),
+        p AS (SELECT *, lag(payment_method) OVER w AS prev_label, lag(ingestion_ts) OVER w AS prev_ts
+              FROM s WINDOW w AS (PARTITION BY payment_id ORDER BY ingestion_ts))
+        SELECT payment_id, (list(payment_method ORDER BY ingestion_ts DESC))[1] AS payment_method,
+               min(ingestion_ts) AS created_at,
+               max(ingestion_ts) FILTER (WHERE prev_ts IS NULL OR payment_method IS DISTINCT FROM prev_label)
+                 AS updated_at
+        FROM p GROUP BY payment_id""",
+})

@@ -87,3 +87,13 @@ def test_fact_grain_risk_counts_pairs_once(spark):
     assert (ios.payment_mismatch_events, ios.same_day_order_payment_events) == (4, 4)
     assert (ios.failed_payment_events, ios.high_value_order_events, ios.fraud_risk_score) == (1, 0, 14)
     assert set(r) == {"Ios", "Unknown"}
+
+
+def test_approx_distinct_within_five_percent(spark, odd_silver):
+    wide = customer_wide_plain(*odd_silver)
+    approx = M.kpi_distinct_approx(wide).first().asDict()
+    exact = M.executive_kpis(wide).first().asDict()
+    for name, value in approx.items():
+        assert abs(value - exact[name]) <= 0.05 * exact[name], name
+    doubled = M.kpi_distinct_approx(wide.unionByName(wide)).first().asDict()
+    assert doubled == approx  # repeated rows do not change the estimates
