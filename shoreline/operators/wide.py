@@ -7,13 +7,12 @@ marts that only need totals should use :mod:`shoreline.operators.marts`, which
 computes the same numbers from per-customer summaries without building it.
 
 Plan. Customers are first semi-joined to sessions (when sessions are required)
-so customers that cannot appear never enter the fan-out. Orders, payments and
-tickets are then left-joined on ``customer_id``; all of these joins share one
-hash partitioning, so each input is shuffled once. The session join comes last
-and is salted: customers whose session count exceeds a bounded share of all
-sessions have their sessions spread over several tasks, with their (small)
-order x payment x ticket block copied to each. The hot-customer list is at most
-``hot_share_inverse`` rows by construction, so broadcasting it is safe.
+so customers that cannot appear never enter the fan-out. Every fact is then
+joined on (customer_id, cell): ordinary customers have a single cell, so this is
+one hash partitioning shared by all joins and each input is shuffled once. A
+customer holding a large share of any fact is split into a grid of cells (see
+:func:`customer_wide`), so its product is produced by many tasks. The hot
+customer list is bounded by construction and broadcast.
 """
 
 from __future__ import annotations
@@ -54,6 +53,61 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int, hot_share_inverse: int
     return hot.select(key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_pieces"))
 
 
+FACT_KEYS = {"order": "order_id", "payment": "payment_id", "ticket": "ticket_id", "session": "session_id"}
+
+
+def _pieces_table(facts: dict[str, DataFrame], rows_per_task: int, hot_share_inverse: int) -> DataFrame:
+    """One row per hot customer with the number of pieces of each fact (1 when not hot).
+
+    Each fact contributes at most ``hot_share_inverse`` hot customers, so the
+    table has at most ``4 * hot_share_inverse`` rows and is broadcast safely.
+    """
+    hot = None
+    for name, f in facts.items():
+        h = hot_keys(f, "customer_id", rows_per_task, hot_share_inverse).withColumnRenamed("_pieces", f"_n_{name}")
+        hot = h if hot is None else hot.join(h, "customer_id", "full_outer")
+    return hot.select("customer_id", *[F.coalesce(F.col(f"_n_{n}"), F.lit(1)).alias(f"_n_{n}") for n in facts])
+
+
+def _cells(names: list[str], own: str | None) -> tuple:
+    """Expressions placing a row into grid cells: (copies, cell id for copy index ``_r``).
+
+    Cells of a customer are numbered in mixed radix over the facts' piece counts.
+    A fact row has a fixed digit for its own fact (``_own``) and is copied to
+    every combination of the other digits; a customer row (``own=None``) is
+    copied to every cell.
+    """
+    others = [n for n in names if n != own]
+    copies = F.lit(1)
+    for n in others:
+        copies = copies * F.col(f"_n_{n}")
+    stride = {}
+    acc = F.lit(1)
+    for n in names:
+        stride[n] = acc
+        acc = acc * F.col(f"_n_{n}")
+    cell = F.lit(0)
+    rest = F.col("_r")
+    for n in others:
+        cell = cell + F.pmod(rest, F.col(f"_n_{n}")) * stride[n]
+        rest = F.floor(rest / F.col(f"_n_{n}"))
+    if own is not None:
+        cell = cell + F.col("_own") * stride[own]
+    return copies, cell
+
+
+def _spread_rows(df: DataFrame, pieces: DataFrame, names: list[str], own: str | None) -> DataFrame:
+    n_cols = [f"_n_{n}" for n in names]
+    with_n = df.join(pieces, "customer_id", "left").fillna(1, n_cols)
+    if own is not None:
+        key = F.col(FACT_KEYS[own])
+        with_n = with_n.withColumn("_own", F.when(F.col(f"_n_{own}") > 1, F.pmod(F.xxhash64(key), F.col(f"_n_{own}")))
+                                   .otherwise(F.lit(0)))
+    copies, cell = _cells(names, own)
+    spread = with_n.withColumn("_r", F.explode(F.sequence(F.lit(0), copies - 1))).withColumn("_cell", cell)
+    return spread.drop(*n_cols, "_r", "_own")
+
+
 def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
                   sessions: DataFrame, session_join: str = "inner", salt_rows_per_task: int = 1_000_000,
                   hot_share_inverse: int = 1024) -> DataFrame:
@@ -62,32 +116,42 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     ``customers`` supplies ``customer_id`` and its attribute columns (in output
     order); facts are the silver tables. ``session_join="left"`` keeps customers
     without a session (with null session columns) instead of dropping them.
+
+    A customer whose orders, payments, tickets or sessions exceed both
+    ``salt_rows_per_task`` and ``1/hot_share_inverse`` of that fact's rows is
+    split into a grid of cells: each of its fact rows is hashed to one piece of
+    its own fact and copied across the pieces of the others, so every
+    combination of facts meets in exactly one cell and no task holds a hot
+    customer's whole product. A customer without any row of an optional fact
+    gets one placeholder row of nulls, so every join is an inner equi-join on
+    (customer_id, cell) and the result equals the plain chain of outer joins.
     """
     o, p, t, s = fact_parts(orders, payments, tickets, sessions)
     cust = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
     if session_join == "inner":
         cust = cust.join(s.select("customer_id"), "customer_id", "left_semi")
-    block = cust.join(o, "customer_id", "left").join(p, "customer_id", "left").join(t, "customer_id", "left")
-
-    hot = F.broadcast(hot_keys(s, "customer_id", salt_rows_per_task, hot_share_inverse))
-    s_salted = (s.join(hot, "customer_id", "left")
-                .withColumn("_salt", F.when(F.col("_pieces").isNull(), F.lit(0))
-                            .otherwise(F.pmod(F.xxhash64("session_id"), F.col("_pieces"))))
-                .drop("_pieces"))
-    block_salted = (block.join(hot, "customer_id", "left")
-                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1)))
-                    .drop("_pieces"))
-    wide = block_salted.join(s_salted, ["customer_id", "_salt"], "inner")
+    facts = {"order": o, "payment": p, "ticket": t, "session": s}
+    optional = {"order": True, "payment": True, "ticket": True, "session": session_join != "inner"}
+    names = list(facts)
+    pieces = _pieces_table(facts, salt_rows_per_task, hot_share_inverse)
+    if pieces.sparkSession.sparkContext.getCheckpointDir():
+        # Computed once (a handful of rows) and read by all five joins below.
+        pieces = pieces.checkpoint()
+    pieces = F.broadcast(pieces)
+
+    ids = cust.select("customer_id")
+    joined = _spread_rows(cust, pieces, names, None)
+    for name, f in facts.items():
+        rows = f.join(ids, "customer_id", "left_semi")
+        if optional[name]:
+            present = f.select("customer_id").distinct()
+            absent = ids.join(present, "customer_id", "left_anti").select(
+                "customer_id", *[F.lit(None).cast(f.schema[c].dataType).alias(c) for c in f.columns
+                                 if c != "customer_id"])
+            rows = rows.unionByName(absent)
+        joined = joined.join(_spread_rows(rows, pieces, names, name), ["customer_id", "_cell"], "inner")
     cust_cols = [c for c in customers.columns if c != "customer_id"]
-    out_cols = ["customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART]
-    wide = wide.select(*out_cols)
-    if session_join != "inner":
-        # Customers without any session keep their block once, session columns null.
-        lonely = block.join(s.select("customer_id"), "customer_id", "left_anti")
-        lonely = lonely.select(*[F.col(c) for c in out_cols if c not in SESSION_PART],
-                               *[F.lit(None).cast(s.schema[c].dataType).alias(c) for c in SESSION_PART])
-        wide = wide.unionByName(lonely.select(*out_cols))
-    return wide
+    return joined.select("customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART)
 
 
 def customer_wide_plain(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,

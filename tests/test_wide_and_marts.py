@@ -97,3 +97,12 @@ def test_approx_distinct_within_five_percent(spark, odd_silver):
         assert abs(value - exact[name]) <= 0.05 * exact[name], name
     doubled = M.kpi_distinct_approx(wide.unionByName(wide)).first().asDict()
     assert doubled == approx  # repeated rows do not change the estimates
+
+
+def test_grid_split_on_real_tables_equals_plain(spark, odd_silver):
+    split = customer_wide(*odd_silver, salt_rows_per_task=3, hot_share_inverse=50)
+    plain = customer_wide_plain(*odd_silver)
+    assert_same_rows(_rows(split), _rows(plain), "grid")
+    split_left = customer_wide(*odd_silver, session_join="left", salt_rows_per_task=3, hot_share_inverse=50)
+    plain_left = customer_wide_plain(*odd_silver, session_join="left")
+    assert_same_rows(_rows(split_left), _rows(plain_left), "grid left")
