@@ -84,9 +84,14 @@ class Flow:
     def _wide_inputs(self):
         return self.customers(), self.orders(), self.payments(), self.tickets(), self.sessions()
 
+    def wide_frame(self) -> DataFrame:
+        """The wide table over the stored silver tables, not itself stored: for
+        jobs that only aggregate or extend it, so the fan-out is never written."""
+        return customer_wide(*self._wide_inputs())
+
     @stage
     def wide(self) -> DataFrame:
-        return self.lake.write(customer_wide(*self._wide_inputs()), "gold", "customer_wide")
+        return self.lake.write(self.wide_frame(), "gold", "customer_wide")
 
     @stage
     def wide_all_customers(self) -> DataFrame:
@@ -139,7 +144,9 @@ class StandardFlow(Flow):
 
     @stage
     def sla(self) -> DataFrame:
-        return self.lake.write(M.support_sla(self.wide(), self.as_of), "gold", "support_sla")
+        key = ("wide", (), ())
+        wide = self._done[key] if key in self._done else self.wide_frame()
+        return self.lake.write(M.support_sla(wide, self.as_of), "gold", "support_sla")
 
     def refresh_gold(self) -> DataFrame:
         """Materialize the wide table and the five marts; return the wide table."""

@@ -185,7 +185,7 @@ def device_analytics_fact_grain(spark, source_dir):
 
 
 def risk_flags(spark, source_dir):
-    return M.risk_flags(StandardFlow(spark, source_dir).wide())
+    return M.risk_flags(StandardFlow(spark, source_dir).wide_frame())
 
 
 def risk_scores(spark, source_dir):
@@ -210,18 +210,19 @@ def support_sla_fact_grain(spark, source_dir):
 
 
 def sla_status_summary(spark, source_dir):
-    return M.sla_status_summary(StandardFlow(spark, source_dir).sla())
+    flow = StandardFlow(spark, source_dir)
+    return M.sla_status_summary(M.support_sla(flow.wide_frame(), flow.as_of))
 
 
 def kpi_distinct_approx(spark, source_dir):
-    return M.kpi_distinct_approx(StandardFlow(spark, source_dir).wide())
+    return M.kpi_distinct_approx(StandardFlow(spark, source_dir).wide_frame())
 
 
 # ------------------------------------------------------------------ reports
 
 
 def _wide(spark, source_dir):
-    return StandardFlow(spark, source_dir).wide()
+    return StandardFlow(spark, source_dir).wide_frame()
 
 
 def kpi_overview(spark, source_dir):
@@ -283,19 +284,16 @@ FEED_TYPE_HINTS = {("customers", "location_id"): "int"}
 
 
 def infer_feed_schema(spark, source_dir):
-    """Each feed's columns from its first file, with type hints, stored once and reused."""
-    from shoreline.sources.layout import Lakehouse
+    """Each feed's columns from its first file, with type hints, stored once and reused.
+
+    The schema table lives in a folder named after the source, so every later
+    run over the same source reads it instead of inferring again.
+    """
+    import hashlib
+
+    from shoreline.sources.layout import Lakehouse, shared_root
     from shoreline.streaming.drift import first_file_schema
-    lake = Lakehouse.fresh(spark)
-    return stored_table(lake, "bronze", "feed_schemas",
-                        lambda: first_file_schema(_raw(spark, source_dir, "feed_lines"), FEED_TYPE_HINTS))
-
-
-def stored_table(lake, layer, name, compute):
-    """The table at ``layer/name`` if it was stored before, else computed and stored now."""
-    from shoreline.streaming.changes import _fs
-    path = lake.path(layer, name)
-    root, fs = _fs(lake.spark, path)
-    if fs.exists(root) and fs.exists(lake.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")):
-        return lake.read(layer, name)
-    return lake.write(compute(), layer, name)
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    lake = Lakehouse(spark, f"{shared_root(spark)}/feed_schemas/{digest}")
+    return lake.stored("bronze", "feed_schemas",
+                       lambda: first_file_schema(_raw(spark, source_dir, "feed_lines"), FEED_TYPE_HINTS))

@@ -32,6 +32,15 @@ def shared_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/shoreline"
 
 
+def path_exists(spark: SparkSession, path: str, child: str | None = None) -> bool:
+    """Whether ``path`` (or ``path/child``) exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if child:
+        p = jvm.org.apache.hadoop.fs.Path(p, child)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     spark: SparkSession
@@ -58,3 +67,10 @@ class Lakehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
+
+    def stored(self, layer: str, name: str, compute) -> DataFrame:
+        """The table at ``layer/name`` if a complete copy was stored before, else
+        ``compute()`` stored now. Later runs reuse what the first run stored."""
+        if path_exists(self.spark, self.path(layer, name), "_SUCCESS"):
+            return self.read(layer, name)
+        return self.write(compute(), layer, name)

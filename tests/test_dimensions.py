@@ -93,3 +93,14 @@ def test_scd1_merge_stamps(spark):
 def test_snapshot_diff(spark):
     diff = D.snapshot_diff(_snaps(spark), KEYS, ATTRS, "ingestion_ts")
     assert sorted(tuple(r) for r in diff.collect()) == [(1, "unchanged"), (2, "new"), (3, "new")]
+
+
+def test_stored_schema_is_reused(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from shoreline.streaming.ingest import stored_schema
+    path = str(tmp_path / "schema")
+    first = T.StructType([T.StructField("a", T.StringType())])
+    assert stored_schema(spark, path, lambda: first) == first
+    other = T.StructType([T.StructField("b", T.IntegerType())])
+    assert stored_schema(spark, path, lambda: other) == first
