@@ -203,15 +203,28 @@ def risk_scores(flags: DataFrame) -> DataFrame:
     return _scored(agg)
 
 
+def _is_resolved(resolved: str) -> Column:
+    return F.when(F.col("resolution_status").isNull(), F.lit(None).cast("boolean")).otherwise(
+        F.col("resolution_status") == F.lit(resolved))
+
+
+def _days_open(as_of) -> Column:
+    return F.datediff(R.date_lit(as_of), F.col("ticket_date"))
+
+
+def sla_status(as_of: _dt.date | str = R.DEFAULT_AS_OF, resolved: str = RESOLVED_LABEL,
+               days: int = SLA_DAYS) -> Column:
+    """Met when resolved; else On Track within ``days`` of the ticket date; else Breached
+    (a closed ticket, a missing ticket or a missing date all breach)."""
+    return (F.when(_is_resolved(resolved), F.lit("Met"))
+            .when(_days_open(as_of) <= F.lit(days), F.lit("On Track"))
+            .otherwise(F.lit("Breached")))
+
+
 def sla_columns(as_of: _dt.date | str = R.DEFAULT_AS_OF, resolved: str = RESOLVED_LABEL,
                 days: int = SLA_DAYS) -> list[Column]:
-    is_resolved = F.when(F.col("resolution_status").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.col("resolution_status") == F.lit(resolved))
-    days_open = F.datediff(R.date_lit(as_of), F.col("ticket_date"))
-    status = (F.when(is_resolved, F.lit("Met"))
-              .when(days_open <= F.lit(days), F.lit("On Track"))
-              .otherwise(F.lit("Breached")))
-    return [is_resolved.alias("is_resolved"), days_open.cast("int").alias("days_open"), status.alias("sla_status"),
+    return [_is_resolved(resolved).alias("is_resolved"), _days_open(as_of).cast("int").alias("days_open"),
+            sla_status(as_of, resolved, days).alias("sla_status"),
             F.year("ticket_date").alias("ticket_year"), F.month("ticket_date").alias("ticket_month")]
 
 

@@ -1,7 +1,10 @@
-"""Exploratory reports over the wide customer table (and one over silver customers).
+"""Exploratory reports over a materialized wide customer table (and one over
+silver customers).
 
 Counts here are wide-row counts unless stated, so they include the join's
-fan-out by design. A null grouping value forms its own group.
+fan-out by design. A null grouping value forms its own group. The same reports
+computed from silver tables, without building the wide table, are in
+:mod:`shoreline.operators.summaries`; the jobs use those.
 """
 
 from __future__ import annotations

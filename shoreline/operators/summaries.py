@@ -98,6 +98,8 @@ def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame,
         F.count(F.lit(1)).alias("p_n"), F.sum("amount").alias("p_sum"), F.max("payment_date").alias("p_max"),
         _status_count("payment_status", "success", exact_case).alias("sp"),
         _status_count("payment_status", "failed", exact_case).alias("fp"),
+        F.count(F.when(F.col("payment_status") == "Success", 1)).alias("sp_title"),
+        F.count(F.when(F.col("payment_status") == "Failed", 1)).alias("fp_title"),
         F.count(F.when(F.lower("payment_status") == "failed", 1)).alias("fp_flag"))
     t = tickets.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("t_n"),
@@ -112,6 +114,7 @@ def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame,
         F.coalesce("o_n", zero).alias("o_n"), "o_sum", "o_max", F.coalesce("hv", zero).alias("hv"),
         F.coalesce("p_n", zero).alias("p_n"), "p_sum", "p_max", F.coalesce("sp", zero).alias("sp"),
         F.coalesce("fp", zero).alias("fp"), F.coalesce("fp_flag", zero).alias("fp_flag"),
+        F.coalesce("sp_title", zero).alias("sp_title"), F.coalesce("fp_title", zero).alias("fp_title"),
         F.coalesce("t_n", zero).alias("t_n"), F.coalesce("ut", zero).alias("ut"),
         "s_n", "s_max",
         F.coalesce("mismatch_pairs", zero).alias("mm"), F.coalesce("same_day_pairs", zero).alias("sd"),
@@ -168,6 +171,19 @@ def _distinct_counts(parts: list[tuple[str, DataFrame, str]], group: str | None
     return counted.select(*keys, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
+def _kpi_distinct(customers, orders, tickets, sessions) -> DataFrame:
+    """The order count and nine distinct counts of the headline KPIs, over wide-table customers' facts."""
+    wc = wide_customers(customers, sessions).select("customer_id")
+    s, t, o = (df.join(wc, "customer_id", "left_semi") for df in (sessions, tickets, orders))
+    c = wide_customers(customers, sessions)
+    return _distinct_counts([
+        ("Total_orders", o, "order_id"),
+        ("Total_Devices", s, "device_type"), ("Total_Cities", c, "city"), ("Total_States", c, "state"),
+        ("Total_Countries", c, "country"), ("Total_Zipcodes", c, "zipcode"), ("Total_Tickets", t, "ticket_id"),
+        ("Total_Issues", t, "issue_type"), ("Total_Sessions", s, "session_id"), ("Total_Pages", s, "page_viewed"),
+    ])
+
+
 def executive_kpis(customers, orders, payments, tickets, sessions, grain: str = "wide",
                    exact_case: bool = False) -> DataFrame:
     """The fourteen headline measures (one row)."""
@@ -180,15 +196,7 @@ def executive_kpis(customers, orders, payments, tickets, sessions, grain: str =
         F.coalesce(F.sum(F.col("sp") * w["payment"]), F.lit(0)).cast("bigint").alias("Total_success_payments"),
         F.coalesce(F.sum(F.col("fp") * w["payment"]), F.lit(0)).cast("bigint").alias("Total_failed_payments"),
     )
-    wc = wide_customers(customers, sessions).select("customer_id")
-    s, t, o = (df.join(wc, "customer_id", "left_semi") for df in (sessions, tickets, orders))
-    c = wide_customers(customers, sessions)
-    distinct = _distinct_counts([
-        ("Total_orders", o, "order_id"),
-        ("Total_Devices", s, "device_type"), ("Total_Cities", c, "city"), ("Total_States", c, "state"),
-        ("Total_Countries", c, "country"), ("Total_Zipcodes", c, "zipcode"), ("Total_Tickets", t, "ticket_id"),
-        ("Total_Issues", t, "issue_type"), ("Total_Sessions", s, "session_id"), ("Total_Pages", s, "page_viewed"),
-    ])
+    distinct = _kpi_distinct(customers, orders, tickets, sessions)
     one = F.lit(1)
     row = sums.withColumn("_one", one).join(F.broadcast(distinct.withColumn("_one", one)), "_one", "inner")
     cols = ["Total_orders", "Total_Amount", "Total_Payment", "Total_success_payments", "Total_failed_payments",
@@ -261,3 +269,133 @@ def support_sla_tickets(customers: DataFrame, tickets: DataFrame, sessions: Data
     t = tickets.join(wide_customers(customers, sessions).select("customer_id"), "customer_id", "left_semi")
     return t.select("ticket_id", "customer_id", "issue_type", "ticket_date", "resolution_status",
                     *M.sla_columns(as_of))
+
+
+# ---------------------------------------------------------------------------------------------
+# Wide-row reports from summaries. Each equals the same aggregation over the wide table: a fact
+# row stands for the wide rows it appears in (its customer's floored counts of the other facts),
+# and a customer without any row of a fact stands for its wide rows with that fact's columns null.
+
+
+def _floors(f: DataFrame) -> DataFrame:
+    return f.withColumns({"o1": _floor1("o_n"), "p1": _floor1("p_n"), "t1": _floor1("t_n"),
+                          "s": F.col("s_n").cast("bigint")})
+
+
+def _facts_of_wide(df: DataFrame, f: DataFrame) -> DataFrame:
+    """Fact rows of wide-table customers, with their customer's floored counts."""
+    return df.join(_floors(f).select("customer_id", "o1", "p1", "t1", "s", "o_n", "p_n", "t_n"),
+                   "customer_id", "inner")
+
+
+def rows_by_gender(customers, orders, payments, tickets, sessions) -> DataFrame:
+    f = _floors(customer_facts(customers, orders, payments, tickets, sessions))
+    return f.groupBy("gender").agg(F.sum(F.col("o1") * F.col("p1") * F.col("t1") * F.col("s"))
+                                   .alias("Gender_wise_Total"))
+
+
+def activity_by_state(customers, orders, payments, tickets, sessions) -> DataFrame:
+    f = _floors(customer_facts(customers, orders, payments, tickets, sessions))
+    return f.groupBy("state").agg(F.sum(F.col("o1") * F.col("p1") * F.col("t1") * F.col("s"))
+                                  .alias("total_customers"))
+
+
+def sales_by_birth_cohort(customers, orders, payments, tickets, sessions) -> DataFrame:
+    f = _floors(customer_facts(customers, orders, payments, tickets, sessions))
+    return f.groupBy(F.year("dob").alias("birth_year"), F.month("dob").alias("birth_month")).agg(
+        F.sum(F.col("o_sum") * (F.col("p1") * F.col("t1") * F.col("s")).cast("double")).alias("total"))
+
+
+def payments_by_method(customers, orders, payments, tickets, sessions) -> DataFrame:
+    f = customer_facts(customers, orders, payments, tickets, sessions)
+    rows = _facts_of_wide(payments, f)
+    k = F.col("o1") * F.col("t1") * F.col("s")
+    paid = rows.select("payment_method", k.alias("_rows"), (F.col("amount") * k.cast("double")).alias("_amt"))
+    none = _floors(f).where(F.col("p_n") == 0).select(F.lit(None).cast("string").alias("payment_method"),
+                                                      k.alias("_rows"), F.lit(None).cast("double").alias("_amt"))
+    return (paid.unionByName(none).groupBy("payment_method")
+            .agg(F.sum("_rows").alias("Total"), F.sum("_amt").alias("Total_Amount"))
+            .orderBy(F.col("payment_method").asc_nulls_first()))
+
+
+def payments_by_device(customers, orders, payments, tickets, sessions) -> DataFrame:
+    f = customer_facts(customers, orders, payments, tickets, sessions)
+    cd = sessions.groupBy("customer_id", "device_type").agg(F.count(F.lit(1)).alias("_w"))
+    j = _floors(f).join(cd, "customer_id", "inner")
+    w = F.col("_w")
+    return (j.groupBy("device_type").agg(
+        F.sum(F.col("o1") * F.col("p1") * F.col("t1") * w).alias("Total"),
+        F.sum(F.col("o_n") * F.col("p1") * F.col("t1") * w).alias("Total_orders"),
+        F.sum(F.col("p_sum") * (F.col("o1") * F.col("t1") * w).cast("double")).alias("Total_Amount"))
+        .orderBy(F.col("device_type").asc_nulls_first()))
+
+
+def _order_rows(customers, orders, payments, tickets, sessions):
+    f = customer_facts(customers, orders, payments, tickets, sessions)
+    k = F.col("p1") * F.col("t1") * F.col("s")
+    rows = _facts_of_wide(orders, f).withColumns({"_rows": k, "_amt": F.col("amount") * k.cast("double")})
+    none = _floors(f).where(F.col("o_n") == 0).withColumns(
+        {"_rows": F.lit(0).cast("bigint"), "_amt": F.lit(None).cast("double")})
+    return rows, none
+
+
+def revenue_by_month_day(customers, orders, payments, tickets, sessions) -> DataFrame:
+    rows, none = _order_rows(customers, orders, payments, tickets, sessions)
+    keyed = rows.select(F.date_format("order_date", "MMMM").alias("month_name"),
+                        F.dayofmonth("order_date").alias("day"), "_amt")
+    blank = none.select(F.lit(None).cast("string").alias("month_name"), F.lit(None).cast("int").alias("day"), "_amt")
+    return (keyed.unionByName(blank).groupBy("month_name", "day").agg(F.sum("_amt").alias("total"))
+            .orderBy(F.col("month_name").asc_nulls_first(), F.col("day").asc_nulls_first()))
+
+
+def sales_by_order_status(customers, orders, payments, tickets, sessions) -> DataFrame:
+    rows, none = _order_rows(customers, orders, payments, tickets, sessions)
+    keyed = rows.select(F.col("status").alias("order_status"), "_rows", "_amt")
+    blank = none.select(F.lit(None).cast("string").alias("order_status"), "_rows", "_amt")
+    return keyed.unionByName(blank).groupBy("order_status").agg(
+        F.sum("_rows").alias("total_orders"), F.sum("_amt").alias("total_sales"))
+
+
+def _ticket_rows(customers, orders, payments, tickets, sessions):
+    f = customer_facts(customers, orders, payments, tickets, sessions)
+    k = F.col("o1") * F.col("p1") * F.col("s")
+    rows = _facts_of_wide(tickets, f).withColumn("_rows", k)
+    none = _floors(f).where(F.col("t_n") == 0).withColumn("_rows", k)
+    return rows, none
+
+
+def tickets_by_issue_month(customers, orders, payments, tickets, sessions) -> DataFrame:
+    rows, none = _ticket_rows(customers, orders, payments, tickets, sessions)
+    keyed = rows.select("issue_type", F.year("ticket_date").alias("Year"),
+                        F.date_format("ticket_date", "MMMM").alias("Month"), "_rows")
+    blank = none.select(F.lit(None).cast("string").alias("issue_type"), F.lit(None).cast("int").alias("Year"),
+                        F.lit(None).cast("string").alias("Month"), F.lit(0).cast("bigint").alias("_rows"))
+    return keyed.unionByName(blank).groupBy("issue_type", "Year", "Month").agg(
+        F.sum("_rows").alias("total_tickets"))
+
+
+def sla_status_summary(customers, orders, payments, tickets, sessions,
+                       as_of: _dt.date | str = R.DEFAULT_AS_OF) -> DataFrame:
+    rows, none = _ticket_rows(customers, orders, payments, tickets, sessions)
+    keyed = rows.select(M.sla_status(as_of).alias("sla_status"), "_rows")
+    blank = none.select(F.lit("Breached").alias("sla_status"), "_rows")
+    return keyed.unionByName(blank).groupBy("sla_status").agg(F.sum("_rows").alias("rows"))
+
+
+def kpi_overview(customers, orders, payments, tickets, sessions) -> DataFrame:
+    """Exploratory one-row overview: wide-row count, sums, exact title-case status counts."""
+    f = _floors(customer_facts(customers, orders, payments, tickets, sessions))
+    pay_k = F.col("o1") * F.col("t1") * F.col("s")
+    sums = f.agg(
+        F.coalesce(F.sum(F.col("o1") * F.col("p1") * F.col("t1") * F.col("s")), F.lit(0)).cast("bigint")
+        .alias("Total_orders"),
+        F.sum(F.col("o_sum") * (F.col("p1") * F.col("t1") * F.col("s")).cast("double")).alias("Total_Amount"),
+        F.sum(F.col("p_sum") * pay_k.cast("double")).alias("Total_Payment"),
+        F.coalesce(F.sum(F.col("sp_title") * pay_k), F.lit(0)).cast("bigint").alias("Total_success_payments"),
+        F.coalesce(F.sum(F.col("fp_title") * pay_k), F.lit(0)).cast("bigint").alias("Total_failed_payments"),
+    )
+    distinct = _kpi_distinct(customers, orders, tickets, sessions).drop("Total_orders")
+    one = F.lit(1)
+    row = sums.withColumn("_one", one).join(F.broadcast(distinct.withColumn("_one", one)), "_one", "inner")
+    return row.select("Total_orders", "Total_Amount", "Total_Payment", "Total_success_payments",
+                      "Total_failed_payments", *[n for n, _ in M.KPI_DISTINCT])

@@ -210,8 +210,8 @@ def support_sla_fact_grain(spark, source_dir):
 
 
 def sla_status_summary(spark, source_dir):
-    flow = StandardFlow(spark, source_dir)
-    return M.sla_status_summary(M.support_sla(flow.wide_frame(), flow.as_of))
+    flow, silver = _silver(spark, source_dir)
+    return S.sla_status_summary(*silver, as_of=flow.as_of)
 
 
 def kpi_distinct_approx(spark, source_dir):
@@ -221,28 +221,24 @@ def kpi_distinct_approx(spark, source_dir):
 # ------------------------------------------------------------------ reports
 
 
-def _wide(spark, source_dir):
-    return StandardFlow(spark, source_dir).wide_frame()
-
-
 def kpi_overview(spark, source_dir):
-    return RP.kpi_overview(_wide(spark, source_dir))
+    return S.kpi_overview(*_silver(spark, source_dir)[1])
 
 
 def payments_by_method(spark, source_dir):
-    return RP.payments_by_method(_wide(spark, source_dir))
+    return S.payments_by_method(*_silver(spark, source_dir)[1])
 
 
 def payments_by_device(spark, source_dir):
-    return RP.payments_by_device(_wide(spark, source_dir))
+    return S.payments_by_device(*_silver(spark, source_dir)[1])
 
 
 def revenue_by_month_day(spark, source_dir):
-    return RP.revenue_by_month_day(_wide(spark, source_dir))
+    return S.revenue_by_month_day(*_silver(spark, source_dir)[1])
 
 
 def rows_by_gender(spark, source_dir):
-    return RP.rows_by_gender(_wide(spark, source_dir))
+    return S.rows_by_gender(*_silver(spark, source_dir)[1])
 
 
 def customers_by_state(spark, source_dir):
@@ -250,19 +246,19 @@ def customers_by_state(spark, source_dir):
 
 
 def activity_by_state(spark, source_dir):
-    return RP.activity_by_state(_wide(spark, source_dir))
+    return S.activity_by_state(*_silver(spark, source_dir)[1])
 
 
 def sales_by_order_status(spark, source_dir):
-    return RP.sales_by_order_status(_wide(spark, source_dir))
+    return S.sales_by_order_status(*_silver(spark, source_dir)[1])
 
 
 def sales_by_birth_cohort(spark, source_dir):
-    return RP.sales_by_birth_cohort(_wide(spark, source_dir))
+    return S.sales_by_birth_cohort(*_silver(spark, source_dir)[1])
 
 
 def tickets_by_issue_month(spark, source_dir):
-    return RP.tickets_by_issue_month(_wide(spark, source_dir))
+    return S.tickets_by_issue_month(*_silver(spark, source_dir)[1])
 
 
 # -------------------------------------------------------------- end to end

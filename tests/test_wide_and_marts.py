@@ -106,3 +106,14 @@ def test_grid_split_on_real_tables_equals_plain(spark, odd_silver):
     split_left = customer_wide(*odd_silver, session_join="left", salt_rows_per_task=3, hot_share_inverse=50)
     plain_left = customer_wide_plain(*odd_silver, session_join="left")
     assert_same_rows(_rows(split_left), _rows(plain_left), "grid left")
+
+
+def test_reports_from_summaries_equal_plain(spark, odd_silver):
+    from shoreline.operators import reports as RP
+    wide = customer_wide_plain(*odd_silver)
+    for name in ["kpi_overview", "payments_by_method", "payments_by_device", "revenue_by_month_day",
+                 "rows_by_gender", "activity_by_state", "sales_by_order_status", "sales_by_birth_cohort",
+                 "tickets_by_issue_month"]:
+        assert_same_rows(_rows(getattr(S, name)(*odd_silver)), _rows(getattr(RP, name)(wide)), name)
+    assert_same_rows(_rows(S.sla_status_summary(*odd_silver)), _rows(M.sla_status_summary(M.support_sla(wide))),
+                     "sla summary")
