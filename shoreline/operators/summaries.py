@@ -399,3 +399,25 @@ def kpi_overview(customers, orders, payments, tickets, sessions) -> DataFrame:
     row = sums.withColumn("_one", one).join(F.broadcast(distinct.withColumn("_one", one)), "_one", "inner")
     return row.select("Total_orders", "Total_Amount", "Total_Payment", "Total_success_payments",
                       "Total_failed_payments", *[n for n, _ in M.KPI_DISTINCT])
+
+
+def kpi_distinct_approx(customers, orders, payments, tickets, sessions, rsd: float = 0.01) -> DataFrame:
+    """Headline distinct counts by HyperLogLog++ over the facts of wide-table customers.
+
+    The distinct values of a wide-table column are exactly those of its fact
+    restricted to those customers, so the sketches never see the fan-out.
+    """
+    wc = wide_customers(customers, sessions).select("customer_id")
+    s, t, o = (df.join(wc, "customer_id", "left_semi") for df in (sessions, tickets, orders))
+    c = wide_customers(customers, sessions)
+    parts = [("Total_orders", o, "order_id"),
+             ("Total_Devices", s, "device_type"), ("Total_Cities", c, "city"), ("Total_States", c, "state"),
+             ("Total_Countries", c, "country"), ("Total_Zipcodes", c, "zipcode"), ("Total_Tickets", t, "ticket_id"),
+             ("Total_Issues", t, "issue_type"), ("Total_Sessions", s, "session_id"), ("Total_Pages", s, "page_viewed")]
+    tall = None
+    for name, df, col in parts:
+        part = df.select(F.lit(name).alias("_m"), F.col(col).cast("string").alias("_v"))
+        tall = part if tall is None else tall.unionByName(part)
+    names = [n for n, _, _ in parts]
+    est = tall.groupBy().pivot("_m", names).agg(F.approx_count_distinct("_v", rsd))
+    return est.select(*[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])

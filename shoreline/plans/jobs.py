@@ -215,7 +215,7 @@ def sla_status_summary(spark, source_dir):
 
 
 def kpi_distinct_approx(spark, source_dir):
-    return M.kpi_distinct_approx(StandardFlow(spark, source_dir).wide_frame())
+    return S.kpi_distinct_approx(*_silver(spark, source_dir)[1])
 
 
 # ------------------------------------------------------------------ reports

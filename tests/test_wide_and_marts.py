@@ -117,3 +117,10 @@ def test_reports_from_summaries_equal_plain(spark, odd_silver):
         assert_same_rows(_rows(getattr(S, name)(*odd_silver)), _rows(getattr(RP, name)(wide)), name)
     assert_same_rows(_rows(S.sla_status_summary(*odd_silver)), _rows(M.sla_status_summary(M.support_sla(wide))),
                      "sla summary")
+
+
+def test_approx_from_facts_within_five_percent(spark, odd_silver):
+    approx = S.kpi_distinct_approx(*odd_silver).first().asDict()
+    exact = M.executive_kpis(customer_wide_plain(*odd_silver)).first().asDict()
+    for name, value in approx.items():
+        assert abs(value - exact[name]) <= 0.05 * exact[name], name
