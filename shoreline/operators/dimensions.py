@@ -197,6 +197,25 @@ def snapshot_diff(stacked: DataFrame, keys: Sequence[str], attrs: Sequence[str],
 # --------------------------------------------------------------------- merges
 
 
+def row_fingerprint(cols: Sequence[str]) -> Column:
+    """SHA-256 of the columns as a JSON object: nulls and separators are kept
+    apart, so a value moving between columns changes the fingerprint."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+
+
+def changed_rows(source: DataFrame, current: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Source rows whose key has a current row with different tracked values (null-safe)."""
+    cur = current.select(*keys, *[F.col(a).alias(f"_c_{a}") for a in tracked])
+    j = source.join(cur, list(keys), "inner")
+    return j.where(R.null_safe_differs([F.col(a) for a in tracked], [F.col(f"_c_{a}") for a in tracked])) \
+        .select(*source.columns)
+
+
+def new_rows(source: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose key has no current row."""
+    return source.join(current.select(*keys), list(keys), "left_anti")
+
+
 def scd1_merge(target: DataFrame | None, snapshot: DataFrame, keys: Sequence[str], attrs: Sequence[str],
                at: Column | str | _dt.datetime) -> DataFrame:
     """Upsert one (already reduced) snapshot into a current-value table with audit stamps.

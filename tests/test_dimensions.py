@@ -104,3 +104,13 @@ def test_stored_schema_is_reused(spark, tmp_path):
     assert stored_schema(spark, path, lambda: first) == first
     other = T.StructType([T.StructField("b", T.IntegerType())])
     assert stored_schema(spark, path, lambda: other) == first
+
+
+def test_changed_and_new_rows_and_fingerprint(spark):
+    cur = spark.createDataFrame([(1, "X", None), (2, "Y", "Z")], "k bigint, a string, b string")
+    src = spark.createDataFrame([(1, None, "X"), (2, "Y", "Z"), (3, "Q", None)], "k bigint, a string, b string")
+    assert [r.k for r in D.changed_rows(src, cur, ["k"], ["a", "b"]).collect()] == [1]
+    assert [r.k for r in D.new_rows(src, cur, ["k"]).collect()] == [3]
+    fp = spark.createDataFrame([("X", None), (None, "X"), ("X|", ""), ("X", "|")], "a string, b string") \
+        .select(D.row_fingerprint(["a", "b"]).alias("h")).collect()
+    assert len({r.h for r in fp}) == 4
