@@ -55,8 +55,9 @@ def _bucket(c: str) -> Column:
 
 
 def order_payment_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per customer: order-payment pairs on the same date, and pairs whose amounts
-    differ by more than the mismatch tolerance.
+    """Per customer: order-payment pairs on the same date, and pairs (both amounts
+    present) whose amounts are within the mismatch tolerance; the mismatching
+    pairs are all amount pairs minus these.
 
     Orders and payments are first counted per (customer, date) and per
     (customer, amount); pairs are then counted by multiplying those counts, so
@@ -79,12 +80,8 @@ def order_payment_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     pa_b = pa.withColumn("_b", F.explode(F.sequence(_bucket("_ap") - 2, _bucket("_ap") + 2)))
     close = (oa_b.join(pa_b, ["customer_id", "_b"], "inner")
              .where(F.abs(F.col("_ao") - F.col("_ap")) <= F.lit(M.MISMATCH_TOLERANCE))
-             .groupBy("customer_id").agg(F.sum(F.col("_no") * F.col("_np")).alias("_close")))
-    no = oa.groupBy("customer_id").agg(F.sum("_no").alias("_on"))
-    np_ = pa.groupBy("customer_id").agg(F.sum("_np").alias("_pn"))
-    mismatch = no.join(np_, "customer_id", "inner").join(close, "customer_id", "left").select(
-        "customer_id", (F.col("_on") * F.col("_pn") - F.coalesce(F.col("_close"), F.lit(0))).alias("mismatch_pairs"))
-    return mismatch.join(same_day, "customer_id", "full_outer")
+             .groupBy("customer_id").agg(F.sum(F.col("_no") * F.col("_np")).alias("close_pairs")))
+    return close.join(same_day, "customer_id", "full_outer")
 
 
 def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
@@ -93,9 +90,11 @@ def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     base = wide_customers(customers, sessions)
     o = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("o_n"), F.sum("amount").alias("o_sum"), F.max("order_date").alias("o_max"),
+        F.count("amount").alias("o_amt"),
         F.count(F.when(F.col("amount") >= F.lit(M.HIGH_VALUE_AMOUNT), 1)).alias("hv"))
     p = payments.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("p_n"), F.sum("amount").alias("p_sum"), F.max("payment_date").alias("p_max"),
+        F.count("amount").alias("p_amt"),
         _status_count("payment_status", "success", exact_case).alias("sp"),
         _status_count("payment_status", "failed", exact_case).alias("fp"),
         F.count(F.when(F.col("payment_status") == "Success", 1)).alias("sp_title"),
@@ -117,7 +116,8 @@ def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame,
         F.coalesce("sp_title", zero).alias("sp_title"), F.coalesce("fp_title", zero).alias("fp_title"),
         F.coalesce("t_n", zero).alias("t_n"), F.coalesce("ut", zero).alias("ut"),
         "s_n", "s_max",
-        F.coalesce("mismatch_pairs", zero).alias("mm"), F.coalesce("same_day_pairs", zero).alias("sd"),
+        (F.coalesce("o_amt", zero) * F.coalesce("p_amt", zero) - F.coalesce("close_pairs", zero)).alias("mm"),
+        F.coalesce("same_day_pairs", zero).alias("sd"),
     )
 
 
@@ -207,7 +207,11 @@ def executive_kpis(customers, orders, payments, tickets, sessions, grain: str =
 def _customer_devices(customers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per (customer, device): session count and latest session date; null device is Unknown."""
     s = sessions.join(wide_customers(customers, sessions).select("customer_id"), "customer_id", "left_semi")
-    return s.groupBy("customer_id", M.device_key().alias("device_type")).agg(
+    return _device_groups(s)
+
+
+def _device_groups(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("customer_id", M.device_key().alias("device_type")).agg(
         F.count(F.lit(1)).alias("w"), F.max("session_time").alias("w_max"))
 
 
@@ -244,8 +248,7 @@ def risk_scores(customers, orders, payments, tickets, sessions, grain: str = "wi
     """
     _check(grain)
     f = customer_facts(customers, orders, payments, tickets, sessions)
-    cd = _customer_devices(customers, sessions)
-    j = cd.join(f, "customer_id", "inner")
+    j = _device_groups(sessions).join(f, "customer_id", "inner")
     w = _weights(grain, sessions="w")
     out = j.select(
         "customer_id", "device_type",
