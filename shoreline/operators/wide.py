@@ -143,7 +143,8 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     ids = cust.select("customer_id")
     joined = _spread_rows(cust, pieces, names, None)
     for name, f in facts.items():
-        rows = f.join(ids, "customer_id", "left_semi")
+        # Facts of unknown customers find no customer cell in the inner join below.
+        rows = f
         if optional[name]:
             present = f.select("customer_id").distinct()
             absent = ids.join(present, "customer_id", "left_anti").select(
