@@ -12,7 +12,8 @@ joined on (customer_id, cell): ordinary customers have a single cell, so this is
 one hash partitioning shared by all joins and each input is shuffled once. A
 customer holding a large share of any fact is split into a grid of cells (see
 :func:`customer_wide`), so its product is produced by many tasks. The hot
-customer list is bounded by construction and broadcast.
+customer list is bounded by construction, materialized once and broadcast;
+when it is empty the plain chain of joins is used.
 """
 
 from __future__ import annotations
@@ -135,9 +136,17 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     optional = {"order": True, "payment": True, "ticket": True, "session": session_join != "inner"}
     names = list(facts)
     pieces = _pieces_table(facts, salt_rows_per_task, hot_share_inverse)
+    cust_cols = [c for c in customers.columns if c != "customer_id"]
+    out_cols = ["customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART]
     if pieces.sparkSession.sparkContext.getCheckpointDir():
-        # Computed once (a handful of rows) and read by all five joins below.
+        # Computed once (at most a few thousand rows) and read by every join below.
         pieces = pieces.checkpoint()
+        if pieces.isEmpty():
+            # No hot customer: the plain chain of joins, one shuffle per input.
+            how = "inner" if session_join == "inner" else "left"
+            chain = cust.join(o, "customer_id", "left").join(p, "customer_id", "left") \
+                .join(t, "customer_id", "left").join(s, "customer_id", how)
+            return chain.select(*out_cols)
     pieces = F.broadcast(pieces)
 
     ids = cust.select("customer_id")
@@ -152,8 +161,7 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
                                  if c != "customer_id"])
             rows = rows.unionByName(absent)
         joined = joined.join(_spread_rows(rows, pieces, names, name), ["customer_id", "_cell"], "inner")
-    cust_cols = [c for c in customers.columns if c != "customer_id"]
-    return joined.select("customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART)
+    return joined.select(*out_cols)
 
 
 def customer_wide_plain(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
