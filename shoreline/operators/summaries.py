@@ -86,7 +86,11 @@ def order_payment_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
                    sessions: DataFrame, exact_case: bool = False) -> DataFrame:
-    """One row per wide-table customer with its attributes and fact summaries."""
+    """One row per wide-table customer with its attributes and fact summaries.
+
+    The marts below accept it precomputed (``facts=``), so a refresh that builds
+    several marts summarizes the facts once.
+    """
     base = wide_customers(customers, sessions)
     o = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("o_n"), F.sum("amount").alias("o_sum"), F.max("order_date").alias("o_max"),
@@ -139,10 +143,11 @@ def _weights(grain: str, sessions: str = "s_n") -> dict[str, Column]:
     }
 
 
-def customer_profile(customers, orders, payments, tickets, sessions, grain: str = "wide") -> DataFrame:
+def customer_profile(customers, orders, payments, tickets, sessions, grain: str = "wide",
+                     facts: DataFrame | None = None) -> DataFrame:
     """Per-customer profile; ``grain="wide"`` repeats order amounts by the fan-out."""
     _check(grain)
-    f = customer_facts(customers, orders, payments, tickets, sessions)
+    f = facts if facts is not None else customer_facts(customers, orders, payments, tickets, sessions)
     w = _weights(grain)
     return f.select(
         *M.PROFILE_KEYS,
@@ -185,10 +190,11 @@ def _kpi_distinct(customers, orders, tickets, sessions) -> DataFrame:
 
 
 def executive_kpis(customers, orders, payments, tickets, sessions, grain: str = "wide",
-                   exact_case: bool = False) -> DataFrame:
+                   exact_case: bool = False, facts: DataFrame | None = None) -> DataFrame:
     """The fourteen headline measures (one row)."""
     _check(grain)
-    f = customer_facts(customers, orders, payments, tickets, sessions, exact_case)
+    f = facts if facts is not None and not exact_case else \
+        customer_facts(customers, orders, payments, tickets, sessions, exact_case)
     w = _weights(grain)
     sums = f.agg(
         F.sum(F.col("o_sum") * w["order"].cast("double")).alias("Total_Amount"),
@@ -215,10 +221,11 @@ def _device_groups(sessions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("w"), F.max("session_time").alias("w_max"))
 
 
-def device_analytics(customers, orders, payments, tickets, sessions, grain: str = "wide") -> DataFrame:
+def device_analytics(customers, orders, payments, tickets, sessions, grain: str = "wide",
+                     facts: DataFrame | None = None) -> DataFrame:
     """Per-device measures; ``grain="fact"`` counts each fact once per device."""
     _check(grain)
-    f = customer_facts(customers, orders, payments, tickets, sessions)
+    f = facts if facts is not None else customer_facts(customers, orders, payments, tickets, sessions)
     cd = _customer_devices(customers, sessions)
     j = cd.join(f, "customer_id", "inner")
     w = _weights(grain, sessions="w")
@@ -240,14 +247,15 @@ def device_analytics(customers, orders, payments, tickets, sessions, grain: str
     return M._device_ratios(out).select(*M.DEVICE_COLUMNS)
 
 
-def risk_scores(customers, orders, payments, tickets, sessions, grain: str = "wide") -> DataFrame:
+def risk_scores(customers, orders, payments, tickets, sessions, grain: str = "wide",
+                facts: DataFrame | None = None) -> DataFrame:
     """Fraud-risk events, score and level per (customer, device).
 
     ``grain="wide"`` equals scoring every wide row's flags; ``grain="fact"``
     counts each order, payment, ticket and order-payment pair once.
     """
     _check(grain)
-    f = customer_facts(customers, orders, payments, tickets, sessions)
+    f = facts if facts is not None else customer_facts(customers, orders, payments, tickets, sessions)
     j = _device_groups(sessions).join(f, "customer_id", "inner")
     w = _weights(grain, sessions="w")
     out = j.select(

@@ -126,21 +126,34 @@ class StandardFlow(Flow):
         return self.lake.write(p, "silver", "payments")
 
     # -- gold ------------------------------------------------------------------------
+    def _facts(self) -> DataFrame | None:
+        """Per-customer summaries if this flow already stored them (a full refresh does)."""
+        key = ("customer_summary", (), ())
+        return self._done.get(key)
+
+    @stage
+    def customer_summary(self) -> DataFrame:
+        return self.lake.write(S.customer_facts(*self._wide_inputs()), "gold", "customer_summary")
+
     @stage
     def profile(self) -> DataFrame:
-        return self.lake.write(S.customer_profile(*self._wide_inputs()), "gold", "customer_profile")
+        m = S.customer_profile(*self._wide_inputs(), facts=self._facts())
+        return self.lake.write(m, "gold", "customer_profile")
 
     @stage
     def kpis(self) -> DataFrame:
-        return self.lake.write(S.executive_kpis(*self._wide_inputs()), "gold", "executive_kpis")
+        m = S.executive_kpis(*self._wide_inputs(), facts=self._facts())
+        return self.lake.write(m, "gold", "executive_kpis")
 
     @stage
     def devices(self) -> DataFrame:
-        return self.lake.write(S.device_analytics(*self._wide_inputs()), "gold", "device_analytics")
+        m = S.device_analytics(*self._wide_inputs(), facts=self._facts())
+        return self.lake.write(m, "gold", "device_analytics")
 
     @stage
     def risk(self) -> DataFrame:
-        return self.lake.write(S.risk_scores(*self._wide_inputs()), "gold", "risk_scores")
+        m = S.risk_scores(*self._wide_inputs(), facts=self._facts())
+        return self.lake.write(m, "gold", "risk_scores")
 
     @stage
     def sla(self) -> DataFrame:
@@ -151,6 +164,7 @@ class StandardFlow(Flow):
     def refresh_gold(self) -> DataFrame:
         """Materialize the wide table and the five marts; return the wide table."""
         wide = self.wide()
+        self.customer_summary()
         self.profile()
         self.kpis()
         self.devices()

@@ -124,3 +124,14 @@ def test_approx_from_facts_within_five_percent(spark, odd_silver):
     exact = M.executive_kpis(customer_wide_plain(*odd_silver)).first().asDict()
     for name, value in approx.items():
         assert abs(value - exact[name]) <= 0.05 * exact[name], name
+
+
+def test_refresh_marts_from_stored_summary_equal_direct(spark, data_dir):
+    flow = StandardFlow(spark, os.path.join(data_dir, "sf0.001"))
+    flow.refresh_gold()
+    silver = flow._wide_inputs()
+    for table, direct in [("customer_profile", S.customer_profile(*silver)),
+                          ("executive_kpis", S.executive_kpis(*silver)),
+                          ("device_analytics", S.device_analytics(*silver)),
+                          ("risk_scores", S.risk_scores(*silver))]:
+        assert_same_rows(_rows(flow.lake.read("gold", table)), _rows(direct), table)
