@@ -114,3 +114,18 @@ def test_changed_and_new_rows_and_fingerprint(spark):
     fp = spark.createDataFrame([("X", None), (None, "X"), ("X|", ""), ("X", "|")], "a string, b string") \
         .select(D.row_fingerprint(["a", "b"]).alias("h")).collect()
     assert len({r.h for r in fp}) == 4
+
+
+def test_stored_snapshot_merges_match_set_based(spark, tmp_path):
+    from shoreline.plans.merges import apply_snapshots_scd1, apply_snapshots_scd2
+    from shoreline.sources.layout import Lakehouse
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    snaps = _snaps(spark)
+    stored = apply_snapshots_scd2(lake, snaps, KEYS, ATTRS, "ingestion_ts", "locations")
+    flag = D.scd2_history_from_snapshots_flag(snaps, KEYS, ATTRS, "ingestion_ts")
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in flag.collect())
+    empty = snaps.limit(0)
+    assert apply_snapshots_scd2(lake, empty, KEYS, ATTRS, "ingestion_ts", "none").count() == 0
+    methods = snaps.withColumnRenamed("location_id", "payment_id").withColumnRenamed("city", "payment_method")
+    cur = apply_snapshots_scd1(lake, methods, ["payment_id"], ["payment_method"], "ingestion_ts", "methods")
+    assert sorted((r.payment_id, r.payment_method) for r in cur.collect()) == [(1, "B"), (2, "X"), (3, None)]
