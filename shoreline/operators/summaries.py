@@ -32,6 +32,9 @@ from shoreline.functions import rules as R
 from shoreline.operators import marts as M
 
 GRAINS = ("wide", "fact")
+KPI_COLUMNS = ["Total_orders", "Total_Amount", "Total_Payment", "Total_success_payments", "Total_failed_payments",
+               *[n for n, _ in M.KPI_DISTINCT]]
+KPI_TYPES = {c: ("double" if c in ("Total_Amount", "Total_Payment") else "bigint") for c in KPI_COLUMNS}
 
 
 def _check(grain: str) -> None:
@@ -189,6 +192,22 @@ def _kpi_distinct(customers, orders, tickets, sessions) -> DataFrame:
     ])
 
 
+def _single_row(frames: list[DataFrame], order: list[str], types: dict[str, str]) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side in one row.
+
+    Each row is unpivoted to (name, value) pairs in one pass, the pairs are
+    unioned and pivoted back, so the rows meet without a join.
+    """
+    tall = None
+    for df in frames:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_k"), F.col(c).cast("double").alias("_x"))
+                                    for c in df.columns]))
+        part = df.select(pairs.alias("_p")).select("_p._k", "_p._x")
+        tall = part if tall is None else tall.unionByName(part)
+    row = tall.groupBy().pivot("_k", order).agg(F.first("_x"))
+    return row.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
+
+
 def executive_kpis(customers, orders, payments, tickets, sessions, grain: str = "wide",
                    exact_case: bool = False, facts: DataFrame | None = None) -> DataFrame:
     """The fourteen headline measures (one row)."""
@@ -203,11 +222,7 @@ def executive_kpis(customers, orders, payments, tickets, sessions, grain: str =
         F.coalesce(F.sum(F.col("fp") * w["payment"]), F.lit(0)).cast("bigint").alias("Total_failed_payments"),
     )
     distinct = _kpi_distinct(customers, orders, tickets, sessions)
-    one = F.lit(1)
-    row = sums.withColumn("_one", one).join(F.broadcast(distinct.withColumn("_one", one)), "_one", "inner")
-    cols = ["Total_orders", "Total_Amount", "Total_Payment", "Total_success_payments", "Total_failed_payments",
-            *[n for n, _ in M.KPI_DISTINCT]]
-    return row.select(*cols)
+    return _single_row([sums, distinct], KPI_COLUMNS, KPI_TYPES)
 
 
 def _customer_devices(customers: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -406,10 +421,7 @@ def kpi_overview(customers, orders, payments, tickets, sessions) -> DataFrame:
         F.coalesce(F.sum(F.col("fp_title") * pay_k), F.lit(0)).cast("bigint").alias("Total_failed_payments"),
     )
     distinct = _kpi_distinct(customers, orders, tickets, sessions).drop("Total_orders")
-    one = F.lit(1)
-    row = sums.withColumn("_one", one).join(F.broadcast(distinct.withColumn("_one", one)), "_one", "inner")
-    return row.select("Total_orders", "Total_Amount", "Total_Payment", "Total_success_payments",
-                      "Total_failed_payments", *[n for n, _ in M.KPI_DISTINCT])
+    return _single_row([sums, distinct], KPI_COLUMNS, KPI_TYPES)
 
 
 def kpi_distinct_approx(customers, orders, payments, tickets, sessions, rsd: float = 0.01) -> DataFrame:

@@ -45,13 +45,10 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int, hot_share_inverse: int
     At most ``hot_share_inverse`` keys can qualify, which bounds the result.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # The total comes from the per-key counts, so the fact itself is scanned once.
-    total = counts.agg(F.sum("_n").alias("_total"))
-    limit = F.greatest(F.lit(rows_per_task), F.col("_total") / F.lit(hot_share_inverse))
-    # The total is joined as a one-row broadcast on a constant key: no Cartesian product.
-    counts = counts.withColumn("_one", F.lit(1))
-    total = total.withColumn("_one", F.lit(1))
-    hot = counts.join(F.broadcast(total), "_one", "inner").where(F.col("_n") > limit)
+    # The total comes from the per-key counts (a scalar subquery), so the fact is scanned once.
+    total = counts.agg(F.sum("_n")).scalar()
+    limit = F.greatest(F.lit(rows_per_task), total / F.lit(hot_share_inverse))
+    hot = counts.where(F.col("_n") > limit)
     return hot.select(key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_pieces"))
 
 
