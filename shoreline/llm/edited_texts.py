@@ -58,8 +58,16 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "into.*", (F.col("n_chars") - F.col("cut")).cast("int").alias("stays"), F.substring("text", F.lit(1), F.col("cut")).alias("ending")
     )
     edited = texts.join(endings, KEY).withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("stays")), "ending"))
+    # The part that both versions share ends where a word does, so that it can be counted once.
+    shared = F.regexp_extract(F.substring("text", F.lit(1), F.col("stays")), r"(?s)\A(.*[\x20\x09-\x0D])", 1)
+    from_there = F.length("shared") + 1
+    cut_up = edited.withColumn("shared", shared).select(
+        *KEY, "shared", F.substring("text", from_there, F.length("text")).alias("old"), F.substring("edited", from_there, F.length("edited")).alias("new")
+    )
+    counts = word_counts(cut_up, KEY, text=["shared", "old"], edited=["shared", "new"])
+    both = samples(counts, KEY, "word", "text", "edited")
     digests = edited.select(*KEY, F.sha2("edited", 256).alias("edited_sha256"))
-    prints = stored(samples(word_counts(edited, KEY, "text", "edited"), KEY, "word", "text", "edited").join(digests, KEY).join(order, KEY))
+    prints = stored(both.join(digests, KEY).join(order, KEY))
 
     following = prints.select(F.col("at").alias("next_at"), F.col("mark").alias("next_mark"), F.col("text").alias("next_text"))
     return (

@@ -37,6 +37,7 @@ FREQUENT = 2**17
 #: Training steps, and the pull of the weights towards zero. Four features apply at a time, so each
 #: makes a quarter of the step that would be best for it alone.
 STEPS, DAMPING, PULL = 12, 0.25, 5.0
+GRADIENT_TASKS = 8
 #: Texts are taken apart in portions of about this many bytes.
 PORTION = 4 << 20
 #: Words that a worker remembers.
@@ -147,6 +148,8 @@ def _fit_classes(cells: DataFrame, class_tokens: np.ndarray) -> np.ndarray:
         .agg(F.sort_array(F.collect_list(seen)).alias("seen"))
         .select("context", F.col("seen.class").alias("classes"), F.col("seen.n").alias("counts"))
     )
+    # Few tasks are enough for a table of this size, and each sends arrays as large as the weights.
+    contexts = contexts.coalesce(GRADIENT_TASKS)
     weights = np.zeros((2 * CLASSES + PAIR_FEATURES + 1, CLASSES))
     weights[-1] = np.log((class_tokens + 1) / (class_tokens + 1).sum())
     for _ in range(STEPS):
@@ -195,6 +198,21 @@ class LanguageModel:
         return int(self.class_words.sum())
 
 
+def _most_frequent(words: DataFrame) -> DataFrame:
+    """The words of the highest counts, at most FREQUENT of them.
+
+    A histogram of counts on a logarithmic scale, a few hundred rows, tells how high to start.
+    """
+    step = F.floor(F.log2("n") * 8)
+    total, lowest = 0, None
+    for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        lowest = row["step"]
+    return words.where(step >= lowest if lowest is not None else F.lit(False)).select("key", "n")
+
+
 def fit(train: DataFrame, text_col: str = "text") -> LanguageModel:
     """Learn from all given texts. Null texts count as empty, which still have an end."""
     counts = _count(train, text_col)
@@ -202,7 +220,7 @@ def fit(train: DataFrame, text_col: str = "text") -> LanguageModel:
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in words.groupBy("part").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         class_tokens[row["part"]], class_words[row["part"]] = row["n"], row["words"]
-    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "n").toPandas().sort_values("key")
+    top = _most_frequent(words).toPandas().sort_values("key")
     weights = _fit_classes(counts.where("part = -1"), class_tokens)
     keys, n = top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     return LanguageModel(words.select("key", "n"), keys, n, class_tokens, class_words, weights)

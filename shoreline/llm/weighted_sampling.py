@@ -11,35 +11,36 @@ and the word with the shortest wins. Its hash together with the level is the sam
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoreline.llm.common import SPACES, free_names, whole_text
 
-SAMPLES = 32
+SAMPLES = 16
 
 
 def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """A number in (0, 1) from ``width`` bits of a hash."""
-    part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
-    return (part + 0.5) * F.lit(2.0**-width)
+    """A number between 0 and 2^width from a part of a hash; dividing by 2^width is left to the caller."""
+    return F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + 0.5
 
 
 def drawn(word: Column, count: Column, sample: int) -> Column:
     """Waiting time and identity of a word in one sample, packed so that the least number wins.
 
-    The upper 31 bits hold the logarithm of the waiting time, the lower 32 the hash of word and level.
+    The upper 31 bits hold the logarithm of the waiting time, the lower 32 the hash of word and
+    level. ``word`` is a hash.
     """
-    first = F.xxhash64(word, F.lit(2 * sample))
-    second = F.xxhash64(word, F.lit(2 * sample + 1))
-    step = -F.log(_uniform(first, 0, 21) * _uniform(first, 21, 21))
-    offset = _uniform(first, 42, 21)
-    patience = -F.log(_uniform(second, 0, 31) * _uniform(second, 31, 31))
+    bits = F.xxhash64(word, F.lit(sample))
+    # A gamma variate of shape 2 is minus the logarithm of a product of two uniform numbers.
+    step = F.lit(24 * math.log(2)) - F.log(_uniform(bits, 0, 12) * _uniform(bits, 12, 12))
+    patience = F.lit(30 * math.log(2)) - F.log(_uniform(bits, 24, 15) * _uniform(bits, 39, 15))
+    offset = _uniform(bits, 54, 10) * F.lit(2.0**-10)
     level = F.floor(F.log(count) / step + offset)
-    waiting = F.log(patience) - step * (level - offset + 1)
     # The logarithm lies within -64 and 64 for counts up to 10^9.
-    time = F.least(F.greatest((waiting + 64) * F.lit(2.0**24), F.lit(0.0)), F.lit(2.0**31 - 1)).cast("long")
-    return F.shiftleft(time, 32).bitwiseOR(F.xxhash64(word, level, F.lit(sample)).bitwiseAND(F.lit(0xFFFFFFFF)))
+    waiting = F.log(patience) - step * (level - offset + 1) + 64
+    return F.shiftleft((waiting * F.lit(2.0**24)).cast("long"), 32).bitwiseOR(F.xxhash64(bits, level).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def samples(counts: DataFrame, by: list[str], word: str, *counted: str) -> DataFrame:
@@ -57,7 +58,7 @@ def samples(counts: DataFrame, by: list[str], word: str, *counted: str) -> DataF
     draws = row.select(
         *by,
         F.filter(versions, lambda v: v["count"] == F.col("count")).alias("versions"),
-        *(drawn(F.xxhash64(word), F.col("count"), i).alias(f"draw_{i}") for i in range(SAMPLES)),
+        *(drawn(F.col(word), F.col("count"), i).alias(f"draw_{i}") for i in range(SAMPLES)),
     )
     each = draws.withColumn("version", F.explode("versions.version"))
     least = each.groupBy(*by, "version").agg(*(F.min(f"draw_{i}").alias(f"draw_{i}") for i in range(SAMPLES)))
@@ -66,14 +67,19 @@ def samples(counts: DataFrame, by: list[str], word: str, *counted: str) -> DataF
     return found.groupBy(*by).agg(*(F.max(F.when(F.col("version") == i, F.col("samples"))).alias(c) for i, c in enumerate(counted)))
 
 
-def word_counts(texts: DataFrame, by: list[str], *versions: str) -> DataFrame:
-    """Count each text's words in each of its versions: the columns ``by``, word, and a count for each version.
+def word_counts(texts: DataFrame, by: list[str], **versions: list[str]) -> DataFrame:
+    """Count each text's words: the columns ``by``, word as a hash, and a count for each version.
 
-    A text without words counts as one empty word.
+    A version is named by its column in the result and given as the parts that make it up; a part
+    that several share is taken apart once. A version without words counts as one empty word.
     """
-    each = F.array(*(F.struct(F.lit(i).alias("version"), F.split(F.btrim(v, F.lit(" \t\n\x0b\f\r")), SPACES).alias("words")) for i, v in enumerate(versions)))
-    words = texts.select(*by, F.inline(each)).select(*by, "version", F.explode("words").alias("word"))
-    return words.groupBy(*by, "word").agg(*(F.count_if(F.col("version") == i).alias(v) for i, v in enumerate(versions)))
+    parts = sorted({part for version in versions.values() for part in version})
+    trimmed = {part: F.btrim(part, F.lit(" \t\n\x0b\f\r")) for part in parts}
+    empty = [F.when(F.greatest(*(F.length(trimmed[p]) for p in version), F.lit(0)) == 0, F.struct(F.lit(v).alias("part"), F.array(F.lit("")).alias("words"))) for v, version in versions.items()]
+    given = [F.when(F.length(trimmed[p]) > 0, F.struct(F.lit(p).alias("part"), F.split(trimmed[p], SPACES).alias("words"))) for p in parts]
+    taken = texts.select(*by, F.inline(F.array_compact(F.array(*given, *empty))))
+    words = taken.select(*by, "part", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
+    return words.groupBy(*by, "word").agg(*(F.count_if(F.col("part").isin(v, *version)).alias(v) for v, version in versions.items()))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -91,5 +97,5 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "finge
     text, digest = whole_text(text_col), free_names(docs, "digest")[0]
     # Copies are counted once, and equal texts have equal fingerprints by construction.
     texts = docs.select(F.sha2(text, 256).alias("digest"), text.alias("own")).dropDuplicates(["digest"])
-    found = samples(word_counts(texts, ["digest"], "own"), ["digest"], "word", "own").select(F.col("digest").alias(digest), F.col("own").alias(name))
+    found = samples(word_counts(texts, ["digest"], found=["own"]), ["digest"], "word", "found").select(F.col("digest").alias(digest), F.col("found").alias(name))
     return docs.drop(name).withColumn(digest, F.sha2(text, 256)).join(found, digest).drop(digest)
