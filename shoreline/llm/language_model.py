@@ -37,7 +37,7 @@ FREQUENT = 2**17
 #: Training steps, and the pull of the weights towards zero. Four features apply at a time, so each
 #: makes a quarter of the step that would be best for it alone.
 STEPS, DAMPING, PULL = 12, 0.25, 5.0
-GRADIENT_TASKS = 8
+GRADIENT_TASKS = 2
 #: Texts are taken apart in portions of about this many bytes.
 PORTION = 4 << 20
 #: Words that a worker remembers.
@@ -154,7 +154,7 @@ def _fit_classes(cells: DataFrame, class_tokens: np.ndarray) -> np.ndarray:
     weights[-1] = np.log((class_tokens + 1) / (class_tokens + 1).sum())
     for _ in range(STEPS):
         steps = contexts.mapInPandas(_gradient(weights), "slope binary, curve binary").collect()
-        slope, curve = (sum((np.frombuffer(row[i]).reshape(weights.shape) for row in steps), np.zeros(weights.shape)) for i in (0, 1))
+        slope, curve = (sum((np.frombuffer(row[i], np.float32).reshape(weights.shape) for row in steps), np.zeros(weights.shape)) for i in (0, 1))
         weights = weights + DAMPING * np.clip((slope - PULL * weights) / (curve + PULL), -4, 4)
     return weights.astype(np.float32)
 
@@ -173,7 +173,7 @@ def _gradient(weights: np.ndarray):
             for feature in _features(contexts):
                 np.add.at(slope, feature, counts - total * p)
                 np.add.at(curve, feature, total * p * (1 - p))
-        yield pd.DataFrame({"slope": [slope.tobytes()], "curve": [curve.tobytes()]})
+        yield pd.DataFrame({"slope": [slope.astype(np.float32).tobytes()], "curve": [curve.astype(np.float32).tobytes()]})
 
     return gradient
 
