@@ -94,7 +94,8 @@ def parse_birth_date(c: Column | str, trim: bool = True) -> Column:
 
 def clean_amount(c: Column | str) -> Column:
     """Decimal text to double; null, unreadable, NaN, infinite or negative gives 0.0."""
-    x = _col(c).try_cast("double")
+    # The cast also reads 12d, 12f and 0x1p3, which aren't decimal text.
+    x = F.when(~_col(c).cast("string").rlike("[dDfFxX]"), _col(c)).try_cast("double")
     ok = x.isNotNull() & ~F.isnan(x) & (x > F.lit(0.0)) & (x < F.lit(float("inf")))
     return F.when(ok, x).otherwise(F.lit(0.0))
 

@@ -151,8 +151,8 @@ def unresolved_flag(ticket_id: Column, status: Column) -> Column:
 
 
 def risk_flags(wide: DataFrame) -> DataFrame:
-    """Five 0/1 fraud indicators for each distinct activity row."""
-    rows = wide.select(*RISK_INPUT).distinct().select(
+    """Five 0/1 fraud indicators for each activity row; the wide table's five ids make these distinct."""
+    rows = wide.select(*RISK_INPUT).select(
         *[c for c in RISK_INPUT if c not in ("device_type", "payment_status", "resolution_status")],
         device_key().alias("device_type"),
         F.coalesce(F.col("payment_status"), F.lit("unknown")).alias("payment_status"),

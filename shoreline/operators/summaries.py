@@ -45,7 +45,7 @@ def _check(grain: str) -> None:
 def wide_customers(customers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Customers that appear in the wide table: clean, with an email and at least one session."""
     c = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-    return c.join(sessions.select("customer_id"), "customer_id", "left_semi")
+    return c.join(sessions.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 def _status_count(status: str, value: str, exact_case: bool) -> Column:
@@ -54,7 +54,8 @@ def _status_count(status: str, value: str, exact_case: bool) -> Column:
 
 
 def _bucket(c: str) -> Column:
-    return F.floor(F.col(c) * F.lit(100.0)).cast("bigint")
+    # Very large amounts share the last bucket; the exact comparison that follows tells them apart.
+    return F.floor(F.least(F.col(c) * F.lit(100.0), F.lit(2.0**62))).cast("bigint")
 
 
 def order_payment_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -88,9 +89,11 @@ def order_payment_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
-                   sessions: DataFrame, exact_case: bool = False) -> DataFrame:
+                   sessions: DataFrame, exact_case: bool = False, pairs: bool = False) -> DataFrame:
     """One row per wide-table customer with its attributes and fact summaries.
 
+    Only the risk scores need the counts of order-payment pairs (``pairs=True``).
+
     The marts below accept it precomputed (``facts=``), so a refresh that builds
     several marts summarizes the facts once.
     """
@@ -111,10 +114,16 @@ def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame,
         F.count(F.lit(1)).alias("t_n"),
         F.count(F.when(~F.coalesce(F.lower("resolution_status") == "resolved", F.lit(False)), 1)).alias("ut"))
     s = sessions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("s_n"), F.max("session_time").alias("s_max"))
-    pairs = order_payment_pairs(orders, payments)
     f = (base.join(s, "customer_id", "inner").join(o, "customer_id", "left").join(p, "customer_id", "left")
-         .join(t, "customer_id", "left").join(pairs, "customer_id", "left"))
+         .join(t, "customer_id", "left"))
     zero = F.lit(0).cast("bigint")
+    paired = []
+    if pairs:
+        f = f.join(order_payment_pairs(orders, payments), "customer_id", "left")
+        paired = [
+            (F.coalesce("o_amt", zero) * F.coalesce("p_amt", zero) - F.coalesce("close_pairs", zero)).alias("mm"),
+            F.coalesce("same_day_pairs", zero).alias("sd"),
+        ]
     return f.select(
         *customers.columns,
         F.coalesce("o_n", zero).alias("o_n"), "o_sum", "o_max", F.coalesce("hv", zero).alias("hv"),
@@ -122,27 +131,30 @@ def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame,
         F.coalesce("fp", zero).alias("fp"), F.coalesce("fp_flag", zero).alias("fp_flag"),
         F.coalesce("sp_title", zero).alias("sp_title"), F.coalesce("fp_title", zero).alias("fp_title"),
         F.coalesce("t_n", zero).alias("t_n"), F.coalesce("ut", zero).alias("ut"),
-        "s_n", "s_max",
-        (F.coalesce("o_amt", zero) * F.coalesce("p_amt", zero) - F.coalesce("close_pairs", zero)).alias("mm"),
-        F.coalesce("same_day_pairs", zero).alias("sd"),
+        "s_n", "s_max", *paired,
     )
 
 
-def _floor1(c: str) -> Column:
-    return F.greatest(F.col(c), F.lit(1)).cast("bigint")
+def _floor1(c: str, kind: str = "bigint") -> Column:
+    return F.greatest(F.col(c), F.lit(1)).cast(kind)
+
 
+def _weights(grain: str, sessions: str = "s_n", kind: str = "bigint") -> dict[str, Column]:
+    """Multipliers turning a per-customer fact total into its wide-row total.
 
-def _weights(grain: str, sessions: str = "s_n") -> dict[str, Column]:
-    """Multipliers turning a per-customer fact total into its wide-row total."""
+    Those of money are of the kind double throughout: a busy customer's product of counts may
+    exceed a bigint while the money total fits a double.
+    """
     if grain == "fact":
-        one = F.lit(1).cast("bigint")
+        one = F.lit(1).cast(kind)
         return {"order": one, "payment": one, "ticket": one, "pair": one}
-    s = F.col(sessions).cast("bigint")
+
+    s = F.col(sessions).cast(kind)
     return {
-        "order": _floor1("p_n") * _floor1("t_n") * s,
-        "payment": _floor1("o_n") * _floor1("t_n") * s,
-        "ticket": _floor1("o_n") * _floor1("p_n") * s,
-        "pair": _floor1("t_n") * s,
+        "order": _floor1("p_n", kind) * _floor1("t_n", kind) * s,
+        "payment": _floor1("o_n", kind) * _floor1("t_n", kind) * s,
+        "ticket": _floor1("o_n", kind) * _floor1("p_n", kind) * s,
+        "pair": _floor1("t_n", kind) * s,
     }
 
 
@@ -151,11 +163,11 @@ def customer_profile(customers, orders, payments, tickets, sessions, grain: str
     """Per-customer profile; ``grain="wide"`` repeats order amounts by the fan-out."""
     _check(grain)
     f = facts if facts is not None else customer_facts(customers, orders, payments, tickets, sessions)
-    w = _weights(grain)
+    w, money = _weights(grain), _weights(grain, kind="double")
     return f.select(
         *M.PROFILE_KEYS,
         F.col("o_n").alias("total_orders"),
-        (F.col("o_sum") * w["order"].cast("double")).alias("lifetime_value"),
+        (F.col("o_sum") * money["order"]).alias("lifetime_value"),
         F.col("o_max").alias("last_order_date"),
         F.col("s_max").alias("last_session_time"),
         F.col("t_n").alias("ticket_count"),
@@ -196,11 +208,12 @@ def _single_row(frames: list[DataFrame], order: list[str], types: dict[str, str]
     """Put the columns of several one-row aggregates side by side in one row.
 
     Each row is unpivoted to (name, value) pairs in one pass, the pairs are
-    unioned and pivoted back, so the rows meet without a join.
+    unioned and pivoted back, so the rows meet without a join. Values travel as
+    text, which keeps both counts and doubles exact.
     """
     tall = None
     for df in frames:
-        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_k"), F.col(c).cast("double").alias("_x"))
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_k"), F.col(c).cast("string").alias("_x"))
                                     for c in df.columns]))
         part = df.select(pairs.alias("_p")).select("_p._k", "_p._x")
         tall = part if tall is None else tall.unionByName(part)
@@ -214,10 +227,10 @@ def executive_kpis(customers, orders, payments, tickets, sessions, grain: str =
     _check(grain)
     f = facts if facts is not None and not exact_case else \
         customer_facts(customers, orders, payments, tickets, sessions, exact_case)
-    w = _weights(grain)
+    w, money = _weights(grain), _weights(grain, kind="double")
     sums = f.agg(
-        F.sum(F.col("o_sum") * w["order"].cast("double")).alias("Total_Amount"),
-        F.sum(F.col("p_sum") * w["payment"].cast("double")).alias("Total_Payment"),
+        F.sum(F.col("o_sum") * money["order"]).alias("Total_Amount"),
+        F.sum(F.col("p_sum") * money["payment"]).alias("Total_Payment"),
         F.coalesce(F.sum(F.col("sp") * w["payment"]), F.lit(0)).cast("bigint").alias("Total_success_payments"),
         F.coalesce(F.sum(F.col("fp") * w["payment"]), F.lit(0)).cast("bigint").alias("Total_failed_payments"),
     )
@@ -243,12 +256,12 @@ def device_analytics(customers, orders, payments, tickets, sessions, grain: str
     f = facts if facts is not None else customer_facts(customers, orders, payments, tickets, sessions)
     cd = _customer_devices(customers, sessions)
     j = cd.join(f, "customer_id", "inner")
-    w = _weights(grain, sessions="w")
+    w, money = _weights(grain, sessions="w"), _weights(grain, sessions="w", kind="double")
     agg = j.groupBy("device_type").agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.sum("o_n").cast("bigint").alias("total_orders"),
-        F.round(F.sum(F.col("o_sum") * w["order"].cast("double")), 2).alias("total_order_amount"),
-        F.round(F.sum(F.col("p_sum") * w["payment"].cast("double")), 2).alias("total_payment_amount"),
+        F.round(F.sum(F.col("o_sum") * money["order"]), 2).alias("total_order_amount"),
+        F.round(F.sum(F.col("p_sum") * money["payment"]), 2).alias("total_payment_amount"),
         F.sum(F.col("sp") * w["payment"]).cast("bigint").alias("successful_payments"),
         F.sum(F.col("fp") * w["payment"]).cast("bigint").alias("failed_payments"),
         F.max("w_max").alias("last_session_date"),
@@ -270,15 +283,16 @@ def risk_scores(customers, orders, payments, tickets, sessions, grain: str = "wi
     counts each order, payment, ticket and order-payment pair once.
     """
     _check(grain)
-    f = facts if facts is not None else customer_facts(customers, orders, payments, tickets, sessions)
+    f = facts if facts is not None else \
+        customer_facts(customers, orders, payments, tickets, sessions, pairs=True)
     j = _device_groups(sessions).join(f, "customer_id", "inner")
-    w = _weights(grain, sessions="w")
+    w, money = _weights(grain, sessions="w"), _weights(grain, sessions="w", kind="double")
     out = j.select(
         "customer_id", "device_type",
         F.col("o_n").alias("total_orders"), F.col("p_n").alias("total_payments"),
         F.col("w").cast("bigint").alias("total_sessions"), F.col("t_n").alias("total_tickets"),
-        F.round(F.col("o_sum") * w["order"].cast("double"), 2).alias("total_order_amount"),
-        F.round(F.col("p_sum") * w["payment"].cast("double"), 2).alias("total_payment_amount"),
+        F.round(F.col("o_sum") * money["order"], 2).alias("total_order_amount"),
+        F.round(F.col("p_sum") * money["payment"], 2).alias("total_payment_amount"),
         (F.col("hv") * w["order"]).cast("bigint").alias("high_value_order_events"),
         (F.col("mm") * w["pair"]).cast("bigint").alias("payment_mismatch_events"),
         (F.col("fp_flag") * w["payment"]).cast("bigint").alias("failed_payment_events"),
@@ -329,7 +343,7 @@ def activity_by_state(customers, orders, payments, tickets, sessions) -> DataFra
 def sales_by_birth_cohort(customers, orders, payments, tickets, sessions) -> DataFrame:
     f = _floors(customer_facts(customers, orders, payments, tickets, sessions))
     return f.groupBy(F.year("dob").alias("birth_year"), F.month("dob").alias("birth_month")).agg(
-        F.sum(F.col("o_sum") * (F.col("p1") * F.col("t1") * F.col("s")).cast("double")).alias("total"))
+        F.sum(F.col("o_sum") * F.col("p1").cast("double") * F.col("t1") * F.col("s")).alias("total"))
 
 
 def payments_by_method(customers, orders, payments, tickets, sessions) -> DataFrame:
@@ -352,7 +366,7 @@ def payments_by_device(customers, orders, payments, tickets, sessions) -> DataFr
     return (j.groupBy("device_type").agg(
         F.sum(F.col("o1") * F.col("p1") * F.col("t1") * w).alias("Total"),
         F.sum(F.col("o_n") * F.col("p1") * F.col("t1") * w).alias("Total_orders"),
-        F.sum(F.col("p_sum") * (F.col("o1") * F.col("t1") * w).cast("double")).alias("Total_Amount"))
+        F.sum(F.col("p_sum") * F.col("o1").cast("double") * F.col("t1") * w).alias("Total_Amount"))
         .orderBy(F.col("device_type").asc_nulls_first()))
 
 
@@ -415,7 +429,7 @@ def kpi_overview(customers, orders, payments, tickets, sessions) -> DataFrame:
     sums = f.agg(
         F.coalesce(F.sum(F.col("o1") * F.col("p1") * F.col("t1") * F.col("s")), F.lit(0)).cast("bigint")
         .alias("Total_orders"),
-        F.sum(F.col("o_sum") * (F.col("p1") * F.col("t1") * F.col("s")).cast("double")).alias("Total_Amount"),
+        F.sum(F.col("o_sum") * F.col("p1").cast("double") * F.col("t1") * F.col("s")).alias("Total_Amount"),
         F.sum(F.col("p_sum") * pay_k.cast("double")).alias("Total_Payment"),
         F.coalesce(F.sum(F.col("sp_title") * pay_k), F.lit(0)).cast("bigint").alias("Total_success_payments"),
         F.coalesce(F.sum(F.col("fp_title") * pay_k), F.lit(0)).cast("bigint").alias("Total_failed_payments"),

@@ -133,7 +133,7 @@ class StandardFlow(Flow):
 
     @stage
     def customer_summary(self) -> DataFrame:
-        return self.lake.write(S.customer_facts(*self._wide_inputs()), "gold", "customer_summary")
+        return self.lake.write(S.customer_facts(*self._wide_inputs(), pairs=True), "gold", "customer_summary")
 
     @stage
     def profile(self) -> DataFrame:

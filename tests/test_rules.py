@@ -70,3 +70,8 @@ def test_sequence_is_utc(spark):
 def test_aliases(spark):
     got = _one(spark, ["creditcard", "CreditCard", "Debit Card", "upi", None], R.map_aliases)
     assert got == ["Credit Card", "Credit Card", "Debit Card", "Upi", None]
+
+
+def test_amounts_are_decimal_text_only(spark):
+    got = _one(spark, ["12d", "12f", "0x1p3", "1e3", " 12.5 ", "-1", "Infinity", None], R.clean_amount)
+    assert got == [0.0, 0.0, 0.0, 1000.0, 12.5, 0.0, 0.0, 0.0]

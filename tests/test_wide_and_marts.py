@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoreline.operators import marts as M
 from shoreline.operators import summaries as S
@@ -135,3 +136,22 @@ def test_refresh_marts_from_stored_summary_equal_direct(spark, data_dir):
                           ("device_analytics", S.device_analytics(*silver)),
                           ("risk_scores", S.risk_scores(*silver))]:
         assert_same_rows(_rows(flow.lake.read("gold", table)), _rows(direct), table)
+
+
+def test_marts_hold_very_large_money_and_counts(spark):
+    # Made-up customer with one huge payment and so many facts that the product of the counts
+    # exceeds a bigint: the money total must still come out as a double.
+    c, o, p, t, s = _small(spark)
+    huge = spark.createDataFrame([("P9", 1, D1, "Card", "Success", 1e18)], p.schema)
+    facts = S.customer_facts(c, o, p.unionByName(huge), t, s, pairs=True)
+    risk = S.risk_scores(c, o, p, t, s, facts=facts).collect()
+    assert max(r.total_payment_amount or 0.0 for r in risk) >= 1e18
+    many = facts.where("customer_id = 1").withColumn("p_n", F.lit(10**10)).withColumn("t_n", F.lit(10**10))
+    profile = S.customer_profile(c, o, p, t, s, facts=many).first()
+    total = facts.where("customer_id = 1").first()
+    assert profile.lifetime_value == total.o_sum * 1e20 * total.s_n
+
+
+def test_one_row_reports_keep_counts_above_2_to_53(spark):
+    row = S._single_row([spark.sql("select 9007199254740993L n"), spark.sql("select 0.1D x")], ["n", "x"], {"n": "bigint", "x": "double"})
+    assert tuple(row.first()) == (9007199254740993, 0.1)
