@@ -12,6 +12,8 @@ and the word with the shortest wins. Its hash together with the level is the sam
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,28 +21,52 @@ from pyspark.sql import functions as F
 from shoreline.llm.common import SPACES, free_names, whole_text
 
 SAMPLES = 16
+#: Variates take so many values, equally likely each.
+CELLS = 1024
 
 
-def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """A number between 0 and 2^width from a part of a hash; dividing by 2^width is left to the caller."""
-    return F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + 0.5
+def _gamma_quantile(share: float) -> float:
+    """The number that a gamma variate of shape 2 stays below with the given probability."""
+    low, high = 0.0, 64.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        if 1 - (1 + middle) * math.exp(-middle) < share:
+            low = middle
+        else:
+            high = middle
+    return low
 
 
-def drawn(word: Column, count: Column, sample: int) -> Column:
-    """Waiting time and identity of a word in one sample, packed so that the least number wins.
+def _table(value: Callable[[float], float]) -> Column:
+    """Values at evenly spread probabilities, as one constant that the planner folds."""
+    return F.split(F.lit(",".join(f"{value((i + 0.5) / CELLS):.7f}" for i in range(CELLS))), ",").cast("array<double>")
+
+
+def _part(bits: Column, shift: int) -> Column:
+    """Ten bits of a hash, which pick one of CELLS."""
+    return F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(CELLS - 1)).cast("int")
+
+
+def draws(word: Column, count: Column) -> list[Column]:
+    """Waiting time and identity of a word in every sample, packed so that the least number wins.
 
     The upper 31 bits hold the logarithm of the waiting time, the lower 32 the hash of word and
-    level. ``word`` is a hash.
+    level. ``word`` is a hash. Variates are looked up by parts of a hash, since logarithms would
+    take most of the time.
     """
-    bits = F.xxhash64(word, F.lit(sample))
-    # A gamma variate of shape 2 is minus the logarithm of a product of two uniform numbers.
-    step = F.lit(24 * math.log(2)) - F.log(_uniform(bits, 0, 12) * _uniform(bits, 12, 12))
-    patience = F.lit(30 * math.log(2)) - F.log(_uniform(bits, 24, 15) * _uniform(bits, 39, 15))
-    offset = _uniform(bits, 54, 10) * F.lit(2.0**-10)
-    level = F.floor(F.log(count) / step + offset)
-    # The logarithm lies within -64 and 64 for counts up to 10^9.
-    waiting = F.log(patience) - step * (level - offset + 1) + 64
-    return F.shiftleft((waiting * F.lit(2.0**24)).cast("long"), 32).bitwiseOR(F.xxhash64(bits, level).bitwiseAND(F.lit(0xFFFFFFFF)))
+    waits, patience = _table(lambda share: -math.log(share)), _table(lambda share: math.log(_gamma_quantile(share)))
+    found = []
+    for sample in range(SAMPLES):
+        bits = F.xxhash64(word, F.lit(sample))
+        # A gamma variate of shape 2 is the sum of two exponential ones.
+        step = F.get(waits, _part(bits, 0)) + F.get(waits, _part(bits, 10))
+        offset = (_part(bits, 30) + 0.5) / F.lit(float(CELLS))
+        level = F.floor(F.log(count) / step + offset)
+        # The logarithm lies within -64 and 64 for counts up to 10^9.
+        waiting = F.get(patience, _part(bits, 20)) - step * (level - offset + 1) + 64
+        packed = F.shiftleft((waiting * F.lit(2.0**24)).cast("long"), 32)
+        found.append(packed.bitwiseOR(F.xxhash64(bits, level).bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"draw_{sample}"))
+    return found
 
 
 def samples(counts: DataFrame, by: list[str], word: str, *counted: str) -> DataFrame:
@@ -50,20 +76,26 @@ def samples(counts: DataFrame, by: list[str], word: str, *counted: str) -> DataF
     column is the word's count in one version of the text and gives a column of the same name.
     Where versions have equal counts, the draws are shared.
     """
-    present = F.array_distinct(F.filter(F.array(*counted), lambda n: n > 0))
-    row = counts.select(*by, word, *counted, F.explode(present).alias("count"))
-    versions = F.array(*(F.struct(F.lit(i).alias("version"), F.col(c).alias("count")) for i, c in enumerate(counted)))
+    least = [F.min(f"draw_{i}").alias(f"draw_{i}") for i in range(SAMPLES)]
+
+    def alike(i: int) -> Column:
+        """A bit for each version with the count of version i; 0 if an earlier version has it or there is none."""
+        bits = sum((F.when(F.col(c) == F.col(counted[i]), 1 << j).otherwise(0) for j, c in enumerate(counted)), F.lit(0))
+        taken = [F.col(c) == F.col(counted[i]) for c in counted[:i]]
+        return F.when(reduce(Column.__or__, taken, F.col(counted[i]) <= 0), 0).otherwise(bits)
+
+    each = F.inline(F.array(*(F.struct(F.col(c).alias("count"), alike(i).alias("versions")) for i, c in enumerate(counted))))
+    rows = counts.select(*by, word, each).where(F.col("versions") > 0)
     # The lambda keeps this long projection out of whole-stage code, which would put it all into one
     # method, too long for the JVM to compile.
-    draws = row.select(
-        *by,
-        F.filter(versions, lambda v: v["count"] == F.col("count")).alias("versions"),
-        *(drawn(F.col(word), F.col("count"), i).alias(f"draw_{i}") for i in range(SAMPLES)),
-    )
-    each = draws.withColumn("version", F.explode("versions.version"))
-    least = each.groupBy(*by, "version").agg(*(F.min(f"draw_{i}").alias(f"draw_{i}") for i in range(SAMPLES)))
+    versions = F.get(F.transform(F.array("versions"), lambda v: v), F.lit(0)).alias("versions")
+    drawn = rows.select(*by, versions, *draws(F.col(word), F.col("count"))).groupBy(*by, "versions").agg(*least)
+
+    # From here on there are a few rows for each text.
+    single = F.array_compact(F.array(*(F.when(F.col("versions").bitwiseAND(F.lit(1 << i)) > 0, i) for i in range(len(counted)))))
+    by_version = drawn.withColumn("version", F.explode(single)).groupBy(*by, "version").agg(*least)
     chosen = F.array(*(F.col(f"draw_{i}").bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(SAMPLES)))
-    found = least.select(*by, "version", chosen.alias("samples"))
+    found = by_version.select(*by, "version", chosen.alias("samples"))
     return found.groupBy(*by).agg(*(F.max(F.when(F.col("version") == i, F.col("samples"))).alias(c) for i, c in enumerate(counted)))
 
 
@@ -73,13 +105,20 @@ def word_counts(texts: DataFrame, by: list[str], **versions: list[str]) -> DataF
     A version is named by its column in the result and given as the parts that make it up; a part
     that several share is taken apart once. A version without words counts as one empty word.
     """
-    parts = sorted({part for version in versions.values() for part in version})
-    trimmed = {part: F.btrim(part, F.lit(" \t\n\x0b\f\r")) for part in parts}
-    empty = [F.when(F.greatest(*(F.length(trimmed[p]) for p in version), F.lit(0)) == 0, F.struct(F.lit(v).alias("part"), F.array(F.lit("")).alias("words"))) for v, version in versions.items()]
-    given = [F.when(F.length(trimmed[p]) > 0, F.struct(F.lit(p).alias("part"), F.split(trimmed[p], SPACES).alias("words"))) for p in parts]
+    def words(owners: int, of: Column) -> Column:
+        return F.struct(F.lit(owners).alias("owners"), of.alias("words"))
+
+    # Each part has a bit for every version that it belongs to.
+    owners = {part: sum(1 << i for i, version in enumerate(versions.values()) if part in version) for version in versions.values() for part in version}
+    trimmed = {part: F.btrim(part, F.lit(" \t\n\x0b\f\r")) for part in owners}
+    given = [F.when(F.length(trimmed[part]) > 0, words(bits, F.split(trimmed[part], SPACES))) for part, bits in owners.items()]
+    empty = [
+        F.when(F.greatest(*(F.length(trimmed[part]) for part in version), F.lit(0)) == 0, words(1 << i, F.array(F.lit(""))))
+        for i, version in enumerate(versions.values())
+    ]
     taken = texts.select(*by, F.inline(F.array_compact(F.array(*given, *empty))))
-    words = taken.select(*by, "part", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
-    return words.groupBy(*by, "word").agg(*(F.count_if(F.col("part").isin(v, *version)).alias(v) for v, version in versions.items()))
+    each = taken.select(*by, "owners", F.explode("words").alias("word")).select(*by, "owners", F.xxhash64("word").alias("word"))
+    return each.groupBy(*by, "word").agg(*(F.sum(F.shiftright("owners", i).bitwiseAND(F.lit(1))).alias(v) for i, v in enumerate(versions)))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -148,3 +148,14 @@ def test_fingerprints_estimate_similarity(spark, docs):
     assert np.mean([r.near_edited for r in rows]) == pytest.approx(0.6, abs=0.06) and np.mean([r.near_next for r in rows]) < 0.02
     assert edited_texts.edited_fingerprints(docs).count() == len(ROWS)
     assert edited_texts.edited_fingerprints(docs.limit(0)).count() == 0
+
+
+def test_fingerprints_weigh_words_by_their_counts(spark):
+    draw = random.Random(5)
+    rows = []
+    for pair in range(150):
+        words = [f"w{draw.randrange(10**9)}" for _ in range(20)]
+        rows += [(2 * pair, " ".join(words * 6)), (2 * pair + 1, " ".join(words * 3))]
+    found = {r.doc_id: r.fingerprint for r in weighted_sampling.with_fingerprint(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # The smaller counts sum up to half of the larger ones.
+    assert np.mean([np.equal(found[i], found[i + 1]).mean() for i in range(0, 300, 2)]) == pytest.approx(0.5, abs=0.05)
