@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoreline.llm.common import SPACES, free_names, whole_text
 
-SAMPLES = 16
+SAMPLES = 32
 #: Variates take so many values, equally likely each.
 CELLS = 1024
 
