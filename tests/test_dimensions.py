@@ -129,3 +129,18 @@ def test_stored_snapshot_merges_match_set_based(spark, tmp_path):
     methods = snaps.withColumnRenamed("location_id", "payment_id").withColumnRenamed("city", "payment_method")
     cur = apply_snapshots_scd1(lake, methods, ["payment_id"], ["payment_method"], "ingestion_ts", "methods")
     assert sorted((r.payment_id, r.payment_method) for r in cur.collect()) == [(1, "B"), (2, "X"), (3, None)]
+
+
+def test_snapshot_merges_go_on_from_the_stored_version(spark, tmp_path):
+    from shoreline.plans.merges import apply_snapshots_scd1, apply_snapshots_scd2
+    from shoreline.sources.layout import Lakehouse
+    snaps = _snaps(spark)
+    stamps = sorted(r.ingestion_ts for r in snaps.select("ingestion_ts").where("ingestion_ts IS NOT NULL").distinct().collect())
+    for apply in (apply_snapshots_scd1, apply_snapshots_scd2):
+        def run(folder, rows):
+            found = apply(Lakehouse(spark, str(tmp_path / folder)), rows, KEYS, ATTRS, "ingestion_ts", apply.__name__)
+            return sorted(map(str, found.collect()))
+        whole = run("once", snaps)
+        for at in stamps:
+            last = run("each", snaps.where(F.col("ingestion_ts") == F.lit(at)))
+        assert len(stamps) > 1 and last == whole == run("each", snaps)
