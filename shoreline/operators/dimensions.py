@@ -98,6 +98,27 @@ def _with_next(df: DataFrame, keys: Sequence[str], sequence: str,
         .drop("_bucket", "_next_in", "_next_first")
 
 
+def compact_history(history: DataFrame, keys: Sequence[str], attrs: Sequence[str],
+                    tracked: Sequence[str] | None = None) -> DataFrame:
+    """Interval history in which only a change of a ``tracked`` column (default: any) opens a version.
+
+    Consecutive versions with equal tracked values become one; its other columns are those of the
+    last of them. Neighbours meet by joining one's end with the other's start, so a key with a long
+    history isn't gathered in one task.
+    """
+    tracked = list(attrs if tracked is None else tracked)
+    before = history.where(F.col(END).isNotNull()).select(
+        *keys, F.col(END).alias(START), F.lit(True).alias("_follows"), *[F.col(c).alias(f"_old_{c}") for c in tracked])
+    changed = R.null_safe_differs([F.col(c) for c in tracked], [F.col(f"_old_{c}") for c in tracked])
+    opened = history.join(before, [*keys, START], "left").where(F.col("_follows").isNull() | changed)
+    runs = _with_next(opened.select(*keys, START), keys, START).alias("run")
+    last = history.select(*keys, *attrs, END).alias("last")
+    same = F.col("_next").eqNullSafe(F.col(f"last.{END}"))
+    for k in keys:
+        same = same & (F.col(f"run.{k}") == F.col(f"last.{k}"))
+    return runs.join(last, same).select(*[f"run.{k}" for k in keys], *attrs, START, END)
+
+
 def current_rows(history: DataFrame) -> DataFrame:
     """Open versions: ``__END_AT`` null in interval form, ``is_active`` in flag form."""
     if END in history.columns:

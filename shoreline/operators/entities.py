@@ -109,14 +109,8 @@ def clean_sessions(raw: DataFrame) -> DataFrame:
     return keep_first(out, ["session_id", "customer_id"])
 
 
-def clean_customers(raw: DataFrame, current_locations: DataFrame,
-                    as_of: _dt.date | str = R.DEFAULT_AS_OF) -> DataFrame:
-    """Validated customers with their current location, one row per customer.
-
-    ``current_locations`` has one row per ``location_id`` with city, state,
-    country and zipcode. Customers whose kept row points at no current location
-    are dropped.
-    """
+def valid_customers(raw: DataFrame, as_of: _dt.date | str = R.DEFAULT_AS_OF) -> DataFrame:
+    """Validated customers with their ``location_id``, one row per customer."""
     typed = raw.select(
         R.parse_id("customer_id").alias("customer_id"),
         R.clean_name("name").alias("name"),
@@ -131,8 +125,18 @@ def clean_customers(raw: DataFrame, current_locations: DataFrame,
         & R.valid_email("email")
         & R.plausible_birth("dob", as_of)
     )
-    one = keep_first(valid, ["customer_id"])
-    located = one.join(current_locations.select("location_id", *LOCATION_ATTRS), "location_id", "inner")
+    return keep_first(valid, ["customer_id"])
+
+
+def clean_customers(raw: DataFrame, current_locations: DataFrame,
+                    as_of: _dt.date | str = R.DEFAULT_AS_OF) -> DataFrame:
+    """Validated customers with their current location, one row per customer.
+
+    ``current_locations`` has one row per ``location_id`` with city, state,
+    country and zipcode. Customers whose kept row points at no current location
+    are dropped.
+    """
+    located = valid_customers(raw, as_of).join(current_locations.select("location_id", *LOCATION_ATTRS), "location_id", "inner")
     return located.select(*CUSTOMER_COLUMNS)
 
 

@@ -33,6 +33,14 @@ def payments_by_method(wide: DataFrame) -> DataFrame:
             .orderBy(F.col("payment_method").asc_nulls_first()))
 
 
+def payments_of_active_customers(customers: DataFrame, payments: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Payments per method, each counted once, of silver customers that have a session."""
+    active = customers.select("customer_id").join(sessions.select("customer_id").distinct(), "customer_id", "left_semi")
+    return (payments.join(active, "customer_id", "left_semi").groupBy("payment_method")
+            .agg(F.count(F.lit(1)).alias("Total"), F.sum("amount").alias("Total_Amount"))
+            .orderBy(F.col("payment_method").asc_nulls_first()))
+
+
 def payments_by_device(wide: DataFrame) -> DataFrame:
     return (wide.groupBy("device_type")
             .agg(F.count(F.lit(1)).alias("Total"), F.count("order_id").alias("Total_orders"),

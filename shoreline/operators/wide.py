@@ -18,6 +18,8 @@ when it is empty the plain chain of joins is used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,11 @@ TICKET_PART = ["ticket_id", "issue_type", "ticket_date", "resolution_status"]
 SESSION_PART = ["session_id", "page_viewed", "session_time", "device_type"]
 
 
-def fact_parts(orders: DataFrame, payments: DataFrame, tickets: DataFrame, sessions: DataFrame):
+def fact_parts(orders: DataFrame, payments: DataFrame, tickets: DataFrame, sessions: DataFrame,
+               order_extras: Sequence[str] = ()):
     """Facts renamed to their wide-table column names, keyed by ``customer_id``."""
     o = orders.select("customer_id", "order_id", "order_date", F.col("amount").alias("order_amount"),
-                      F.col("status").alias("order_status"))
+                      F.col("status").alias("order_status"), *order_extras)
     p = payments.select("customer_id", "payment_id", "payment_date", "payment_method", "payment_status",
                         F.col("amount").alias("payment_amount"))
     t = tickets.select("customer_id", *TICKET_PART)
@@ -109,12 +112,13 @@ def _spread_rows(df: DataFrame, pieces: DataFrame, names: list[str], own: str |
 
 def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
                   sessions: DataFrame, session_join: str = "inner", salt_rows_per_task: int = 1_000_000,
-                  hot_share_inverse: int = 1024) -> DataFrame:
+                  hot_share_inverse: int = 1024, order_extras: Sequence[str] = ()) -> DataFrame:
     """Join clean customers with their facts into the wide customer table.
 
     ``customers`` supplies ``customer_id`` and its attribute columns (in output
     order); facts are the silver tables. ``session_join="left"`` keeps customers
     without a session (with null session columns) instead of dropping them.
+    ``order_extras`` names further columns of ``orders`` to carry along, last.
 
     A customer whose orders, payments, tickets or sessions exceed both
     ``salt_rows_per_task`` and ``1/hot_share_inverse`` of that fact's rows is
@@ -125,7 +129,7 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     gets one placeholder row of nulls, so every join is an inner equi-join on
     (customer_id, cell) and the result equals the plain chain of outer joins.
     """
-    o, p, t, s = fact_parts(orders, payments, tickets, sessions)
+    o, p, t, s = fact_parts(orders, payments, tickets, sessions, order_extras)
     cust = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
     if session_join == "inner":
         cust = cust.join(s.select("customer_id"), "customer_id", "left_semi")
@@ -134,7 +138,8 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     names = list(facts)
     pieces = _pieces_table(facts, salt_rows_per_task, hot_share_inverse)
     cust_cols = [c for c in customers.columns if c != "customer_id"]
-    out_cols = ["customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART]
+    out_cols = ["customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART,
+                *order_extras]
     if pieces.sparkSession.sparkContext.getCheckpointDir():
         # Computed once (at most a few thousand rows) and read by every join below.
         pieces = pieces.checkpoint()

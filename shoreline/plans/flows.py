@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.functions import rules as R
+from shoreline.operators import activity as A
 from shoreline.operators import dimensions as D
 from shoreline.operators import entities as E
 from shoreline.operators import marts as M
 from shoreline.operators import summaries as S
+from shoreline.operators.rejects import rejected_rows
 from shoreline.operators.wide import customer_wide
 from shoreline.sources.io import spread
 from shoreline.sources.layout import Lakehouse
@@ -125,7 +127,25 @@ class StandardFlow(Flow):
         p = E.clean_payments(self.raw_feed("raw_payments"), self.method_current())
         return self.lake.write(p, "silver", "payments")
 
+    @stage
+    def quarantine(self) -> DataFrame:
+        """Every raw row that the cleaners reject, replacing the earlier quarantine table."""
+        rows = rejected_rows(*[self.raw_feed(f) for f in RAW_FEEDS], self.current_locations(), self.method_current(),
+                             self.as_of)
+        return self.lake.write(rows, "silver", "quarantine")
+
     # -- gold ------------------------------------------------------------------------
+    @stage
+    def wide_history(self) -> DataFrame:
+        """The wide table with each order's row located as of the order date."""
+        homes = E.valid_customers(self.raw_feed("raw_customers"), self.as_of)
+        orders = A.place_orders(self.orders(), homes, self.location_history(), LOCATION_ATTRS)
+        w = customer_wide(self.customers(), orders, self.payments(), self.tickets(), self.sessions(),
+                          order_extras=["order_place"])
+        then = {a: F.when(F.col("order_id").isNull(), F.col(a)).otherwise(F.col(f"order_place.{a}"))
+                for a in LOCATION_ATTRS}
+        return self.lake.write(w.withColumns(then).drop("order_place"), "gold", "customer_wide_history")
+
     def _facts(self) -> DataFrame | None:
         """Per-customer summaries if this flow already stored them (a full refresh does)."""
         key = ("customer_summary", (), ())

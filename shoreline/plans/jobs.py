@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoreline.operators import activity as A
 from shoreline.operators import dimensions as D
 from shoreline.operators import entities as E
 from shoreline.operators import marts as M
 from shoreline.operators import reports as RP
 from shoreline.operators import summaries as S
+from shoreline.operators.identities import customer_identities as linked_customers
 from shoreline.sources.io import spread
+from shoreline.sources.layout import Lakehouse
 from shoreline.plans.flows import (LOCATION_ATTRS, LOCATION_KEYS, LegacyFlow, SnapshotFlow, StandardFlow,
                                    rows_by_feed)
 
@@ -76,6 +79,31 @@ def cleaning_rejects(spark, source_dir):
     return j.select("feed", "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("rows_dropped"))
 
 
+def quarantine_rejects(spark, source_dir):
+    return StandardFlow(spark, source_dir).quarantine()
+
+
+def customer_identities(spark, source_dir):
+    return linked_customers(_raw(spark, source_dir, "raw_customers"), Lakehouse.fresh(spark).keep)
+
+
+# ----------------------------------------------------------------- activity
+
+
+def customer_timeline(spark, source_dir):
+    return A.customer_timeline(*_silver(spark, source_dir)[1])
+
+
+def order_attribution(spark, source_dir):
+    flow = StandardFlow(spark, source_dir)
+    return A.attribute_orders(flow.orders(), flow.sessions())
+
+
+def order_balances(spark, source_dir):
+    flow = StandardFlow(spark, source_dir)
+    return A.settle_orders(flow.orders(), flow.payments())
+
+
 # --------------------------------------------------------------- dimensions
 
 
@@ -87,6 +115,11 @@ def location_history_from_changes(spark, source_dir):
     return StandardFlow(spark, source_dir).location_history()
 
 
+def location_history_compacted(spark, source_dir):
+    """Location history without the versions that change nothing."""
+    return D.compact_history(StandardFlow(spark, source_dir).location_history(), LOCATION_KEYS, LOCATION_ATTRS)
+
+
 def current_locations(spark, source_dir):
     return StandardFlow(spark, source_dir).current_locations()
 
@@ -140,6 +173,10 @@ def customer_wide_all_customers(spark, source_dir):
     return StandardFlow(spark, source_dir).wide_all_customers()
 
 
+def customer_wide_history(spark, source_dir):
+    return StandardFlow(spark, source_dir).wide_history()
+
+
 def customer_wide_legacy(spark, source_dir):
     return LegacyFlow(spark, source_dir, land=False).wide()
 
@@ -229,6 +266,11 @@ def payments_by_method(spark, source_dir):
     return S.payments_by_method(*_silver(spark, source_dir)[1])
 
 
+def payments_by_method_fact_grain(spark, source_dir):
+    flow = StandardFlow(spark, source_dir)
+    return RP.payments_of_active_customers(flow.customers(), flow.payments(), flow.sessions())
+
+
 def payments_by_device(spark, source_dir):
     return S.payments_by_device(*_silver(spark, source_dir)[1])
 
@@ -287,7 +329,7 @@ def infer_feed_schema(spark, source_dir):
     """
     import hashlib
 
-    from shoreline.sources.layout import Lakehouse, shared_root
+    from shoreline.sources.layout import shared_root
     from shoreline.streaming.drift import first_file_schema
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
     lake = Lakehouse(spark, f"{shared_root(spark)}/feed_schemas/{digest}")

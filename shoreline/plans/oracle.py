@@ -460,3 +460,75 @@ REFERENCE_SQL.update({
                  AS updated_at
         FROM p GROUP BY payment_id""",
 })
+
+
+def _rejects(feed: str, columns: list[str], faults: dict[str, str]) -> str:
+    """Rejected rows of one feed; ``faults`` maps a column to the condition under which it fails."""
+    faults = {"customer_id": f"{_id('customer_id')} IS NULL"} | faults
+    failed = ", ".join(f"CASE WHEN {faults[c]} THEN '{c}' END" for c in columns if c in faults)
+    return f"""SELECT * FROM (SELECT '{feed}' AS feed, [{', '.join(columns)}] AS row_values,
+        list_filter([{failed}], lambda x: x IS NOT NULL) AS failed_columns FROM raw_{feed}) WHERE len(failed_columns) > 0"""
+
+
+_DOB = _date("trim(dob, ' ')", BIRTH_FORMATS)
+REJECTS = " UNION ALL ".join([
+    _rejects("customers", ["customer_id", "name", "EMAIL", "gender", "dob", "location_id", "location"], {
+        "name": "coalesce(regexp_replace(trim(name, ' '), '\\s+', ' ', 'g'), '') = ''",
+        "EMAIL": f"NOT coalesce(regexp_full_match(trim(EMAIL, ' '), '{EMAIL_RE}'), false)",
+        "dob": f"NOT coalesce({_DOB} BETWEEN DATE '1900-01-01' AND {AS_OF}, true)",
+        "location_id": f"NOT coalesce({_id('location_id')} IN (SELECT l.location_id FROM current_locations l), false)"}),
+    _rejects("orders", ["order_id", "customer_id", "order_date", "amount", "status"], {
+        "order_id": f"{_id('order_id')} IS NULL", "order_date": f"{_date('order_date')} IS NULL"}),
+    _rejects("payments", ["payment_id", "customer_id", "payment_date", "payment_method", "payment_status", "amount"], {
+        "payment_id": "payment_id IS NULL",
+        "payment_method": f"NOT coalesce({_id('payment_method')} IN (SELECT m.payment_id FROM method_current m), false)"}),
+    _rejects("tickets", ["ticket_id", "customer_id", "issue_type", "ticket_date", "resolution_status"],
+             {"ticket_id": "ticket_id IS NULL"}),
+    _rejects("sessions", ["session_id", "customer_id", "page_viewed", "session_time", "device_type"],
+             {"session_id": "session_id IS NULL"}),
+])
+
+REFERENCE_SQL.update({
+    "quarantine_rejects": _q(REJECTS),
+    "order_attribution": _q("""SELECT o.order_id, o.customer_id, o.order_date, o.amount, s.session_id, s.session_time,
+          s.device_type, o.order_date - s.session_time AS days_since_session
+        FROM orders_clean o LEFT JOIN sessions_clean s
+          ON s.customer_id = o.customer_id AND s.session_time <= o.order_date
+        QUALIFY row_number() OVER (PARTITION BY o.order_id
+                                   ORDER BY s.session_time DESC NULLS LAST, s.session_id DESC NULLS LAST) = 1"""),
+    "order_balances": _q("""SELECT order_id, customer_id, order_date, amount, round(paid, 2), round(amount - paid, 2)
+        FROM (SELECT o.*, least(o.amount, greatest(0, coalesce(pool, 0) - coalesce(sum(o.amount) OVER (
+                PARTITION BY o.customer_id ORDER BY o.order_date, o.order_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) AS paid
+              FROM orders_clean o LEFT JOIN (SELECT customer_id, sum(amount) AS pool FROM payments_clean
+                WHERE lower(payment_status) = 'success' GROUP BY customer_id) p ON p.customer_id = o.customer_id)"""),
+    "customer_timeline": _q("""SELECT customer_id, row_number() OVER w AS position, event_kind, event_id, event_date,
+          status, amount, event_date - lag(event_date) OVER w AS days_since_previous
+        FROM (SELECT customer_id, 1 AS rank, 'order' AS event_kind, CAST(order_id AS VARCHAR) AS event_id,
+                order_date AS event_date, status, amount FROM orders_clean
+              UNION ALL SELECT customer_id, 2, 'payment', payment_id, payment_date, payment_status, amount
+                FROM payments_clean
+              UNION ALL SELECT customer_id, 3, 'ticket', ticket_id, ticket_date, resolution_status, NULL
+                FROM tickets_clean
+              UNION ALL SELECT customer_id, 4, 'session', session_id, session_time, NULL, NULL FROM sessions_clean)
+        WHERE customer_id IN (SELECT c.customer_id FROM customers_clean c)
+        WINDOW w AS (PARTITION BY customer_id ORDER BY event_date NULLS LAST, rank, event_id)"""),
+    "payments_by_method_fact_grain": _q("""SELECT payment_method, count(*) AS Total, sum(amount) AS Total_Amount
+        FROM payments_clean WHERE customer_id IN (SELECT w.customer_id FROM wide w) GROUP BY payment_method"""),
+    "location_history_compacted": _q("""SELECT location_id, city, state, country, zipcode, __START_AT,
+          lead(__START_AT) OVER (PARTITION BY location_id ORDER BY __START_AT) AS __END_AT
+        FROM (SELECT * FROM location_history
+              QUALIFY lag(row(city, state, country, zipcode)) OVER (PARTITION BY location_id ORDER BY __START_AT)
+                IS DISTINCT FROM row(city, state, country, zipcode))"""),
+    "customer_wide_history": _q("""SELECT w.* REPLACE (
+          CASE WHEN w.order_id IS NULL THEN w.city ELSE h.city END AS city,
+          CASE WHEN w.order_id IS NULL THEN w.state ELSE h.state END AS state,
+          CASE WHEN w.order_id IS NULL THEN w.country ELSE h.country END AS country,
+          CASE WHEN w.order_id IS NULL THEN w.zipcode ELSE h.zipcode END AS zipcode)
+        FROM wide w LEFT JOIN (
+          SELECT o.order_id, l.city, l.state, l.country, l.zipcode
+          FROM orders_clean o JOIN customers_one c ON c.customer_id = o.customer_id
+          JOIN location_history l ON l.location_id = c.location_id AND CAST(l.__START_AT AS DATE) <= o.order_date
+          QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY l.__START_AT DESC) = 1) h
+          ON h.order_id = w.order_id"""),
+})

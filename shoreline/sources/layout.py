@@ -65,6 +65,10 @@ class Lakehouse:
         from shoreline.sources.io import write_table
         return write_table(df, self.path(layer, name), table=self.table_name(layer, name) if register else None)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store an intermediate table under a name of its own and read it back."""
+        return self.write(df, "_work", uuid.uuid4().hex)
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
