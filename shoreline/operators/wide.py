@@ -10,7 +10,7 @@ Plan. Customers are first semi-joined to sessions (when sessions are required)
 so customers that cannot appear never enter the fan-out. Every fact is then
 joined on (customer_id, cell): ordinary customers have a single cell, so this is
 one hash partitioning shared by all joins and each input is shuffled once. A
-customer holding a large share of any fact is split into a grid of cells (see
+customer with very many wide rows is split into a grid of cells (see
 :func:`customer_wide`), so its product is produced by many tasks. The hot
 customer list is bounded by construction, materialized once and broadcast;
 when it is empty the plain chain of joins is used.
@@ -41,34 +41,42 @@ def fact_parts(orders: DataFrame, payments: DataFrame, tickets: DataFrame, sessi
     return o, p, t, s
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int, hot_share_inverse: int) -> DataFrame:
-    """Keys holding more than ``1/hot_share_inverse`` of the rows (and more than
-    ``rows_per_task`` rows), with the number of pieces to split each into.
-
-    At most ``hot_share_inverse`` keys can qualify, which bounds the result.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # The total comes from the per-key counts (a scalar subquery), so the fact is scanned once.
-    total = counts.agg(F.sum("_n")).scalar()
-    limit = F.greatest(F.lit(rows_per_task), total / F.lit(hot_share_inverse))
-    hot = counts.where(F.col("_n") > limit)
-    return hot.select(key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_pieces"))
-
-
 FACT_KEYS = {"order": "order_id", "payment": "payment_id", "ticket": "ticket_id", "session": "session_id"}
 
 
-def _pieces_table(facts: dict[str, DataFrame], rows_per_task: int, hot_share_inverse: int) -> DataFrame:
-    """One row per hot customer with the number of pieces of each fact (1 when not hot).
+def split_customers(ids: DataFrame, facts: dict[str, DataFrame], rows_per_task: int,
+                    hot_share_inverse: int) -> DataFrame:
+    """Customers with more wide rows than one task should make, and how to split each of their facts.
 
-    Each fact contributes at most ``hot_share_inverse`` hot customers, so the
-    table has at most ``4 * hot_share_inverse`` rows and is broadcast safely.
+    A customer's wide rows are the product of its fact counts. Customers above both
+    ``rows_per_task`` and ``1/hot_share_inverse`` of all wide rows are split, so there are fewer
+    than ``hot_share_inverse`` of them. ``_n_<fact>`` is the number of pieces of a fact; one piece
+    of each fact together makes about as many wide rows as the limit. Small facts stay whole.
     """
-    hot = None
-    for name, f in facts.items():
-        h = hot_keys(f, "customer_id", rows_per_task, hot_share_inverse).withColumnRenamed("_pieces", f"_n_{name}")
-        hot = h if hot is None else hot.join(h, "customer_id", "full_outer")
-    return hot.select("customer_id", *[F.coalesce(F.col(f"_n_{n}"), F.lit(1)).alias(f"_n_{n}") for n in facts])
+    kinds = None
+    for name, fact in facts.items():
+        rows = fact.select("customer_id", F.lit(name).alias("_fact"))
+        kinds = rows if kinds is None else kinds.unionByName(rows)
+    sizes = {n: F.greatest(F.count_if(F.col("_fact") == n), F.lit(1)).cast("double") for n in facts}
+    counts = kinds.groupBy("customer_id").agg(*[c.alias(f"_size_{n}") for n, c in sizes.items()]) \
+        .join(ids, "customer_id", "left_semi")
+    made = F.lit(1.0)
+    for n in facts:
+        made = made * F.col(f"_size_{n}")
+    counts = counts.withColumn("_made", made)
+    # The total comes from the per-customer counts (a scalar subquery), not from another pass over the facts.
+    limit = F.greatest(F.lit(float(rows_per_task)), counts.agg(F.sum("_made")).scalar() / F.lit(hot_share_inverse))
+    by_size = F.array_sort(F.array(*[F.struct(F.col(f"_size_{n}").alias("size"), F.lit(n).alias("fact")) for n in facts]))
+    hot = counts.withColumn("_room", limit).where("_made > _room").withColumn("_by_size", by_size)
+    for i in range(len(facts)):
+        # What smaller facts leave of the limit is shared evenly by those not placed yet.
+        size = F.col("_by_size")[i]["size"]
+        share = F.greatest(F.lit(1.0), F.floor(F.pow("_room", F.lit(1.0 / (len(facts) - i)))).cast("double"))
+        hot = hot.withColumn("_part", F.least(size, share)).withColumn(f"_pieces_{i}", F.ceil(size / F.col("_part"))) \
+            .withColumn("_room", F.col("_room") / F.col("_part"))
+    pieces = {n: F.coalesce(*[F.when(F.col("_by_size")[i]["fact"] == n, F.col(f"_pieces_{i}"))
+                              for i in range(len(facts))]) for n in facts}
+    return hot.select("customer_id", *[c.cast("long").alias(f"_n_{n}") for n, c in pieces.items()])
 
 
 def _cells(names: list[str], own: str | None) -> tuple:
@@ -112,7 +120,7 @@ def _spread_rows(df: DataFrame, pieces: DataFrame, names: list[str], own: str |
 
 def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
                   sessions: DataFrame, session_join: str = "inner", salt_rows_per_task: int = 1_000_000,
-                  hot_share_inverse: int = 1024, order_extras: Sequence[str] = ()) -> DataFrame:
+                  hot_share_inverse: int = 16384, order_extras: Sequence[str] = ()) -> DataFrame:
     """Join clean customers with their facts into the wide customer table.
 
     ``customers`` supplies ``customer_id`` and its attribute columns (in output
@@ -120,9 +128,8 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     without a session (with null session columns) instead of dropping them.
     ``order_extras`` names further columns of ``orders`` to carry along, last.
 
-    A customer whose orders, payments, tickets or sessions exceed both
-    ``salt_rows_per_task`` and ``1/hot_share_inverse`` of that fact's rows is
-    split into a grid of cells: each of its fact rows is hashed to one piece of
+    A customer whose wide rows exceed both ``salt_rows_per_task`` and
+    ``1/hot_share_inverse`` of all wide rows is split into a grid of cells: each of its fact rows is hashed to one piece of
     its own fact and copied across the pieces of the others, so every
     combination of facts meets in exactly one cell and no task holds a hot
     customer's whole product. A customer without any row of an optional fact
@@ -132,11 +139,11 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     o, p, t, s = fact_parts(orders, payments, tickets, sessions, order_extras)
     cust = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
     if session_join == "inner":
-        cust = cust.join(s.select("customer_id"), "customer_id", "left_semi")
+        cust = cust.join(s.select("customer_id").distinct(), "customer_id", "left_semi")
     facts = {"order": o, "payment": p, "ticket": t, "session": s}
     optional = {"order": True, "payment": True, "ticket": True, "session": session_join != "inner"}
     names = list(facts)
-    pieces = _pieces_table(facts, salt_rows_per_task, hot_share_inverse)
+    pieces = split_customers(cust.select("customer_id"), facts, salt_rows_per_task, hot_share_inverse)
     cust_cols = [c for c in customers.columns if c != "customer_id"]
     out_cols = ["customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART,
                 *order_extras]
@@ -144,7 +151,7 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
         # Computed once (at most a few thousand rows) and read by every join below.
         pieces = pieces.checkpoint()
         if pieces.isEmpty():
-            # No hot customer: the plain chain of joins, one shuffle per input.
+            # No customer to split: the plain chain of joins, one shuffle per input.
             how = "inner" if session_join == "inner" else "left"
             chain = cust.join(o, "customer_id", "left").join(p, "customer_id", "left") \
                 .join(t, "customer_id", "left").join(s, "customer_id", how)

@@ -6,7 +6,7 @@ import pytest
 
 from shoreline.operators import entities as E
 from shoreline.operators import summaries as S
-from shoreline.operators.wide import customer_wide, hot_keys
+from shoreline.operators.wide import customer_wide, split_customers
 from shoreline.plans.flows import StandardFlow
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -26,7 +26,7 @@ def test_marts_and_wide_join_plans(silver):
     frames = {
         "wide": customer_wide(*silver),
         "wide_grid": customer_wide(*silver, salt_rows_per_task=3, hot_share_inverse=50),
-        "hot_keys": hot_keys(silver[4], "customer_id", 3, 50),
+        "split": split_customers(silver[0].select("customer_id"), {"order": silver[1], "session": silver[4]}, 3, 50),
         "profile": S.customer_profile(*silver),
         "kpis": S.executive_kpis(*silver),
         "devices": S.device_analytics(*silver),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoreline.operators import marts as M
 from shoreline.operators import summaries as S
-from shoreline.operators.wide import customer_wide, customer_wide_plain
+from shoreline.operators.wide import customer_wide, customer_wide_plain, split_customers
 from shoreline.plans.flows import StandardFlow
 from tests.compare import assert_same_rows
 
@@ -50,6 +50,17 @@ def test_fan_out_and_fact_grain(spark):
     assert left.where("customer_id = 2").count() == 1
 
 
+def test_customers_are_split_by_the_product_of_their_facts(spark):
+    ids = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    # Customer 1 makes 4,000,000 wide rows of few facts; customer 3 isn't known.
+    many = spark.range(2000).select(F.lit(1).cast("long").alias("customer_id"))
+    one = ids.union(spark.range(5000).select(F.lit(3).cast("long")))
+    facts = {"order": many, "payment": many, "ticket": one.where("customer_id = 3"),
+             "session": one}
+    got = split_customers(ids, facts, 1_000_000, 16384).collect()
+    assert [tuple(r) for r in got] == [(1, 2, 2, 1, 1)]
+
+
 def test_salted_join_equals_plain(spark):
     c, o, p, t, s = _small(spark)
     salted = customer_wide(c, o, p, t, s, salt_rows_per_task=1, hot_share_inverse=2)
