@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreline.llm.common import SPACES, sheltered, stored, whole_text
-from shoreline.llm.components import components
+from shoreline.operators.components import components
 
 BITS = 64
 SEED = 42
@@ -139,7 +139,7 @@ def fingerprint_groups(printed: DataFrame, radius: int = 2, id_col: str = "doc_i
     """
     # Copies share a fingerprint; from here on each counts once.
     prints = stored(printed.groupBy("simhash").agg(F.min(id_col).alias("least")))
-    labels = components(close_pairs(prints.select("simhash"), radius)).withColumnRenamed("node", "simhash")
+    labels = components(close_pairs(prints.select("simhash"), radius), stored).withColumnRenamed("node", "simhash")
     grouped = prints.join(labels, "simhash", "left").withColumn("label", F.coalesce("label", "simhash"))
     smallest = stored(grouped.groupBy("label").agg(F.min("least").alias("component_id")))
     found = stored(grouped.join(smallest, "label").select("simhash", "component_id"))
