@@ -133,7 +133,7 @@ def close_pairs(prints: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def fingerprint_groups(printed: DataFrame, radius: int = 2, id_col: str = "doc_id") -> DataFrame:
-    """Add the component_id described at ``near_duplicates`` to rows that have their simhash.
+    """Add the component_id and component_print described at ``near_duplicates`` to rows that have their simhash.
 
     The input is read twice: store it first if its fingerprints cost more than its columns weigh.
     """
@@ -142,9 +142,10 @@ def fingerprint_groups(printed: DataFrame, radius: int = 2, id_col: str = "doc_i
     labels = components(close_pairs(prints.select("simhash"), radius), stored).withColumnRenamed("node", "simhash")
     grouped = prints.join(labels, "simhash", "left").withColumn("label", F.coalesce("label", "simhash"))
     smallest = stored(grouped.groupBy("label").agg(F.min("least").alias("component_id")))
-    found = stored(grouped.join(smallest, "label").select("simhash", "component_id"))
-    own = [c for c in printed.columns if c.lower() != "component_id"]
-    return printed.select(own).join(found, "simhash", "left").select(*own, "component_id")
+    made = ("component_id", "component_print")
+    found = stored(grouped.join(smallest, "label").select("simhash", "component_id", F.col("label").alias("component_print")))
+    own = [c for c in printed.columns if c.lower() not in made]
+    return printed.select(own).join(found, "simhash", "left").select(*own, *made)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,7 +154,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
     simhash: the fingerprint; component_id: smallest id among the documents that can be reached
     over links of at most ``radius`` differing bits, the document itself included. Documents
     without words share fingerprint 0. Null ids count as missing; a group of them alone gets
-    null. Columns of these names in the input are replaced. An empty table gives an empty table.
+    null. component_print: smallest fingerprint of the group, which tells groups apart even where
+    ids are missing or repeated. Columns of these names in the input are replaced. An empty table
+    gives an empty table.
     """
     return fingerprint_groups(with_fingerprint(docs.drop("simhash"), shingle, text_col), radius, id_col)
 
@@ -161,9 +164,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one left of every group: that with the smallest id.
 
-    Of rows that repeat this id one stays.
+    Of a group's rows that repeat this id, or that all lack one, one stays.
     """
     renamed, roles, own = sheltered(docs, id_col=id_col, text_col=text_col)
     marked = near_duplicates(renamed, shingle, radius, **roles)
     first = marked.where(F.col(roles["id_col"]).eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates([roles["id_col"]]).select(own)
+    return first.dropDuplicates(["component_print"]).select(own)

@@ -72,6 +72,15 @@ def test_simhash_of_odd_rows(docs):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_leave_one_text_of_every_group_whatever_the_ids(spark):
+    texts = ["rain fell on the old harbour all night", "seven goats crossed the narrow bridge", "bread rises slowly in a cold kitchen"]
+    rows = [(i, t) for i in (None, 7) for t in texts[:2]] + [(None, texts[2]), (None, texts[2])]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == sorted([(texts[0], 7), (texts[1], 7), (texts[2], None)])
+    left = simhash.drop_near_duplicates(spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string"))
+    assert sorted(r.text for r in left.collect()) == sorted(texts)
+
+
 def test_secrets_and_their_places():
     key = "aK3/dP9xQ2mZ7rT1vB8nL4wY6cF0"  # made up
     text = f"é password = none; token=abcdef; {key} and AKIA{'Z9' * 8} of {'0af' * 8}"
