@@ -5,6 +5,9 @@ dictionary of good text shortens more than that of bad text is likely good. The
 two compressed sizes, divided by the size without a dictionary, goes through a logistic curve
 fitted to labels. The curve also sees how much the document shrinks by itself, because endless
 repetition compresses well with any dictionary.
+
+Texts are compressed in passages as long as those the dictionaries are trained on, and the sizes
+summed. In one piece, a long text would soon be matched with itself instead of the dictionary.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 from shoreline.llm.common import stored, whole_text
 
 LEVEL = 3
-#: Training passages are this many bytes long, so that a few long documents don't fill a dictionary.
+#: Bytes in a passage. Short ones keep a few long documents from filling a dictionary, and let the
+#: dictionary count as much at the end of a long text as at its start.
 PASSAGE = 1000
 
 
@@ -36,8 +40,13 @@ class QualityModel:
         return 1 / (1 + np.exp(-_features(texts, self.good, self.bad) @ np.array(self.weights)))
 
 
+def _passages(text: str) -> list[bytes]:
+    data = text.encode()
+    return [data[i : i + PASSAGE] for i in range(0, len(data), PASSAGE)]
+
+
 def _dictionary(texts: Sequence[str], size: int) -> bytes:
-    passages = [b[i : i + PASSAGE] for b in (t.encode() for t in texts) for i in range(0, len(b), PASSAGE)]
+    passages = [p for t in texts for p in _passages(t)]
     try:
         return zstandard.train_dictionary(size, passages).as_bytes()
     except zstandard.ZstdError:  # too few passages to train on; their plain content serves as well
@@ -55,10 +64,9 @@ def _features(texts: Sequence[str], good: bytes, bad: bytes) -> np.ndarray:
     )
     rows = []
     for text in texts:
-        data = text.encode()
-        alone = len(plain.compress(data))
-        difference = len(with_bad.compress(data)) - len(with_good.compress(data))
-        rows.append((1.0, difference / alone, np.log(alone / max(len(data), 1))))
+        passages = _passages(text) or [b""]
+        alone, good_size, bad_size = (sum(len(c.compress(p)) for p in passages) for c in (plain, with_good, with_bad))
+        rows.append((1.0, (bad_size - good_size) / alone, np.log(alone / max(sum(map(len, passages)), 1))))
     return np.array(rows, float).reshape(-1, 3)
 
 

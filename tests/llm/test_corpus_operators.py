@@ -143,6 +143,19 @@ def test_quality_tells_new_texts_apart():
     assert len(model.score([""])) == 1 and len(quality.train([], [], 0.0).score(["x"])) == 1
 
 
+def test_quality_of_long_texts_is_that_of_short_ones():
+    draw = random.Random(8)
+    # Two kinds of invented words: each kind's texts share a vocabulary that a dictionary can hold.
+    words = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(1500)] for _ in range(2)]
+    text = lambda kind, n: " ".join(draw.choices(words[kind], k=n))
+    model = quality.train([text(0, 110) for _ in range(200)], [text(1, 110) for _ in range(200)], 0.5)
+    for kind in (0, 1):
+        short = quality._features([text(kind, 110) for _ in range(50)], model.good, model.bad).mean(0)
+        long = quality._features([text(kind, 60_000)], model.good, model.bad)[0]
+        assert long == pytest.approx(short, rel=0.15)
+        assert (model.score([text(kind, 60_000)])[0] > 0.5) == (kind == 0)
+
+
 def test_fingerprints_estimate_similarity(spark, docs):
     prints = weighted_sampling.with_fingerprint(docs).collect()
     assert len(prints) == len(ROWS) and len({tuple(r.fingerprint) for r in prints if not r.text}) == 1
