@@ -3,8 +3,8 @@
 The standard library's parser streams a page as events. Text between block-level tags makes a
 line. Lines inside menus, forms, adverts and the like are left out by the elements that hold
 them. Over the other lines the text-to-tag ratio is smoothed with a Gaussian, and lines above a
-threshold mark where the content lies. The elements around the marked lines are kept whole, so
-that a short paragraph between long ones isn't lost.
+threshold mark where the content lies. The smallest element around all marked lines is kept whole,
+so that a short paragraph, a list or a table between long paragraphs isn't lost.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ ENDS = {t: {t} for t in ("li", "option", "tr")} | {t: {"td", "th"} for t in ("td
 #: Elements inside which an open element is not ended from further in.
 SCOPES = frozenset("html body main article section div table ul ol dl td th blockquote aside nav header footer form".split())
 
+#: These are parts of a text, never all of it.
+PARTS = frozenset("ul ol dl blockquote".split())
+
 #: Width of the Gaussian in lines, and the share of the mean ratio that marks content.
 SIGMA = 2.0
 THRESHOLD = 0.5
@@ -69,7 +72,9 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
-        self.tags = self.elements = 0
+        self.tags = 0
+        #: For each element that can hold lines: its tag and the number of the one around it.
+        self.elements: list[tuple[str, int]] = [("", 0)]
 
     def end_line(self) -> None:
         if self.text:
@@ -101,8 +106,8 @@ class _Lines(HTMLParser):
             return
         _, aside, holder = self.open[-1]
         if tag in SCOPES and not (holder and self.in_article()):
-            self.elements += 1
-            holder = self.elements
+            self.elements.append((tag, holder))
+            holder = len(self.elements) - 1
         self.open.append((tag, aside or _is_aside(tag, attributes), holder))
 
     def in_article(self) -> bool:
@@ -135,14 +140,27 @@ def main_text(html: str) -> str:
     middle = slice(len(reach) // 2, len(reach) // 2 + len(ratio))
     smooth = np.convolve(ratio, bell)[middle] / np.convolve(np.ones(len(ratio)), bell)[middle]
     # A short line beside long ones looks rich after smoothing, so its element must be so by itself.
-    characters, tags = np.zeros(parser.elements + 1), np.zeros(parser.elements + 1)
+    characters, tags = np.zeros(len(parser.elements)), np.zeros(len(parser.elements))
     for text, before, holder in parser.lines:
         characters[holder] += len(text)
         tags[holder] += max(before, 1)
     rich = characters >= THRESHOLD * tags * characters.sum() / tags.sum()
     marked = {holder for (_, _, holder), value in zip(parser.lines, smooth) if value >= THRESHOLD * smooth.mean() and rich[holder]}
     marked = marked or {int(characters.argmax())}
-    return "\n".join(text for text, _, holder in parser.lines if holder in marked)
+    # An element's number is lower than those of the elements in it.
+    region = min(marked)
+    for holder in marked:
+        while holder != region:
+            if holder > region:
+                holder = parser.elements[holder][1]
+            else:
+                region = parser.elements[region][1]
+    while parser.elements[region][0] in PARTS:
+        region = parser.elements[region][1]
+    inside: list[bool] = []
+    for number, (_, outer) in enumerate(parser.elements):
+        inside.append(number == region or number > 0 and inside[outer])
+    return "\n".join(text for text, _, holder in parser.lines if inside[holder])
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:

@@ -109,6 +109,19 @@ def test_main_text_of_a_page():
     assert main_text.main_text("") == "" == main_text.main_text("<script>var a = 1</script>")
 
 
+def test_main_text_keeps_all_parts_of_a_plain_article():
+    long = "A long paragraph about rivers, boats and the weather of the northern coast in early spring. " * 2
+    page = (
+        "<body><div><a href=/>Home</a></div><div><a href=/x>About</a></div>"
+        f"<div class=story><h1>Coast</h1><p>{long}</p><ul><li>Salt</li><li>Rope</li></ul><p>{long}</p><table><tr><td>Mon</td><td>3</td></tr></table>"
+        f"<blockquote>So it is.</blockquote><p>{long}</p><div class=share>Share it</div></div><div>(c) us</div>"
+    )
+    long = long.strip()
+    assert main_text.main_text(page).split("\n") == ["Coast", long, "Salt", "Rope", long, "Mon", "3", "So it is.", long]
+    quoting = f"<body><div><a href=/>Home</a></div><div><p>They said:</p><blockquote>{long}</blockquote><p>It rained.</p></div>"
+    assert main_text.main_text(quoting).split("\n") == ["They said:", long, "It rained."]
+
+
 def test_pieces_equal_the_library():
     encoder = piece_encoding.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     draw = random.Random(1)
