@@ -1,11 +1,11 @@
 """Find secrets in texts: known forms by pattern, others by their randomness.
 
 Keys and tokens are drawn at random, words are not. For each long unbroken run of key characters
-the encoding is inferred (hex, base32 or base64), and three tests ask whether the run could be
+the encoding is inferred (hex, base32, base36, base58, base62 or base64), and three tests ask whether the run could be
 uniform draws from its alphabet: chi-squared on the character counts, runs above and below the
 middle of the alphabet, and serial correlation of neighbours. Short runs pass such tests by
 chance, so passing isn't enough: the run must also mix letter cases and digits more often than
-ordinary text of its length would. Those chances are held against a false-discovery limit over
+ordinary text of its length would, and the more rare letters it has, the less ordinary it is. Those chances are held against a false-discovery limit over
 all runs of the text, in which longer runs weigh more.
 """
 
@@ -33,10 +33,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SHORTEST_VALUE = 6
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: The first that has all characters of a run applies, so each comes before those that contain it.
 ENCODINGS = (
     (re.compile(r"[0-9a-f]+"), "0123456789abcdef"),
     (re.compile(r"[0-9A-F]+"), "0123456789ABCDEF"),
     (re.compile(r"[A-Z2-7]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (re.compile(r"[0-9a-z]+"), "0123456789abcdefghijklmnopqrstuvwxyz"),
+    (re.compile(r"[0-9A-Z]+"), "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (re.compile(r"[1-9A-HJ-NP-Za-km-z]+"), "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"),
+    (re.compile(r"[0-9A-Za-z]+"), "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     (re.compile(r"[A-Za-z0-9+/]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     (re.compile(r"[A-Za-z0-9_-]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
@@ -44,6 +49,9 @@ ENCODINGS = (
 LEVEL = 0.001
 #: Share of neighbours in ordinary text that change between lower case, upper case, digit and sign.
 ORDINARY_CHANGES = 0.15
+#: Letters a to z in a thousand of ordinary text, roughly as in English, French, German and Spanish.
+LETTERS = (85, 14, 31, 42, 145, 14, 17, 27, 73, 4, 6, 45, 26, 76, 60, 24, 6, 67, 71, 75, 42, 12, 11, 3, 11, 6)
+_SURPRISE = {c: math.log(sum(LETTERS) / n) for k, n in enumerate(LETTERS) for c in (chr(97 + k), chr(65 + k))}
 #: Of the runs reported in a text, this share may be ordinary text.
 FALSE_SHARE = 0.001
 
@@ -85,7 +93,12 @@ def _kind_of_character(c: str) -> int:
 
 
 def ordinary(run: str) -> float:
-    """Chance that ordinary text of this length changes its kind of character at least as often."""
+    """Chance that ordinary text of this length looks as much like a key.
+
+    The chance that it changes its kind of character at least as often is divided by how much
+    likelier the run's letters are as even draws than as those of ordinary text. Dividing a chance
+    by an independent likelihood ratio leaves a valid chance.
+    """
     kinds = [_kind_of_character(c) for c in run]
     pairs, p = len(run) - 1, ORDINARY_CHANGES
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
@@ -94,7 +107,11 @@ def ordinary(run: str) -> float:
     # Chernoff's bound on the binomial tail, which holds at any length.
     q = changes / pairs
     exponent = q * math.log(q / p) + ((1 - q) * math.log((1 - q) / (1 - p)) if q < 1 else 0.0)
-    return math.exp(-pairs * exponent)
+    letters = [c for c in run if c in _SURPRISE]
+    # Even draws are from a to f or from a to z, each taken as likely.
+    choices = 6 if all(c in "abcdefABCDEF" for c in letters) else 26
+    evidence = sum(_SURPRISE[c] for c in letters) - len(letters) * math.log(choices) - math.log(2)
+    return min(math.exp(-pairs * exponent - evidence), 1.0)
 
 
 def random_runs(text: str) -> list[tuple[int, int]]:

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import string
 
 import numpy as np
 import pytest
@@ -89,6 +90,22 @@ def test_secrets_and_their_places():
     assert secrets.find_secrets("Donaudampfschifffahrtsgesellschaftskapitän") == [] == secrets.find_secrets("")
 
 
+def test_random_keys_of_every_alphabet():
+    draw = random.Random(6)
+    digits, lower, upper = string.digits, string.ascii_lowercase, string.ascii_uppercase
+    base58 = "".join(c for c in digits + upper + lower if c not in "0OIl")
+    alphabets = [digits + "ABCDEF", digits + lower, digits + upper, base58, digits + upper + lower, digits + upper + lower + "+/", digits + upper + lower + "-_"]
+    for letters in alphabets:
+        for length in (20, 32, 64, 128):
+            keys = ["".join(draw.choices(letters, k=length)) for _ in range(200)]  # made up
+            assert np.mean([secrets.randomness(k) >= secrets.LEVEL for k in keys]) > 0.96, (letters, length)
+            # Some short keys happen to look like words.
+            found = np.mean([secrets.random_runs(f"the key {k} opens it") == [(8, 8 + length)] for k in keys])
+            assert found > (0.6 if length == 20 else 0.85 if length == 32 else 0.95), (letters, length, found)
+    for text in ("/usr/local/lib/python3/site-packages/numpy/core", "getElementsByClassNameAndTagName2", "reports/2023/01/07/reports_0000000001"):
+        assert secrets.random_runs(text) == []
+
+
 def test_warc_round_trip(spark, tmp_path):
     long = "<p>ä WARC/1.1\r\n\r\n</p>" * 9000
     pages = [(1, "http://a.example/", long), (2, None, long), (3, "http://b.example/\r\nx: y", "short"), (4, "c", "short"), (5, "d", None), (None, "e", "f" * 2000)]
