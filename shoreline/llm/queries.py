@@ -22,6 +22,9 @@ from shoreline.llm import (
     quality,
     secrets,
     simhash,
+    source_audit,
+    spelling_variants,
+    substring_dedup,
     warc,
     weighted_sampling,
 )
@@ -135,3 +138,20 @@ def sampled_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = edited_texts.edited_fingerprints(documents(spark, folder).select("doc_id", "text"))
     written = {c: weighted_sampling.as_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint")}
     return found.withColumns(written)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that also stand elsewhere."""
+    cut = substring_dedup.without_repeats(documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_audit.source_divergence(documents(spark, folder).select("text", "lang", "source"))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every common word with its usual spelling. Typing errors are put into some words first, to have variants to find."""
+    words = spelling_variants.word_counts(documents(spark, folder).select("doc_id", "text"))
+    return spelling_variants.spelling_variants(words)
