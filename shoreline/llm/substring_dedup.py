@@ -252,19 +252,20 @@ def repeated_spans(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     texts = stored(texts.where(F.size("a.name") > 0).select("digest", "copies", "a.*").withColumn("text_id", F.monotonically_increasing_id()))
 
     anchors = texts.select("text_id", "copies", F.inline(F.arrays_zip("first", "last", "name", "whole")))
-    # What the windows of an anchor cover, how often it comes, and one place where it stands.
+    # Names that come more than once; mixed ones don't always have the same words around them.
+    names = anchors.groupBy("name").agg(F.sum("copies").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
+    shared = stored(anchors.join(names.select("name", "mixed"), "name"))
     covers = stored(
-        anchors.groupBy("name", "whole").agg(F.sum("copies").alias("n"), F.min(F.struct("text_id", "first", "last")).alias("place"))
+        shared.where("mixed").groupBy("name", "whole").agg(F.sum("copies").alias("n"), F.min(F.struct("text_id", "first", "last")).alias("place"))
     )
-    names = covers.groupBy("name").agg(F.count(F.lit(1)).alias("covers"), F.sum("n").alias("all")).where("all > 1")
-    shared = stored(covers.join(names, "name").select("name", "whole", "n", "place", (F.col("covers") > 1).alias("mixed")))
 
     # Texts with copies are repeated from end to end; only single ones need a closer look.
-    single = anchors.where("copies = 1").join(shared.select("name", "whole", "n"), ["name", "whole"])
-    coarse = single.where("n > 1").select("text_id", "first", (F.col("last") + window - 1).alias("last"))
+    single = shared.where("copies = 1")
+    agreed = single.where("mixed").join(covers.where("n > 1").select("name", "whole"), ["name", "whole"])
+    coarse = single.where("not mixed").unionByName(agreed).select("text_id", "first", (F.col("last") + window - 1).alias("last"))
 
-    # One place of each cover stands for all of them. Where its name has several covers, windows are compared.
-    wanted = shared.where("mixed").groupBy("place.text_id").agg(F.collect_list(F.struct("place.first", "place.last", "name")).alias("stretches"))
+    # Where a name has different words around it, windows are compared. One place stands for all that agree.
+    wanted = covers.groupBy("place.text_id").agg(F.collect_list(F.struct("place.first", "place.last", "name")).alias("stretches"))
     wanted = texts.select("text_id", "digest").join(wanted, "text_id")
     keyed = docs.select(whole_text(text_col).alias("text"), _digest(whole_text(text_col)).alias("digest"))
     hashed = keyed.join(wanted, "digest").select("text_id", _window_udf(window)("text", "stretches").alias("w"))
