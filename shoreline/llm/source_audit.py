@@ -99,17 +99,16 @@ def _count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = np.diff(np.r_[first, len(key)])
     uses = np.add.reduceat(times, first) if len(key) else times
     word, who = example[key[first] // len(names)], key[first] % len(names)
-    written = [data[a:b].tobytes().decode() for a, b in zip(start[word].tolist(), end[word].tolist())]
-    return pa.RecordBatch.from_pydict(
-        {
-            "lang": names.get_level_values(0).take(who).tolist(),
-            "source": names.get_level_values(1).take(who).tolist(),
-            "term": written,
-            "n": uses.astype(np.int64),
-            "texts": texts.astype(np.int64),
-        },
-        pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("texts", pa.int64())]),
-    )
+    lang, source = (pa.array(names.get_level_values(i), pa.string()).take(pa.array(who)) for i in (0, 1))
+    columns = [lang, source, _strings(data, start[word], end[word]), pa.array(uses, pa.int64()), pa.array(texts, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "texts"])
+
+
+def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The stretches of the data from start to end as an Arrow column."""
+    offsets = np.r_[0, np.cumsum(end - start)]
+    taken = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)]
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken))
 
 
 def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -24,38 +25,38 @@ from pyspark.sql import functions as F
 
 from shoreline.llm.common import stored, whole_text
 
-RUN = re.compile(r"[A-Za-zÀ-ÿ]+")
+LETTER = "[A-Za-zÀ-ÿ]"
 #: Letters a to z count by themselves, accented ones share these further counts. Sharing brings words
 #: nearer, never farther.
 SHARED = 6
 #: Words in a box that isn't split again.
-LEAF = 8
+LEAF = 24
 #: Words of one length that a task should hold, and words in the sample that shapes the cells.
 CELL, SAMPLE = 20_000, 50_000
 #: Different words that are counted before they are handed on.
 HELD = 100_000
 #: Pairs of words compared at once.
-AT_ONCE = 1 << 18
+AT_ONCE = 1 << 16
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-def noisy_words(text: str, key: str, every: int = 97) -> Iterator[str]:
-    """The text's words, A-Z lower-cased, some with a letter left out.
+def noisy_words(text: str, key: str, least_letters: int, every: int = 97) -> Iterator[tuple[str, int]]:
+    """The text's different words and their numbers, A-Z lower-cased, some with a letter left out.
 
-    Where ``every`` divides the CRC-32 h of ``key:word``, the letter at h modulo the word's length is dropped.
+    Where ``every`` divides the CRC-32 h of ``key:word``, the letter at h modulo the word's length is
+    dropped. A word may come twice, once as written and once as left by a dropped letter.
     """
     start = zlib.crc32(f"{key}:".encode())
-    known: dict[str, str] = {}
-    for run in RUN.findall(text.encode().translate(_LOWER).decode()):
-        word = known.get(run)
-        if word is None:
-            h, word = zlib.crc32(run.encode(), start), run
-            if h % every == 0:
-                at = h % len(run)
-                word = run[:at] + run[at + 1 :]
-            known[run] = word
-        yield word
+    # A run of too few letters doesn't gain any.
+    runs = re.findall(f"{LETTER}{{{least_letters},}}", text.encode().translate(_LOWER).decode())
+    for run, n in Counter(runs).items():
+        h = zlib.crc32(run.encode(), start)
+        if h % every:
+            yield run, n
+        elif len(run) > least_letters:
+            at = h % len(run)
+            yield run[:at] + run[at + 1 :], n
 
 
 def word_counts(docs: DataFrame, least_letters: int = 5, least_uses: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,9 +66,8 @@ def word_counts(docs: DataFrame, least_letters: int = 5, least_uses: int = 3, id
         held: dict[str, int] = {}
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
-                for word in noisy_words(text, key):
-                    if len(word) >= least_letters:
-                        held[word] = held.get(word, 0) + 1
+                for word, n in noisy_words(text, key, least_letters):
+                    held[word] = held.get(word, 0) + n
                 if len(held) > HELD:
                     yield pd.DataFrame({"word": list(held), "n": list(held.values())})
                     held = {}
@@ -143,36 +143,55 @@ def reached(root: Box, counts: np.ndarray, radius: int) -> Iterator[tuple[Box, n
                 todo.append((child, rows[near], now[near], {**bounds, box.letter: (a, b)}))
 
 
-def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
-    """Whether each word of ``short`` becomes the one beside it in ``long`` by one replaced or added letter."""
-    if short.shape[1] == long.shape[1]:
-        return (short != long).sum(axis=1) == 1
-    # Equal from the front up to the added letter and, moved by one, from there on.
-    front = np.logical_and.accumulate(short == long[:, :-1], axis=1).sum(axis=1)
-    back = np.logical_and.accumulate((short == long[:, 1:])[:, ::-1], axis=1).sum(axis=1)
-    return front + back >= short.shape[1]
+def _packed(words: pd.Series, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words of one length, read from the front and from the back, as columns of 64-bit numbers of eight letters each."""
+    letters = np.zeros((len(words), 8 * -(-size // 8)), np.uint8)
+    letters[:, :size] = _letters(words, size)
+    back = np.zeros_like(letters)
+    back[:, :size] = letters[:, size - 1 :: -1] if size else 0
+    return letters.view("<u8").T, back.view("<u8").T
+
+
+def _alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many letters each left word shares with each right one before the first difference."""
+    count = np.zeros((left.shape[1], right.shape[1]), np.int64)
+    for i, (a, b) in enumerate(zip(left, right)):
+        if i and not (count == 8 * i).any():
+            break
+        differ = a[:, None] ^ b[None, :]
+        same = np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3
+        count += np.where(count == 8 * i, same, 0)
+    return count
+
+
+def one_edit(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], longest: int) -> np.ndarray:
+    """Whether one replaced, added or dropped letter turns each left word into each right one.
+
+    All letters of the longer word but one must then lie before the first difference or after the last.
+    """
+    front = _alike(left[0], right[0])
+    return (front < longest) & (front + _alike(left[1], right[1]) >= longest - 1)
 
 
 def _near(words: pd.DataFrame, seekers: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """For each seeker (word, n): the number of near words among ``words``, all of one length, and the most used."""
     length = len(words["word"].iloc[0])
-    letters = _letters(words["word"], length)
-    boxes = build_tree(_letter_counts(letters), LEAF)
-    # By falling use, then in code-point order: the first near word is the form.
-    rank = np.empty(len(words), np.int64)
-    rank[np.lexsort((words["word"].to_numpy(str), -words["n"].to_numpy()))] = np.arange(len(words))
+    # By falling use, then in code-point order: of several near words the first is the form.
+    words = words.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+    boxes = build_tree(_letter_counts(_letters(words["word"], length)), LEAF)
+    packed = _packed(words["word"], length)
     for size, group in seekers.groupby(seekers["word"].str.len(), sort=False):
-        own = _letters(group["word"], size)
+        own, counts = _packed(group["word"], size), _letter_counts(_letters(group["word"], size))
         found, best = np.zeros(len(group), np.int64), np.full(len(group), len(words))
-        for box, rows in reached(boxes[0], _letter_counts(own), 2 if size == length else 1):
+        for box, rows in reached(boxes[0], counts, 2 if size == length else 1):
+            inside = tuple(side[:, box.members] for side in packed)
             step = max(1, AT_ONCE // max(len(box.members), 1))
-            for i in range(0, len(rows), step):
-                a, b = np.repeat(rows[i : i + step], len(box.members)), np.tile(box.members, len(rows[i : i + step]))
-                hit = one_edit(own[a], letters[b]) if size <= length else one_edit(letters[b], own[a])
-                np.add.at(found, a[hit], 1)
-                np.minimum.at(best, a[hit], rank[b[hit]])
+            for some in (rows[i : i + step] for i in range(0, len(rows), step)):
+                hit, which = np.nonzero(one_edit(tuple(side[:, some] for side in own), inside, max(size, length)))
+                np.add.at(found, some[hit], 1)
+                np.minimum.at(best, some[hit], box.members[which])
         hit = np.flatnonzero(found)
-        form = words.iloc[np.argsort(rank)[best[hit]]]
+        form = words.iloc[best[hit]]
         yield pd.DataFrame({"word": group["word"].to_numpy()[hit], "n_near": found[hit], "best": form["word"].to_numpy(), "best_n": form["n"].to_numpy()})
 
 
