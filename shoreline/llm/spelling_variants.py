@@ -144,7 +144,7 @@ def reached(root: Box, counts: np.ndarray, radius: int) -> Iterator[tuple[Box, n
 
 
 def _packed(words: pd.Series, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words of one length, read from the front and from the back, as columns of 64-bit numbers of eight letters each."""
+    """Words of one length, read from the front and from the back: 64-bit numbers of eight letters each, a word's in a column."""
     letters = np.zeros((len(words), 8 * -(-size // 8)), np.uint8)
     letters[:, :size] = _letters(words, size)
     back = np.zeros_like(letters)
@@ -152,25 +152,40 @@ def _packed(words: pd.Series, size: int) -> tuple[np.ndarray, np.ndarray]:
     return letters.view("<u8").T, back.view("<u8").T
 
 
-def _alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many letters each left word shares with each right one before the first difference."""
+def _replaced(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each left word differs from each right one of its length in one letter."""
     count = np.zeros((left.shape[1], right.shape[1]), np.int64)
-    for i, (a, b) in enumerate(zip(left, right)):
+    for a, b in zip(left, right):
+        differ = a[:, None] ^ b[None, :]
+        # The lowest bit of each byte becomes 1 if any bit of the byte is.
+        for shift in (4, 2, 1):
+            differ |= differ >> np.uint64(shift)
+        differ &= np.uint64(0x0101010101010101)
+        count += np.bitwise_count(differ)
+    return count == 1
+
+
+def _alike(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """How many letters each short word shares with each long one before the first difference."""
+    count = np.zeros((short.shape[1], long.shape[1]), np.int64)
+    for i, (a, b) in enumerate(zip(short, long)):
         if i and not (count == 8 * i).any():
             break
         differ = a[:, None] ^ b[None, :]
         same = np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3
-        count += np.where(count == 8 * i, same, 0)
+        count += np.where(count == 8 * i, same, 0) if i else same
     return count
 
 
-def one_edit(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], longest: int) -> np.ndarray:
-    """Whether one replaced, added or dropped letter turns each left word into each right one.
-
-    All letters of the longer word but one must then lie before the first difference or after the last.
-    """
-    front = _alike(left[0], right[0])
-    return (front < longest) & (front + _alike(left[1], right[1]) >= longest - 1)
+def one_edit(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], size: int, other: int) -> np.ndarray:
+    """Whether one replaced, added or dropped letter turns each left word, of ``size`` letters, into each right one."""
+    if size == other:
+        return _replaced(left[0], right[0])
+    if size > other:
+        return one_edit(right, left, other, size).T
+    # All letters of the short word lie before the first difference or after the last. Past its end
+    # a short word has zeros, which no letter equals.
+    return _alike(left[0], right[0]) + _alike(left[1], right[1]) >= size
 
 
 def _near(words: pd.DataFrame, seekers: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -187,7 +202,7 @@ def _near(words: pd.DataFrame, seekers: pd.DataFrame) -> Iterator[pd.DataFrame]:
             inside = tuple(side[:, box.members] for side in packed)
             step = max(1, AT_ONCE // max(len(box.members), 1))
             for some in (rows[i : i + step] for i in range(0, len(rows), step)):
-                hit, which = np.nonzero(one_edit(tuple(side[:, some] for side in own), inside, max(size, length)))
+                hit, which = np.nonzero(one_edit(tuple(side[:, some] for side in own), inside, size, length))
                 np.add.at(found, some[hit], 1)
                 np.minimum.at(best, some[hit], box.members[which])
         hit = np.flatnonzero(found)
@@ -236,15 +251,13 @@ def near_words(words: DataFrame, cell: int = CELL, sample: int = SAMPLE) -> Data
     word of highest n, of several the first in code-point order.
     """
     dealt = words.select("word", "n").mapInPandas(_deal(_plan_cells(words, cell, sample)), "word string, n long, length int, cell int, seeks boolean")
-    place = ["length", "cell"]
-    members = dealt.where("not seeks").groupBy(*place)
-    seekers = dealt.where("seeks").groupBy(*place)
 
-    def search(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = list(_near(own, others)) if len(own) and len(others) else []
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        own, seekers = cell[~cell["seeks"]], cell[cell["seeks"]]
+        found = list(_near(own, seekers)) if len(own) else []
         return pd.concat(found) if found else pd.DataFrame(columns=["word", "n_near", "best", "best_n"])
 
-    found = members.cogroup(seekers).applyInPandas(search, "word string, n_near long, best string, best_n long")
+    found = dealt.groupBy("length", "cell").applyInPandas(search, "word string, n_near long, best string, best_n long")
     # Struct order: high n first, then the smaller word.
     first = F.min(F.struct((-F.col("best_n")).alias("less"), "best")).alias("first")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), first).select(

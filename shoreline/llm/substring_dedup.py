@@ -202,14 +202,14 @@ def _anchor_udf(window: int):
 
 def _window_udf(window: int):
     @F.pandas_udf("name array<long>, at array<int>, content array<long>")
-    def windows(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        """Hashes of the windows in the given stretches (first, last, name) of each text."""
-        for texts, stretches in batches:
+    def windows(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        """Hashes of the windows in the given stretches of each text: first and last window, anchor's name."""
+        for texts, *stretches in batches:
             rows = []
             for done, portion in _portions(texts):
                 words = _Words(portion)
                 for i, origin in enumerate(words.starts[:-1].tolist()):
-                    first, last, name = (np.array([s[k] for s in stretches.iloc[done + i]], np.int64) for k in ("first", "last", "name"))
+                    first, last, name = (column.iloc[done + i].astype(np.int64) for column in stretches)
                     counts = last - first + 1
                     at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
                     content = words.stretch(at + origin, at + origin + window).view(np.int64)
@@ -221,15 +221,15 @@ def _window_udf(window: int):
 
 def _cut_udf():
     @F.pandas_udf("words long, removed long, kept string")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        """Take the given spans (first and last word) out of each text."""
-        for texts, spans in batches:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        """Take the spans with the given first and last words out of each text."""
+        for texts, *spans in batches:
             rows = []
-            for text, gone in zip(texts, spans):
+            for text, first, last in zip(texts, *spans):
                 words = text.encode().split()
                 stays = np.ones(len(words), bool)
-                for span in () if gone is None else gone:
-                    stays[span["first"] : span["last"] + 1] = False
+                for a, b in () if first is None else zip(first, last):
+                    stays[a : b + 1] = False
                 left = np.flatnonzero(stays).tolist()
                 rows.append((len(words), len(words) - len(left), b" ".join([words[i] for i in left]).decode()))
             yield pd.DataFrame(rows, columns=["words", "removed", "kept"])
@@ -254,7 +254,8 @@ def repeated_spans(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     anchors = texts.select("text_id", "copies", F.inline(F.arrays_zip("first", "last", "name", "whole")))
     # Names that come more than once; mixed ones don't always have the same words around them.
     names = anchors.groupBy("name").agg(F.sum("copies").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
-    shared = stored(anchors.join(names.select("name", "mixed"), "name"))
+    # Stored before the join, as other tables below, so that Spark can split the rows of a name that comes very often.
+    shared = stored(anchors.join(stored(names.select("name", "mixed")), "name"))
     covers = stored(
         shared.where("mixed").groupBy("name", "whole").agg(F.sum("copies").alias("n"), F.min(F.struct("text_id", "first", "last")).alias("place"))
     )
@@ -268,12 +269,12 @@ def repeated_spans(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     wanted = covers.groupBy("place.text_id").agg(F.collect_list(F.struct("place.first", "place.last", "name")).alias("stretches"))
     wanted = texts.select("text_id", "digest").join(wanted, "text_id")
     keyed = docs.select(whole_text(text_col).alias("text"), _digest(whole_text(text_col)).alias("digest"))
-    hashed = keyed.join(wanted, "digest").select("text_id", _window_udf(window)("text", "stretches").alias("w"))
+    stretches = [F.col(f"stretches.{part}") for part in ("first", "last", "name")]
+    hashed = keyed.dropDuplicates(["digest"]).join(wanted, "digest").select("text_id", _window_udf(window)("text", *stretches).alias("w"))
     hashed = hashed.select("text_id", F.inline(F.arrays_zip("w.name", "w.at", "w.content")))
-    # Copies of a text give the same rows again, so a window counts as repeated if its places differ.
     windows = stored(hashed)
-    twice = windows.groupBy("name", "content").agg(F.min(F.struct("text_id", "at")).alias("a"), F.max(F.struct("text_id", "at")).alias("b")).where("a != b")
-    fine = windows.join(twice.select("name", "content"), ["name", "content"]).select("text_id", F.col("at").alias("first"), (F.col("at") + window - 1).alias("last"))
+    twice = stored(windows.groupBy("name", "content").count().where("count > 1").select("name", "content"))
+    fine = windows.join(twice, ["name", "content"]).select("text_id", F.col("at").alias("first"), (F.col("at") + window - 1).alias("last"))
 
     spans = coarse.union(fine).groupBy("text_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     copied = F.array(F.struct(F.lit(0).alias("first"), (F.col("words") - 1).cast("int").alias("last")))
@@ -293,5 +294,5 @@ def without_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") -
     digest, spans, cut = free_names(docs, "digest", "spans", "cut")
     found = repeated_spans(docs, window, text_col).toDF(digest, spans)
     marked = docs.withColumn(digest, _digest(whole_text(text_col))).join(found, digest, "left")
-    done = marked.withColumn(cut, _cut_udf()(whole_text(text_col), F.col(spans)))
+    done = marked.withColumn(cut, _cut_udf()(whole_text(text_col), F.col(f"{spans}.first"), F.col(f"{spans}.last")))
     return done.select(*docs.columns, *[F.col(f"{cut}.{part}").alias(name) for part, name in zip(("words", "removed", "kept"), made)])
