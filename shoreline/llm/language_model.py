@@ -39,9 +39,9 @@ FREQUENT = 2**17
 STEPS, DAMPING, PULL = 12, 0.25, 5.0
 GRADIENT_TASKS = 2
 #: Texts are taken apart in portions of about this many bytes.
-PORTION = 4 << 20
-#: Words that a worker remembers.
-REMEMBERED = 1_000_000
+PORTION = 2 << 20
+#: Words that a worker remembers, about 50 MB.
+REMEMBERED = 150_000
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 

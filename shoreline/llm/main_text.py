@@ -35,6 +35,8 @@ NAMES = frozenset(
     footer header masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted
     related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Parts of names that mark what readers wrote.
+READERS = frozenset("comment comments disqus replies respond".split())
 #: These hold the main text, whatever their names say.
 CONTENT = frozenset("html body main article".split())
 #: A new element of the first kind ends an open one of the second.
@@ -45,22 +47,27 @@ SCOPES = frozenset("html body main article section div table ul ol dl td th bloc
 #: These are parts of a text, never all of it.
 PARTS = frozenset("ul ol dl blockquote".split())
 
+#: A loose aside counts as a wrapper if it has over half of the text, with a paragraph of this length.
+PARAGRAPH = 80
+
 #: Width of the Gaussian in lines, and the share of the mean ratio that marks content.
 SIGMA = 2.0
 THRESHOLD = 0.5
 
 
-def _is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+def _aside(tag: str, attributes: list[tuple[str, str | None]]) -> str:
+    """Whether an element isn't main text: "firm" if so, "loose" if it may also wrap the main text, else "".
+
+    Layouts put whole pages into a form, or an article into an element named for the sidebar beside it.
+    """
+    words = {name: (value or "").lower() for name, value in attributes}
+    names = {n for key in ("class", "id") for n in words.get(key, "").split()}
+    parts = {part for n in names for part in re.split(r"[^a-z]+", n)}
     if tag in CONTENT:
-        return tag == "article" and any(k == "class" and "comment" in re.split(r"[^a-z]+", (v or "").lower()) for k, v in attributes)
-    if tag in ASIDE:
-        return True
-    for name, value in attributes:
-        if name == "hidden" or name == "role" and (value or "").lower() in ROLES:
-            return True
-        if name in ("class", "id") and value and not NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-            return True
-    return False
+        return "firm" if tag == "article" and "comment" in parts else ""
+    if tag in ASIDE and tag != "form" or "hidden" in words or words.get("role") in ROLES or not NAMES.isdisjoint(names) or not READERS.isdisjoint(parts):
+        return "firm"
+    return "loose" if tag == "form" or not NAMES.isdisjoint(parts) else ""
 
 
 class _Lines(HTMLParser):
@@ -68,9 +75,12 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, whether it or one around it is aside, number of the element that holds its lines.
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
-        self.lines: list[tuple[str, int, int]] = []
+        #: Open elements: tag, number of the innermost loose aside (-1 in a firm one), number of the element that holds its lines.
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        #: Lines: text, tags before it, number of the element that holds it, number of its loose aside.
+        self.lines: list[tuple[str, int, int, int]] = []
+        #: For each loose aside the number of the one around it; 0 is the page.
+        self.asides: list[int] = [0]
         self.text: list[str] = []
         self.tags = 0
         #: For each element that can hold lines: its tag and the number of the one around it.
@@ -80,7 +90,7 @@ class _Lines(HTMLParser):
         if self.text:
             line = " ".join("".join(self.text).split())
             if line:
-                self.lines.append((line, self.tags, self.open[-1][2]))
+                self.lines.append((line, self.tags, self.open[-1][2], self.open[-1][1]))
                 self.tags = 0
             self.text = []
 
@@ -108,7 +118,11 @@ class _Lines(HTMLParser):
         if tag in SCOPES and not (holder and self.in_article()):
             self.elements.append((tag, holder))
             holder = len(self.elements) - 1
-        self.open.append((tag, aside or _is_aside(tag, attributes), holder))
+        kind = _aside(tag, attributes) if aside >= 0 else ""
+        if kind == "loose":
+            self.asides.append(aside)
+            aside = len(self.asides) - 1
+        self.open.append((tag, -1 if kind == "firm" else aside, holder))
 
     def in_article(self) -> bool:
         """Whether an article or main element is open, which is kept or left as a whole."""
@@ -121,9 +135,24 @@ class _Lines(HTMLParser):
         self._close({tag}, tag in INLINE or tag == "p")
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if self.open[-1][1] >= 0:
             self.text.append(data)
 
+    def main_lines(self) -> list[tuple[str, int, int]]:
+        """The lines outside asides, where loose asides that wrap most of the text aren't any."""
+        size, paragraph = [0] * len(self.asides), [False] * len(self.asides)
+        for text, _, _, aside in self.lines:
+            size[aside] += len(text)
+            paragraph[aside] |= len(text) >= PARAGRAPH
+        # An aside's number is higher than that of the one around it.
+        for aside in range(len(size) - 1, 0, -1):
+            size[self.asides[aside]] += size[aside]
+            paragraph[self.asides[aside]] |= paragraph[aside]
+        kept = [True]
+        for aside in range(1, len(size)):
+            kept.append(kept[self.asides[aside]] and paragraph[aside] and 2 * size[aside] > size[0])
+        return [line[:3] for line in self.lines if kept[line[3]]]
+
 
 def main_text(html: str) -> str:
     """The main text of a page, its blocks joined by line ends; empty if there is none."""
@@ -131,9 +160,10 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines = parser.main_lines()
+    if not lines:
         return ""
-    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in parser.lines])
+    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
     reach = np.arange(-int(3 * SIGMA), int(3 * SIGMA) + 1)
     bell = np.exp(-(reach**2) / (2 * SIGMA**2))
     # Dividing by the weight that lies on the page keeps lines at its ends from looking poor.
@@ -141,11 +171,11 @@ def main_text(html: str) -> str:
     smooth = np.convolve(ratio, bell)[middle] / np.convolve(np.ones(len(ratio)), bell)[middle]
     # A short line beside long ones looks rich after smoothing, so its element must be so by itself.
     characters, tags = np.zeros(len(parser.elements)), np.zeros(len(parser.elements))
-    for text, before, holder in parser.lines:
+    for text, before, holder in lines:
         characters[holder] += len(text)
         tags[holder] += max(before, 1)
     rich = characters >= THRESHOLD * tags * characters.sum() / tags.sum()
-    marked = {holder for (_, _, holder), value in zip(parser.lines, smooth) if value >= THRESHOLD * smooth.mean() and rich[holder]}
+    marked = {holder for (_, _, holder), value in zip(lines, smooth) if value >= THRESHOLD * smooth.mean() and rich[holder]}
     marked = marked or {int(characters.argmax())}
     # An element's number is lower than those of the elements in it.
     region = min(marked)
@@ -160,11 +190,15 @@ def main_text(html: str) -> str:
     inside: list[bool] = []
     for number, (_, outer) in enumerate(parser.elements):
         inside.append(number == region or number > 0 and inside[outer])
-    return "\n".join(text for text, _, holder in parser.lines if inside[holder])
+    return "\n".join(text for text, _, holder in lines if inside[holder])
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
-    """Add each page's main text, from the whole page. Null and empty pages give an empty text."""
+    """Add each page's main text, from the whole page.
+
+    Null and empty pages give an empty text. A ``header`` is left out even inside the article, with
+    the headings in it. An input column of the new one's name is replaced.
+    """
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

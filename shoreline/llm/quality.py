@@ -106,7 +106,7 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 2000,
-    longest: int = 100_000,
+    longest: int = 25_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
@@ -114,13 +114,15 @@ def fit(
     """Learn from a sample of labelled documents: at most ``rows_per_class`` for each label.
 
     The sample is the rows with the lowest hashes of their ids, and doesn't depend on how the
-    tables are stored. Documents of over ``longest`` characters are not sampled, which bounds what
-    reaches the driver. Rows without an id or a label are ignored. If one label is missing,
-    all documents get the other; without labels the score is 0.5.
+    tables are stored. Documents of over ``longest`` characters are not learned from, which bounds
+    what reaches the driver. Labels of documents that aren't given have no influence. Rows without
+    an id or a label are ignored. If one label is missing, all documents get the other; without
+    labels the score is 0.5.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
     )
+    known = stored(known.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     order = (F.xxhash64("id"), "id")
     sample = [known.where(F.col("label") == k).orderBy(*order).limit(rows_per_class) for k in (0, 1)]
@@ -132,7 +134,7 @@ def fit(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """Add the probability that each whole text is good. A null text counts as empty."""
+    """Add the probability that each whole text is good. A null text counts as empty. An input column named ``score_col`` is replaced."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -130,14 +132,19 @@ def find_secrets(text: str) -> list[Span]:
     spans = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST_VALUE]
     spans += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    new = [Span(a, 3, b) for a, b in random_runs(text) if not any(a < s.end and s.start < b for s in spans)]
+    spans.sort()
+    starts = [s.start for s in spans]
+    # The farthest end of a span and all before it tells whether any of them reaches into a run.
+    ends = [0, *accumulate((s.end for s in spans), max)]
+    new = [Span(a, 3, b) for a, b in random_runs(text) if ends[bisect_left(starts, b)] <= a]
     return sorted(spans + new)
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets") -> DataFrame:
     """Add an array of the secrets in each whole text: kind, start, end.
 
-    Places count code points; the end is exclusive. Null and empty texts have none.
+    Places count code points; the end is exclusive. Null and empty texts have none. An input column
+    of the new one's name is replaced.
     """
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")

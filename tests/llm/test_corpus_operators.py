@@ -139,6 +139,27 @@ def test_main_text_keeps_all_parts_of_a_plain_article():
     assert main_text.main_text(quoting).split("\n") == ["They said:", long, "It rained."]
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<form id=aspnetForm>{}</form>",
+        '<div class="content-sidebar-wrap">{}<div class="sidebar">Tags</div></div>',
+        '<div class="site has-sidebar">{}</div>',
+        '<div class="elementor-widget elementor-widget-text">{}</div>',
+    ],
+)
+def test_main_text_inside_a_wrapper(around):
+    long = "The ferry was late again, and those who waited on the pier told each other about earlier winters."
+    page = f"<nav>Menu</nav>{around.format(f'<article><h1>Ferry</h1><p>{long}</p><p>So it goes.</p></article>')}<div class=comments><p>{long * 9}</p></div>"
+    assert main_text.main_text(page) == f"Ferry\n{long}\nSo it goes."
+    plain = f"<nav>Menu</nav>{around.format(f'<p>{long}</p><p>{long}</p>')}<form>Name <input> Send</form><div class='post-comments'>{long * 9}</div>"
+    assert main_text.main_text(plain) == f"{long}\n{long}"
+
+
+def test_pages_without_an_article_stay_empty():
+    assert main_text.main_text("<nav>Menu</nav><form>Name <input> Password <input></form><div class='cookie-banner'>We use cookies.</div>") == ""
+
+
 def test_pieces_equal_the_library():
     encoder = piece_encoding.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     draw = random.Random(1)
@@ -173,6 +194,16 @@ def test_quality_tells_new_texts_apart():
     assert len(model.score([""])) == 1 and len(quality.train([], [], 0.0).score(["x"])) == 1
 
 
+def test_labels_of_other_documents_have_no_influence(spark):
+    draw = random.Random(3)
+    words = ("river house green walking under morning".split(), "BUY!! NOW!! FREE!! CASH!! WIN!!".split())
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(words[i % 2], k=60))) for i in range(80)], "doc_id long, text string")
+    labels = [(i, 1 - i % 2) for i in range(40)]
+    held_out = [[(i, flip) for i in range(40, 80)] for flip in (0, 1)]
+    models = [quality.fit(docs.where("doc_id < 40"), spark.createDataFrame(labels + rest, "doc_id long, quality int")) for rest in held_out]
+    assert models[0] == models[1] and models[0].score(["river house " * 20])[0] > 0.5
+
+
 def test_quality_of_long_texts_is_that_of_short_ones():
     draw = random.Random(8)
     # Two kinds of invented words: each kind's texts share a vocabulary that a dictionary can hold.
