@@ -8,6 +8,8 @@ jobs never overwrite each other's tables, and every stage a job depends on
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from shoreline.operators import reports as RP
 from shoreline.operators import summaries as S
 from shoreline.operators.identities import customer_identities as linked_customers
 from shoreline.sources.io import spread
-from shoreline.sources.layout import Lakehouse
+from shoreline.sources.layout import Lakehouse, lasting_root
+from shoreline.streaming.drift import first_file_schema
 from shoreline.plans.flows import (LOCATION_ATTRS, LOCATION_KEYS, LegacyFlow, SnapshotFlow, StandardFlow,
                                    rows_by_feed)
 
@@ -324,14 +327,10 @@ FEED_TYPE_HINTS = {("customers", "location_id"): "int"}
 def infer_feed_schema(spark, source_dir):
     """Each feed's columns from its first file, with type hints, stored once and reused.
 
-    The schema table lives in a folder named after the source, so every later
-    run over the same source reads it instead of inferring again.
+    The schema table lives in a folder named after the source, which later sessions
+    find again: they read it instead of inferring, whatever files came in between.
     """
-    import hashlib
-
-    from shoreline.sources.layout import shared_root
-    from shoreline.streaming.drift import first_file_schema
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    lake = Lakehouse(spark, f"{shared_root(spark)}/feed_schemas/{digest}")
+    lake = Lakehouse(spark, f"{lasting_root(spark)}/feed_schemas/{digest}")
     return lake.stored("bronze", "feed_schemas",
                        lambda: first_file_schema(_raw(spark, source_dir, "feed_lines"), FEED_TYPE_HINTS))

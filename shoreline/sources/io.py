@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # CSV options that keep every value as written: no whitespace trimming, empty
 # unquoted fields are null, quoted empty fields are empty strings.
@@ -24,13 +25,15 @@ CSV_TEXT_OPTIONS = {
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "csv", infer: bool = False,
-             options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a raw feed. CSV is read with its header; all columns are text unless ``infer``."""
+             options: Mapping[str, str] | None = None, schema: StructType | None = None) -> DataFrame:
+    """Read a raw feed. CSV is read with its header; all columns are text unless ``infer`` or a ``schema`` says otherwise."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_TEXT_OPTIONS).option("inferSchema", str(bool(infer)).lower())
     if options:
         reader = reader.options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.load(path)
 
 
@@ -59,6 +62,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", table: str | Non
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def register_table(spark: SparkSession, path: str, table: str) -> None:
+    """Make the Parquet files at ``path`` readable by name, folders added since the last call included.
+
+    The catalog entry only points at the files. One that points elsewhere is replaced; its files stay.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column cast to string (names unchanged)."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

@@ -105,6 +105,11 @@ def test_stored_schema_is_reused(spark, tmp_path):
     other = T.StructType([T.StructField("b", T.IntegerType())])
     assert stored_schema(spark, path, lambda: other) == first
 
+    def overtaken():  # another run saves its schema while this one infers
+        assert stored_schema(spark, path + "2", lambda: first) == first
+        return other
+    assert stored_schema(spark, path + "2", overtaken) == first
+
 
 def test_changed_and_new_rows_and_fingerprint(spark):
     cur = spark.createDataFrame([(1, "X", None), (2, "Y", "Z")], "k bigint, a string, b string")
@@ -144,3 +149,51 @@ def test_snapshot_merges_go_on_from_the_stored_version(spark, tmp_path):
         for at in stamps:
             last = run("each", snaps.where(F.col("ingestion_ts") == F.lit(at)))
         assert len(stamps) > 1 and last == whole == run("each", snaps)
+
+
+def test_late_snapshots_are_merged_in_their_place(spark, tmp_path):
+    from shoreline.plans.merges import apply_snapshots_scd1, apply_snapshots_scd2
+    from shoreline.sources.layout import Lakehouse
+    snaps = _snaps(spark)
+    for apply in (apply_snapshots_scd1, apply_snapshots_scd2):
+        found = {}
+        for order in ((1, 2, 3), (1, 3, 2), (3, 2, 1, 3)):
+            lake = Lakehouse(spark, str(tmp_path / f"{apply.__name__}{order}"))
+            for h in order:
+                last = apply(lake, snaps.where(F.col("ingestion_ts") == F.lit(_ts(h))), KEYS, ATTRS, "ingestion_ts", "t")
+            found[order] = sorted(map(str, last.collect()))
+        assert found[1, 2, 3] == found[1, 3, 2] == found[3, 2, 1, 3] and len(found[1, 2, 3]) >= 3
+
+
+def test_snapshot_files_keep_their_text(spark, tmp_path):
+    import os
+
+    from shoreline.plans.merges import merge_snapshot_files
+    from shoreline.sources.layout import Lakehouse
+    attrs = ["city", "zipcode"]
+    texts = ['location_id,city,zipcode\n1,Ulm,01234\n2," a, ""b""\nc ",\n', "location_id,city,zipcode\n1,Ulm,1234\n3,Rom,007\nx,Bad,1\n",
+             "location_id,city,zipcode\n1,Ulm,01234\n"]
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
+
+    def arrive(folder, i):
+        folder.mkdir(exist_ok=True)
+        (folder / f"s{i}.csv").write_text(texts[i])
+        at = dt.datetime(2024, 3, 1 + i, 12, tzinfo=dt.timezone.utc).timestamp()
+        os.utime(folder / f"s{i}.csv", (at, at))
+
+    def merge(lake, folder):
+        return sorted(map(tuple, merge_snapshot_files(lake, str(folder), KEYS, attrs, "places").collect()))
+
+    one, all_files, late = (Lakehouse(spark, str(tmp_path / n)) for n in ("one", "all", "late"))
+    for i in range(3):
+        arrive(tmp_path / "a", i)
+        stepwise = merge(one, tmp_path / "a")
+        if i < 2:
+            assert spark.table("default.bronze_places").count() == (2, 3)[i]
+    for i in (2, 0, 1):
+        arrive(tmp_path / "b", i)
+        out_of_order = merge(late, tmp_path / "b")
+    end = dt.date(9999, 12, 31)
+    assert stepwise == merge(all_files, tmp_path / "a") == merge(all_files, tmp_path / "a") == out_of_order == [
+        (1, "Ulm", "01234", days[0], days[1], False), (1, "Ulm", "01234", days[2], end, True), (1, "Ulm", "1234", days[1], days[2], False),
+        (2, ' a, "b"\nc ', None, days[0], end, True), (3, "Rom", "007", days[1], end, True)]

@@ -2,7 +2,13 @@
 
 import datetime as dt
 
-from shoreline.streaming.changes import read_current, scd1_batch, scd2_batch
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from shoreline.sources import Lakehouse
+from shoreline.sources.layout import lasting_root
+from shoreline.streaming import changes
+from shoreline.streaming.changes import apply_changes, file_list, read_current, scd1_batch, scd2_batch
 
 SCHEMA = "location_id bigint, city string, last_updated string"
 
@@ -34,3 +40,51 @@ def test_current_value_ignores_older_late_rows(spark, tmp_path):
     handle(spark.createDataFrame([(1, "B", "2024-01-01 02:00:00"), (2, None, "2024-01-01")], SCHEMA), 1)
     got = sorted(tuple(r) for r in read_current(spark, state).collect())
     assert got == [(1, "A", _ts(3)), (2, None, dt.datetime(2024, 1, 1))]
+
+
+def test_untouched_buckets_keep_their_files(spark, tmp_path):
+    state = str(tmp_path / "history")
+    handle = scd2_batch(state, ["location_id"], "last_updated", ["city"])
+    handle(spark.createDataFrame([(i, "A", "2024-01-01 01:00:00") for i in range(200)], SCHEMA), 0)
+    first = file_list(spark, state)["batches"]
+    handle(spark.createDataFrame([(7, "B", "2024-01-01 02:00:00")], SCHEMA), 1)
+    second = file_list(spark, state)["batches"]
+    assert len(first) == changes.BUCKETS and sorted(second.values()) == [0] * (changes.BUCKETS - 1) + [1]
+    assert read_current(spark, state).count() == 201
+
+
+@pytest.mark.parametrize("point", ["file_list", "write_text"])
+def test_stream_stopped_inside_a_batch_recovers(spark, tmp_path, monkeypatch, point):
+    landing = str(tmp_path / "landing")
+    rows = [(i % 9, f"c{i % 4}", f"2024-01-01 {i % 24:02d}:00:00") for i in range(60)]
+    spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(landing)
+    schema = spark.read.parquet(landing).schema
+
+    def drain(name):
+        found = apply_changes(spark, landing, schema, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"), ["location_id"],
+                              "last_updated", ["city"], 2, max_files=2)
+        return sorted(map(str, found.collect()))
+
+    whole, calls, real = drain("whole"), [], getattr(changes, point)
+
+    def failing(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:  # in the second batch, before its work or before it is listed
+            raise RuntimeError("stopped for the test")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(changes, point, failing)
+    with pytest.raises(StreamingQueryException):
+        drain("stopped")
+    monkeypatch.undo()
+    assert drain("stopped") == whole == drain("stopped")
+
+
+def test_the_first_stored_table_is_kept_for_later_sessions(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    root, session_folder = lasting_root(spark), spark.sparkContext.getCheckpointDir()
+    first = Lakehouse(spark, root).stored("bronze", "schema", lambda: spark.range(3))
+    spark.sparkContext.setCheckpointDir(str(tmp_path))  # as a new session does
+    assert spark.sparkContext.getCheckpointDir() != session_folder
+    later = Lakehouse(spark, lasting_root(spark)).stored("bronze", "schema", lambda: spark.range(9))
+    assert first.count() == later.count() == 3
