@@ -216,8 +216,9 @@ def _plan_cells(words: DataFrame, cell: int, sample: int) -> dict[int, list[Box]
     total = sum(lengths.values())
     if not total:
         return {}
-    order = F.xxhash64("word")
-    shapes = words.where(F.length("word").isin(list(lengths))).orderBy(order, "word").limit(sample).toPandas()
+    # Picked by hash, about as many as asked for, so that no task sends more than its share.
+    picked = F.pmod(F.xxhash64("word"), F.lit(1 << 40)) < int(min(sample / total, 1.0) * (1 << 40))
+    shapes = words.where(F.length("word").isin(list(lengths)) & picked).select("word").toPandas()
     trees = {}
     for size, group in shapes.groupby(shapes["word"].str.len()):
         leaf = max(1, int(len(group) * cell / lengths[size]))
