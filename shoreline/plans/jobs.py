@@ -18,6 +18,7 @@ from shoreline.operators import dimensions as D
 from shoreline.operators import entities as E
 from shoreline.operators import marts as M
 from shoreline.operators import reports as RP
+from shoreline.operators import segments as SG
 from shoreline.operators import summaries as S
 from shoreline.operators.identities import customer_identities as linked_customers
 from shoreline.sources.io import spread
@@ -107,6 +108,15 @@ def order_balances(spark, source_dir):
     return A.settle_orders(flow.orders(), flow.payments())
 
 
+def rfm_scores(spark, source_dir):
+    flow = StandardFlow(spark, source_dir)
+    return SG.rfm_scores(flow.customers(), flow.orders(), flow.lake.keep, flow.as_of)
+
+
+def order_retention(spark, source_dir):
+    return SG.order_retention(StandardFlow(spark, source_dir).orders())
+
+
 # --------------------------------------------------------------- dimensions
 
 

@@ -531,4 +531,20 @@ REFERENCE_SQL.update({
           JOIN location_history l ON l.location_id = c.location_id AND CAST(l.__START_AT AS DATE) <= o.order_date
           QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY l.__START_AT DESC) = 1) h
           ON h.order_id = w.order_id"""),
+    "rfm_scores": _q(f"""SELECT customer_id, days_since_order, total_orders, order_total,
+          CAST(1 + floor(5 * (count(*) OVER () - count(*) OVER (ORDER BY days_since_order)) / count(*) OVER ()) AS INT),
+          CAST(1 + floor(5 * (rank() OVER (ORDER BY total_orders) - 1) / count(*) OVER ()) AS INT),
+          CAST(1 + floor(5 * (rank() OVER (ORDER BY order_total) - 1) / count(*) OVER ()) AS INT)
+        FROM (SELECT customer_id, {AS_OF} - max(order_date) AS days_since_order, count(*) AS total_orders,
+                round(sum(amount), 2) AS order_total
+              FROM orders_clean WHERE order_date <= {AS_OF} AND customer_id IN (SELECT c.customer_id FROM customers_clean c)
+              GROUP BY customer_id)"""),
+    "order_retention": _q("""SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT), cohort_size, count(DISTINCT customer_id),
+          count(DISTINCT customer_id) / cohort_size, sum(amount)
+        FROM (SELECT customer_id, amount, CAST(date_trunc('month', order_date) AS DATE) AS month FROM orders_clean)
+        JOIN (SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month FROM orders_clean
+              GROUP BY customer_id) USING (customer_id)
+        JOIN (SELECT cohort_month, count(*) AS cohort_size FROM (SELECT CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+              FROM orders_clean GROUP BY customer_id) GROUP BY cohort_month) USING (cohort_month)
+        GROUP BY cohort_month, month, cohort_size"""),
 })
