@@ -24,6 +24,7 @@ date) and per-(customer, amount bucket) counts, not the pairs themselves.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,13 @@ def _check(grain: str) -> None:
         raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
 
 
+def _reachable(customers: DataFrame) -> DataFrame:
+    return customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
+
+
 def wide_customers(customers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Customers that appear in the wide table: clean, with an email and at least one session."""
-    c = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-    return c.join(sessions.select("customer_id").distinct(), "customer_id", "left_semi")
+    return _reachable(customers).join(sessions.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 def _status_count(status: str, value: str, exact_case: bool) -> Column:
@@ -97,7 +101,8 @@ def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     The marts below accept it precomputed (``facts=``), so a refresh that builds
     several marts summarizes the facts once.
     """
-    base = wide_customers(customers, sessions)
+    # Those without a session drop out where the session summary is joined.
+    base = _reachable(customers)
     o = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("o_n"), F.sum("amount").alias("o_sum"), F.max("order_date").alias("o_max"),
         F.count("amount").alias("o_amt"),
@@ -174,34 +179,38 @@ def customer_profile(customers, orders, payments, tickets, sessions, grain: str
     )
 
 
-def _distinct_counts(parts: list[tuple[str, DataFrame, str]], group: str | None = None) -> DataFrame:
-    """Exact distinct non-null counts of several (name, frame, column) inputs in one shuffle.
+def _named_values(df: DataFrame, measures: dict[str, str], *keys: str) -> DataFrame:
+    """Each row's keys with the values (measure, text) of the given columns, all from one scan."""
+    values = [F.struct(F.lit(name).alias("_m"), F.col(c).cast("string").alias("_v")) for name, c in measures.items()]
+    return df.select(*keys, F.array(*values).alias("_values"))
+
 
-    Values are tagged with their measure name, deduplicated together and counted
-    per name, then pivoted to one column per measure (optionally per ``group``).
+def _distinct_counts(values: DataFrame, names: list[str], *keys: str) -> DataFrame:
+    """Exact distinct non-null counts of several measures in one shuffle.
+
+    Values are deduplicated together and counted
+    per name, then pivoted to one column per measure (for each value of the keys, if given).
     """
-    keys = [group] if group else []
-    tall = None
-    for name, df, col in parts:
-        t = df.where(F.col(col).isNotNull()).select(*keys, F.lit(name).alias("_m"),
-                                                     F.col(col).cast("string").alias("_v"))
-        tall = t if tall is None else tall.unionByName(t)
-    names = [name for name, _, _ in parts]
+    tall = values.select(*keys, F.inline("_values")).where("_v IS NOT NULL")
     counted = tall.distinct().groupBy(*keys).pivot("_m", names).count()
     return counted.select(*keys, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
 def _kpi_distinct(customers, orders, tickets, sessions) -> DataFrame:
-    """The order count and nine distinct counts of the headline KPIs, over wide-table customers' facts."""
-    wc = wide_customers(customers, sessions).select("customer_id")
-    s, t, o = (df.join(wc, "customer_id", "left_semi") for df in (sessions, tickets, orders))
-    c = wide_customers(customers, sessions)
-    return _distinct_counts([
-        ("Total_orders", o, "order_id"),
-        ("Total_Devices", s, "device_type"), ("Total_Cities", c, "city"), ("Total_States", c, "state"),
-        ("Total_Countries", c, "country"), ("Total_Zipcodes", c, "zipcode"), ("Total_Tickets", t, "ticket_id"),
-        ("Total_Issues", t, "issue_type"), ("Total_Sessions", s, "session_id"), ("Total_Pages", s, "page_viewed"),
-    ])
+    """The order count and nine distinct counts of the headline KPIs, over wide-table customers' facts.
+
+    All facts' rows are put in one table first, so that they meet the wide table's customers in one join.
+    """
+    measures = [
+        (orders, {"Total_orders": "order_id"}),
+        (sessions, {"Total_Devices": "device_type", "Total_Sessions": "session_id", "Total_Pages": "page_viewed"}),
+        (customers, {"Total_Cities": "city", "Total_States": "state", "Total_Countries": "country", "Total_Zipcodes": "zipcode"}),
+        (tickets, {"Total_Tickets": "ticket_id", "Total_Issues": "issue_type"}),
+    ]
+    values = functools.reduce(DataFrame.unionByName, [_named_values(df, named, "customer_id") for df, named in measures])
+    # An inner join: the optimizer would repeat a semi join for each fact. Customers have one row each.
+    inside = values.join(wide_customers(customers, sessions).select("customer_id"), "customer_id")
+    return _distinct_counts(inside, [name for _, named in measures for name in named])
 
 
 def _single_row(frames: list[DataFrame], order: list[str], types: dict[str, str]) -> DataFrame:
@@ -269,8 +278,9 @@ def device_analytics(customers, orders, payments, tickets, sessions, grain: str
     s = sessions.join(wide_customers(customers, sessions).select("customer_id"), "customer_id", "left_semi") \
         .withColumn("device_type", M.device_key())
     t = tickets.join(cd.select("customer_id", "device_type"), "customer_id", "inner")
-    distinct = _distinct_counts([("total_sessions", s, "session_id"), ("total_pages_viewed", s, "page_viewed"),
-                                 ("total_tickets", t, "ticket_id")], group="device_type")
+    values = _named_values(s, {"total_sessions": "session_id", "total_pages_viewed": "page_viewed"}, "device_type") \
+        .unionByName(_named_values(t, {"total_tickets": "ticket_id"}, "device_type"))
+    distinct = _distinct_counts(values, ["total_sessions", "total_pages_viewed", "total_tickets"], "device_type")
     out = agg.join(distinct, "device_type", "left").fillna(0, ["total_sessions", "total_pages_viewed", "total_tickets"])
     return M._device_ratios(out).select(*M.DEVICE_COLUMNS)
 
