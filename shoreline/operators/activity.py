@@ -1,18 +1,48 @@
 """What customers did over time: timelines, orders credited to sessions, orders settled by payments.
 
 Customers can be very unequal (a guest account may hold a third of all rows), so nothing here
-orders all rows of one customer in a single task. Rows are ordered within a day, and only the
-daily totals, one row per customer and day, are ordered within the customer.
+orders all rows of one customer in a single task. Rows are ordered within a day, or within a range
+of a day's ids where the day is large, and only the totals of these, one row each, are ordered
+within the customer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreline.functions import rules as R
 
 
+#: Rows of one group that a single task may order.
+ROWS_PER_TASK = 1_000_000
+
+
+def running_total(rows: DataFrame, group: Sequence[str], order: str, value: Column, name: str,
+                  keep: Callable[[DataFrame], DataFrame], most: int = ROWS_PER_TASK) -> DataFrame:
+    """Add the sum of ``value`` over the group's earlier rows, 0 for the first.
+
+    Groups of more than ``most`` rows are cut into ranges of ``order``. ``keep`` stores a table and
+    reads it back, so that all readers see the same ranges. ``group`` columns must not be null.
+    """
+    def before(by: Sequence[str], order: str, value: Column) -> Column:
+        earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    large = keep(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(*group))
+    if large.isEmpty():
+        return rows.withColumn(name, before(group, order, value))
+    ranges = keep(rows.join(large, group, "left_semi").repartitionByRange(*group, order)
+                  .withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(*group, "_range").agg(F.sum(value).alias("_total")) \
+        .select(*group, "_range", before(group, "_range", F.col("_total")).alias("_ranges_before"))
+    cut = ranges.withColumn(name, before([*group, "_range"], order, value)).join(totals, [*group, "_range"]) \
+        .withColumn(name, F.col(name) + F.col("_ranges_before")).select(*rows.columns, name)
+    return rows.join(large, group, "left_anti").withColumn(name, before(group, order, value)).unionByName(cut)
+
+
 def latest_by_day(asked: DataFrame, known: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """The newest known value on or before each asked day.
 
@@ -42,26 +72,25 @@ def attribute_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         F.date_diff("order_date", "session.session_time").alias("days_since_session"))
 
 
-def settle_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def settle_orders(orders: DataFrame, payments: DataFrame, keep: Callable[[DataFrame], DataFrame],
+                  most: int = ROWS_PER_TASK) -> DataFrame:
     """What each customer's successful payments cover of its orders, oldest order first."""
     pools = payments.where(F.lower("payment_status") == "success").groupBy("customer_id") \
         .agg(F.sum("amount").alias("_pool"))
     earlier_days = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
     days = orders.groupBy("customer_id", "order_date").agg(F.sum("amount").alias("_total")) \
         .select("customer_id", "order_date", F.sum("_total").over(earlier_days).alias("_days_before"))
-    same_day = Window.partitionBy("customer_id", "order_date").orderBy("order_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    placed = orders.withColumn("_day_before", F.sum("amount").over(same_day)) \
+    placed = running_total(orders, ["customer_id", "order_date"], "order_id", F.col("amount"), "_day_before", keep, most) \
         .join(days, ["customer_id", "order_date"]).join(pools, "customer_id", "left")
     zero = F.lit(0.0)
-    left = F.coalesce("_pool", zero) - F.coalesce("_days_before", zero) - F.coalesce("_day_before", zero)
+    left = F.coalesce("_pool", zero) - F.coalesce("_days_before", zero) - F.col("_day_before")
     paid = F.least("amount", F.greatest(left, zero))
     return placed.select("order_id", "customer_id", "order_date", "amount", F.round(paid, 2).alias("paid_amount"),
                          F.round(F.col("amount") - paid, 2).alias("open_amount"))
 
 
 def customer_timeline(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
-                      sessions: DataFrame) -> DataFrame:
+                      sessions: DataFrame, keep: Callable[[DataFrame], DataFrame], most: int = ROWS_PER_TASK) -> DataFrame:
     """Orders, payments, tickets and sessions of known customers as one numbered history each.
 
     Events are ordered by date (unknown dates last), kind and id.
@@ -85,10 +114,10 @@ def customer_timeline(customers: DataFrame, orders: DataFrame, payments: DataFra
     batches = events.groupBy(*batch).agg(F.count(F.lit(1)).alias("_n")).select(
         *batch, F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
         F.lag("_day").over(in_order).alias("_last_day"))
-    numbered = events.withColumn("_no", F.row_number().over(Window.partitionBy(*batch).orderBy("event_id")))
-    gap = F.when(F.col("_no") > 1, F.lit(0)).otherwise(F.col("_day") - F.col("_last_day"))
+    numbered = running_total(events, batch, "event_id", F.lit(1), "_earlier", keep, most)
+    gap = F.when(F.col("_earlier") > 0, F.lit(0)).otherwise(F.col("_day") - F.col("_last_day"))
     return numbered.join(batches, batch).select(
-        "customer_id", (F.coalesce("_before", F.lit(0)) + F.col("_no")).cast("long").alias("position"),
+        "customer_id", (F.coalesce("_before", F.lit(0)) + F.col("_earlier") + 1).cast("long").alias("position"),
         "event_kind", "event_id", "event_date", "status", "amount",
         F.when(F.col("event_date").isNotNull(), gap).cast("int").alias("days_since_previous"))
 

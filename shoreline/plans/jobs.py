@@ -95,7 +95,8 @@ def customer_identities(spark, source_dir):
 
 
 def customer_timeline(spark, source_dir):
-    return A.customer_timeline(*_silver(spark, source_dir)[1])
+    flow, silver = _silver(spark, source_dir)
+    return A.customer_timeline(*silver, flow.lake.keep)
 
 
 def order_attribution(spark, source_dir):
@@ -105,7 +106,7 @@ def order_attribution(spark, source_dir):
 
 def order_balances(spark, source_dir):
     flow = StandardFlow(spark, source_dir)
-    return A.settle_orders(flow.orders(), flow.payments())
+    return A.settle_orders(flow.orders(), flow.payments(), flow.lake.keep)
 
 
 def rfm_scores(spark, source_dir):
