@@ -38,6 +38,17 @@ def stored(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def one_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of a column without nulls. Only rows whose value repeats are compared.
+
+    The input is read several times.
+    """
+    repeated = stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key))
+    if repeated.isEmpty():
+        return rows
+    return rows.join(repeated, key, "left_anti").unionByName(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def free_names(table: DataFrame, *wanted: str) -> list[str]:
     """Column names that the table doesn't have yet, made from the wanted ones."""
     taken = {c.lower() for c in table.columns}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.llm.common import free_names, sheltered, whole_text
+from shoreline.llm.common import free_names, sheltered, stored, whole_text
 
 #: Slots of a bitmap: 2^27 bits are 16 MB, in pages of 2^15 bits.
 SLOTS = 2**27
@@ -65,9 +65,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     alone = F.concat(F.lit("-"), F.xxhash64(F.col(id_col), opening).cast("string"))
     rows = rows.withColumn(digest, F.when(F.col(first) & F.col(second), F.sha2(text, 256)).otherwise(alone))
 
-    # Joining on the digest alone deals the groups out anew, which lets adaptive execution split
-    # the rows of a digest that very many documents share.
-    groups = (
+    # Stored, so that the planner knows its size: texts stay where they are unless the groups are too
+    # many to broadcast. If they are, joining on the digest alone deals the groups out anew, which
+    # lets adaptive execution split the rows of a digest that very many documents share.
+    groups = stored(
         rows.where(F.col(first) & F.col(second))
         .groupBy(length.alias("length"), F.col(digest))
         .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.llm.common import SPACES, sheltered, stored, whole_text
+from shoreline.llm.common import SPACES, one_of_each, sheltered, stored, whole_text
 from shoreline.operators.components import components
 
 BITS = 64
@@ -167,6 +167,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_
     Of a group's rows that repeat this id, or that all lack one, one stays.
     """
     renamed, roles, own = sheltered(docs, id_col=id_col, text_col=text_col)
-    marked = near_duplicates(renamed, shingle, radius, **roles)
+    printed = stored(with_fingerprint(renamed, shingle, roles["text_col"]))
+    marked = fingerprint_groups(printed, radius, roles["id_col"])
     first = marked.where(F.col(roles["id_col"]).eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["component_print"]).select(own)
+    return one_of_each(first, "component_print").select(own)

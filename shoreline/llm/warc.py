@@ -25,8 +25,10 @@ DATE = "1970-01-01T00:00:00Z"
 #: Characters of a page in each transfer chunk, and of a record in each segment.
 CHUNK = 4096
 SEGMENT = 65536
-#: Pages in one archive file. The reader holds one compressed file in memory.
-FILE_RECORDS = 20_000
+#: Pages are written in portions of about this many characters, and so many portions go into one
+#: archive file. The reader holds one compressed file in memory.
+PORTION = 4 << 20
+FILE_PORTIONS = 128
 #: Blocks that the reader hands on at once, in bytes.
 BATCH = 16 << 20
 
@@ -82,12 +84,20 @@ def write_pages(pages: DataFrame, path: str, smallest: int = 1000, id_col: str =
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.astype(object).where(batch.notna(), None)
-            yield pd.DataFrame({"record": [RECORD_END.join(records(page)) for page in batch.to_dict("records")]})
+            portion, size = [], 0
+            for page in batch.to_dict("records"):
+                portion.extend(records(page))
+                size += len(page["payload"])
+                if size > PORTION:
+                    yield pd.DataFrame({"record": [RECORD_END.join(portion)]})
+                    portion, size = [], 0
+            if portion:
+                yield pd.DataFrame({"record": [RECORD_END.join(portion)]})
 
     # Ids travel as text, since pandas would turn those of a column with nulls into floats.
     texts = found.select(F.col("id").cast("string"), "url", "payload", "digest", F.col("refers_to").cast("string"))
     archives = texts.mapInPandas(write, "record string").write.option("lineSep", RECORD_END).option("compression", "gzip")
-    archives.option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    archives.option("maxRecordsPerFile", FILE_PORTIONS).text(path)
 
 
 def parse(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
