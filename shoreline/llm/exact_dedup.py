@@ -43,6 +43,20 @@ def _may_repeat(rows: DataFrame, key: Column, bitmap: DataFrame, flag: str) -> D
     )
 
 
+def _with_suspicion(docs: DataFrame, text_col: str, prefix: int, name: str) -> DataFrame:
+    """Add whether a row may have a copy: its length and its first characters both fall into repeated slots."""
+    first, second = free_names(docs, "same_length", "same_prefix")
+    length = F.octet_length(whole_text(text_col))
+    opening = _opening(text_col, prefix)
+    rows = _may_repeat(docs, length, _repeated(docs, length), first)
+    rows = _may_repeat(rows, opening, _repeated(rows.where(F.col(first)), opening), second)
+    return rows.withColumn(name, F.col(first) & F.col(second)).drop(first, second)
+
+
+def _opening(text_col: str, prefix: int) -> Column:
+    return F.struct(F.octet_length(whole_text(text_col)), F.substring(whole_text(text_col), 1, prefix))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = 256) -> DataFrame:
     """Add to every row the group of equal texts that it belongs to.
 
@@ -54,23 +68,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     table.
     """
     docs = docs.drop("keep_id", "group_size", "kept")
-    first, second, digest = free_names(docs, "same_length", "same_prefix", "digest")
+    suspect, digest = free_names(docs, "suspect", "digest")
     text = whole_text(text_col)
-    length = F.octet_length(text)
-    opening = F.struct(length, F.substring(text, 1, prefix))
-
-    rows = _may_repeat(docs, length, _repeated(docs, length), first)
-    rows = _may_repeat(rows, opening, _repeated(rows.where(F.col(first)), opening), second)
+    rows = _with_suspicion(docs, text_col, prefix, suspect)
     # A row without a copy gets a key of its own, so that such rows don't meet in one task.
-    alone = F.concat(F.lit("-"), F.xxhash64(F.col(id_col), opening).cast("string"))
-    rows = rows.withColumn(digest, F.when(F.col(first) & F.col(second), F.sha2(text, 256)).otherwise(alone))
+    alone = F.concat(F.lit("-"), F.xxhash64(F.col(id_col), _opening(text_col, prefix)).cast("string"))
+    rows = rows.withColumn(digest, F.when(F.col(suspect), F.sha2(text, 256)).otherwise(alone))
 
     # Stored, so that the planner knows its size: texts stay where they are unless the groups are too
     # many to broadcast. If they are, joining on the digest alone deals the groups out anew, which
     # lets adaptive execution split the rows of a digest that very many documents share.
     groups = stored(
-        rows.where(F.col(first) & F.col(second))
-        .groupBy(length.alias("length"), F.col(digest))
+        rows.where(F.col(suspect))
+        .groupBy(F.octet_length(text).alias("length"), F.col(digest))
         .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
         .drop("length")
@@ -86,9 +96,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one row left of every group of equal texts."""
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = 256) -> DataFrame:
+    """The documents with one row left of every group of equal texts, that with the largest id.
+
+    Only rows that may have a copy are moved; tasks leave one of each text before they pass it on.
+    """
     renamed, roles, own = sheltered(docs, id_col=id_col, text_col=text_col)
-    marked = exact_duplicates(renamed, **roles).where("kept")
-    repeated = marked.where("group_size > 1").withColumn("digest", F.sha2(whole_text(roles["text_col"]), 256))
-    return marked.where("group_size = 1").select(own).unionByName(repeated.dropDuplicates(["digest"]).select(own))
+    rows = _with_suspicion(renamed, roles["text_col"], prefix, "suspect")
+    # Ids stand in a structure, since a null on its own would never be the largest.
+    last = F.max_by(F.struct(*renamed.columns), F.struct(roles["id_col"])).alias("last")
+    repeated = rows.where("suspect").groupBy(F.sha2(whole_text(roles["text_col"]), 256).alias("digest")).agg(last)
+    return rows.where("NOT suspect").select(own).unionByName(repeated.select("last.*").select(own))

@@ -42,6 +42,17 @@ def test_exact_duplicates(docs):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_without_copies_stay_in_place(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many groups of copies
+    try:
+        left = exact_dedup.drop_exact_duplicates(docs)
+        assert left.select("text").na.fill("").distinct().count() == left.count()
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_mixing_targets_by_filling_up(spark, docs):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 1.5, 2.0).collect()}
