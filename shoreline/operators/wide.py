@@ -14,10 +14,14 @@ customer with very many wide rows is split into a grid of cells (see
 :func:`customer_wide`), so its product is produced by many tasks. The hot
 customer list is bounded by construction, materialized once and broadcast;
 when it is empty the plain chain of joins is used.
+
+The facts are small beside the rows they make, so Spark, which sizes tasks by their
+input, would give the join too few. The number of tasks follows the wide rows instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,6 +31,8 @@ ORDER_PART = ["order_id", "order_date", "order_amount", "order_status"]
 PAYMENT_PART = ["payment_id", "payment_date", "payment_method", "payment_status", "payment_amount"]
 TICKET_PART = ["ticket_id", "issue_type", "ticket_date", "resolution_status"]
 SESSION_PART = ["session_id", "page_viewed", "session_time", "device_type"]
+# A small wide table is shared out among up to so many tasks per core, none with fewer rows than this.
+TASKS_PER_CORE, LEAST_ROWS_PER_TASK = 4, 50_000
 
 
 def fact_parts(orders: DataFrame, payments: DataFrame, tickets: DataFrame, sessions: DataFrame,
@@ -44,15 +50,8 @@ def fact_parts(orders: DataFrame, payments: DataFrame, tickets: DataFrame, sessi
 FACT_KEYS = {"order": "order_id", "payment": "payment_id", "ticket": "ticket_id", "session": "session_id"}
 
 
-def split_customers(ids: DataFrame, facts: dict[str, DataFrame], rows_per_task: int,
-                    hot_share_inverse: int) -> DataFrame:
-    """Customers with more wide rows than one task should make, and how to split each of their facts.
-
-    A customer's wide rows are the product of its fact counts. Customers above both
-    ``rows_per_task`` and ``1/hot_share_inverse`` of all wide rows are split, so there are fewer
-    than ``hot_share_inverse`` of them. ``_n_<fact>`` is the number of pieces of a fact; one piece
-    of each fact together makes about as many wide rows as the limit. Small facts stay whole.
-    """
+def wide_row_counts(ids: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
+    """Per customer with a fact: its number of rows of each fact, at least 1 (``_size_<fact>``), and their product ``_made``."""
     kinds = None
     for name, fact in facts.items():
         rows = fact.select("customer_id", F.lit(name).alias("_fact"))
@@ -63,7 +62,25 @@ def split_customers(ids: DataFrame, facts: dict[str, DataFrame], rows_per_task:
     made = F.lit(1.0)
     for n in facts:
         made = made * F.col(f"_size_{n}")
-    counts = counts.withColumn("_made", made)
+    return counts.withColumn("_made", made)
+
+
+def task_count(wide_rows: float, cores: int, rows_per_task: int) -> int:
+    """Tasks for a join that makes ``wide_rows``: as many as keep all cores busy, and more if one would make too many rows."""
+    shared = min(TASKS_PER_CORE * cores, math.ceil(wide_rows / LEAST_ROWS_PER_TASK))
+    return max(1, shared, math.ceil(wide_rows / max(rows_per_task, LEAST_ROWS_PER_TASK)))
+
+
+def split_customers(ids: DataFrame, facts: dict[str, DataFrame], rows_per_task: int,
+                    hot_share_inverse: int) -> DataFrame:
+    """Customers with more wide rows than one task should make, and how to split each of their facts.
+
+    A customer's wide rows are the product of its fact counts. Customers above both
+    ``rows_per_task`` and ``1/hot_share_inverse`` of all wide rows are split, so there are fewer
+    than ``hot_share_inverse`` of them. ``_n_<fact>`` is the number of pieces of a fact; one piece
+    of each fact together makes about as many wide rows as the limit. Small facts stay whole.
+    """
+    counts = wide_row_counts(ids, facts)
     # The total comes from the per-customer counts (a scalar subquery), not from another pass over the facts.
     limit = F.greatest(F.lit(float(rows_per_task)), counts.agg(F.sum("_made")).scalar() / F.lit(hot_share_inverse))
     by_size = F.array_sort(F.array(*[F.struct(F.col(f"_size_{n}").alias("size"), F.lit(n).alias("fact")) for n in facts]))
@@ -143,23 +160,27 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     facts = {"order": o, "payment": p, "ticket": t, "session": s}
     optional = {"order": True, "payment": True, "ticket": True, "session": session_join != "inner"}
     names = list(facts)
-    pieces = split_customers(cust.select("customer_id"), facts, salt_rows_per_task, hot_share_inverse)
+    total, largest = wide_row_counts(cust.select("customer_id"), facts) \
+        .agg(F.coalesce(F.sum("_made"), F.lit(0.0)), F.coalesce(F.max("_made"), F.lit(0.0))).first()
+    tasks = task_count(total, customers.sparkSession.sparkContext.defaultParallelism, salt_rows_per_task)
     cust_cols = [c for c in customers.columns if c != "customer_id"]
     out_cols = ["customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART,
                 *order_extras]
+    if largest <= max(salt_rows_per_task, total / hot_share_inverse):
+        # No customer to split: the plain chain of joins. All inputs get the same partitions, which Spark won't merge.
+        cust, o, p, t, s = (df.repartition(tasks, "customer_id") for df in (cust, o, p, t, s))
+        how = "inner" if session_join == "inner" else "left"
+        chain = cust.join(o, "customer_id", "left").join(p, "customer_id", "left") \
+            .join(t, "customer_id", "left").join(s, "customer_id", how)
+        return chain.select(*out_cols)
+    pieces = split_customers(cust.select("customer_id"), facts, salt_rows_per_task, hot_share_inverse)
     if pieces.sparkSession.sparkContext.getCheckpointDir():
         # Computed once (at most a few thousand rows) and read by every join below.
         pieces = pieces.checkpoint()
-        if pieces.isEmpty():
-            # No customer to split: the plain chain of joins, one shuffle per input.
-            how = "inner" if session_join == "inner" else "left"
-            chain = cust.join(o, "customer_id", "left").join(p, "customer_id", "left") \
-                .join(t, "customer_id", "left").join(s, "customer_id", how)
-            return chain.select(*out_cols)
     pieces = F.broadcast(pieces)
 
     ids = cust.select("customer_id")
-    joined = _spread_rows(cust, pieces, names, None)
+    joined = _spread_rows(cust, pieces, names, None).repartition(tasks, "customer_id", "_cell")
     for name, f in facts.items():
         # Facts of unknown customers find no customer cell in the inner join below.
         rows = f
@@ -169,7 +190,8 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
                 "customer_id", *[F.lit(None).cast(f.schema[c].dataType).alias(c) for c in f.columns
                                  if c != "customer_id"])
             rows = rows.unionByName(absent)
-        joined = joined.join(_spread_rows(rows, pieces, names, name), ["customer_id", "_cell"], "inner")
+        cells = _spread_rows(rows, pieces, names, name).repartition(tasks, "customer_id", "_cell")
+        joined = joined.join(cells, ["customer_id", "_cell"], "inner")
     return joined.select(*out_cols)
 
 

@@ -61,6 +61,23 @@ def test_customers_are_split_by_the_product_of_their_facts(spark):
     assert [tuple(r) for r in got] == [(1, 2, 2, 1, 1)]
 
 
+def test_tasks_follow_the_rows_made(spark):
+    # 200 made-up customers with 10 orders, 10 payments and 10 sessions each make 200,000 rows of small inputs.
+    c, o, p, t, s = _small(spark)
+    ids = spark.range(200, numPartitions=1)
+    facts = spark.range(0, 2000, numPartitions=1).withColumn("customer_id", F.col("id") % 200)
+
+    def filled(df, rows, **columns):
+        return rows.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in df.schema])
+
+    key, number = F.col("customer_id"), F.col("id")
+    wide = customer_wide(filled(c, ids, customer_id=number, email=F.lit("a@x.example")),
+                         filled(o, facts, customer_id=key, order_id=number), filled(p, facts, customer_id=key, payment_id=number),
+                         t.limit(0), filled(s, facts, customer_id=key, session_id=number))
+    sizes = [r["count"] for r in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and len(sizes) > 1 and max(sizes) < 150_000
+
+
 def test_salted_join_equals_plain(spark):
     c, o, p, t, s = _small(spark)
     salted = customer_wide(c, o, p, t, s, salt_rows_per_task=1, hot_share_inverse=2)
