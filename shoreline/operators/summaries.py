@@ -92,6 +92,37 @@ def order_payment_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return close.join(same_day, "customer_id", "full_outer")
 
 
+def fact_totals(orders: DataFrame, payments: DataFrame, tickets: DataFrame, sessions: DataFrame,
+                exact_case: bool = False) -> DataFrame:
+    """One row per customer id with the totals of all its facts; a fact that it has none of counts 0 and sums to null.
+
+    All facts are put in one table first. Totals of each fact on its own would have to be joined, and
+    a task would hold its customers once for every fact.
+    """
+    one = F.lit(1)
+    kinds = [
+        orders.select("customer_id", one.alias("_o"), F.col("order_date").alias("_o_date"), F.col("amount").alias("_o_amount")),
+        payments.select("customer_id", one.alias("_p"), F.col("payment_date").alias("_p_date"),
+                        F.col("amount").alias("_p_amount"), F.col("payment_status").alias("_p_status")),
+        tickets.select("customer_id", one.alias("_t"), F.coalesce(F.lower("resolution_status") == "resolved", F.lit(False)).alias("_t_done")),
+        sessions.select("customer_id", one.alias("_s"), F.col("session_time").alias("_s_date")),
+    ]
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
+    return rows.groupBy("customer_id").agg(
+        F.count("_o").alias("o_n"), F.sum("_o_amount").alias("o_sum"), F.max("_o_date").alias("o_max"),
+        F.count("_o_amount").alias("o_amt"),
+        F.count(F.when(F.col("_o_amount") >= F.lit(M.HIGH_VALUE_AMOUNT), 1)).alias("hv"),
+        F.count("_p").alias("p_n"), F.sum("_p_amount").alias("p_sum"), F.max("_p_date").alias("p_max"),
+        F.count("_p_amount").alias("p_amt"),
+        _status_count("_p_status", "success", exact_case).alias("sp"),
+        _status_count("_p_status", "failed", exact_case).alias("fp"),
+        F.count(F.when(F.col("_p_status") == "Success", 1)).alias("sp_title"),
+        F.count(F.when(F.col("_p_status") == "Failed", 1)).alias("fp_title"),
+        F.count(F.when(F.lower("_p_status") == "failed", 1)).alias("fp_flag"),
+        F.count("_t").alias("t_n"), F.count(F.when(~F.col("_t_done"), 1)).alias("ut"),
+        F.count("_s").alias("s_n"), F.max("_s_date").alias("s_max"))
+
+
 def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
                    sessions: DataFrame, exact_case: bool = False, pairs: bool = False) -> DataFrame:
     """One row per wide-table customer with its attributes and fact summaries.
@@ -101,41 +132,19 @@ def customer_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     The marts below accept it precomputed (``facts=``), so a refresh that builds
     several marts summarizes the facts once.
     """
-    # Those without a session drop out where the session summary is joined.
-    base = _reachable(customers)
-    o = orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("o_n"), F.sum("amount").alias("o_sum"), F.max("order_date").alias("o_max"),
-        F.count("amount").alias("o_amt"),
-        F.count(F.when(F.col("amount") >= F.lit(M.HIGH_VALUE_AMOUNT), 1)).alias("hv"))
-    p = payments.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("p_n"), F.sum("amount").alias("p_sum"), F.max("payment_date").alias("p_max"),
-        F.count("amount").alias("p_amt"),
-        _status_count("payment_status", "success", exact_case).alias("sp"),
-        _status_count("payment_status", "failed", exact_case).alias("fp"),
-        F.count(F.when(F.col("payment_status") == "Success", 1)).alias("sp_title"),
-        F.count(F.when(F.col("payment_status") == "Failed", 1)).alias("fp_title"),
-        F.count(F.when(F.lower("payment_status") == "failed", 1)).alias("fp_flag"))
-    t = tickets.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("t_n"),
-        F.count(F.when(~F.coalesce(F.lower("resolution_status") == "resolved", F.lit(False)), 1)).alias("ut"))
-    s = sessions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("s_n"), F.max("session_time").alias("s_max"))
-    f = (base.join(s, "customer_id", "inner").join(o, "customer_id", "left").join(p, "customer_id", "left")
-         .join(t, "customer_id", "left"))
+    # Customers without a session drop out here.
+    f = _reachable(customers).join(fact_totals(orders, payments, tickets, sessions, exact_case).where("s_n > 0"), "customer_id")
     zero = F.lit(0).cast("bigint")
     paired = []
     if pairs:
         f = f.join(order_payment_pairs(orders, payments), "customer_id", "left")
         paired = [
-            (F.coalesce("o_amt", zero) * F.coalesce("p_amt", zero) - F.coalesce("close_pairs", zero)).alias("mm"),
+            (F.col("o_amt") * F.col("p_amt") - F.coalesce("close_pairs", zero)).alias("mm"),
             F.coalesce("same_day_pairs", zero).alias("sd"),
         ]
     return f.select(
         *customers.columns,
-        F.coalesce("o_n", zero).alias("o_n"), "o_sum", "o_max", F.coalesce("hv", zero).alias("hv"),
-        F.coalesce("p_n", zero).alias("p_n"), "p_sum", "p_max", F.coalesce("sp", zero).alias("sp"),
-        F.coalesce("fp", zero).alias("fp"), F.coalesce("fp_flag", zero).alias("fp_flag"),
-        F.coalesce("sp_title", zero).alias("sp_title"), F.coalesce("fp_title", zero).alias("fp_title"),
-        F.coalesce("t_n", zero).alias("t_n"), F.coalesce("ut", zero).alias("ut"),
+        "o_n", "o_sum", "o_max", "hv", "p_n", "p_sum", "p_max", "sp", "fp", "fp_flag", "sp_title", "fp_title", "t_n", "ut",
         "s_n", "s_max", *paired,
     )
 

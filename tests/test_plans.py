@@ -39,6 +39,12 @@ def test_marts_and_wide_join_plans(silver):
             assert node not in plan, f"{name} uses {node}"
 
 
+def test_device_measures_hold_a_customer_once_for_all_facts(silver):
+    """Joining a summary of each fact took one sort and one hash table of all customers per fact."""
+    plan = S.customer_facts(*silver)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("Aggregate ") == 1
+
+
 def test_cleaner_scan_reads_only_its_columns(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "raw_customers.parquet"))
     plan = _plan(E.flag_valid_email(raw).select("customer_id", "email_valid"))
