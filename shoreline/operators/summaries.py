@@ -272,8 +272,8 @@ def device_analytics(customers, orders, payments, tickets, sessions, grain: str
     """Per-device measures; ``grain="fact"`` counts each fact once per device."""
     _check(grain)
     f = facts if facts is not None else customer_facts(customers, orders, payments, tickets, sessions)
-    cd = _customer_devices(customers, sessions)
-    j = cd.join(f, "customer_id", "inner")
+    # The summaries hold only the wide table's customers.
+    j = _device_groups(sessions).join(f, "customer_id", "inner")
     w, money = _weights(grain, sessions="w"), _weights(grain, sessions="w", kind="double")
     agg = j.groupBy("device_type").agg(
         F.count(F.lit(1)).alias("total_customers"),
@@ -286,6 +286,7 @@ def device_analytics(customers, orders, payments, tickets, sessions, grain: str
     )
     s = sessions.join(wide_customers(customers, sessions).select("customer_id"), "customer_id", "left_semi") \
         .withColumn("device_type", M.device_key())
+    cd = _customer_devices(customers, sessions)
     t = tickets.join(cd.select("customer_id", "device_type"), "customer_id", "inner")
     values = _named_values(s, {"total_sessions": "session_id", "total_pages_viewed": "page_viewed"}, "device_type") \
         .unionByName(_named_values(t, {"total_tickets": "ticket_id"}, "device_type"))
