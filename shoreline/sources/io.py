@@ -85,10 +85,10 @@ def stamp_audit(df: DataFrame, at=None, columns: Sequence[str] = ("created_at",)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an input that arrives in fewer partitions than the cluster has
-    cores (a single small file, say), so row-local cleaning runs in parallel.
-    Large inputs already split into many partitions are left untouched."""
+    """Round-robin an input that would keep at most half of the cluster's cores busy
+    (a single small file, say), so row-local cleaning runs in parallel. Other inputs
+    are left untouched: moving all rows takes longer than a few idle cores cost."""
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if df.rdd.getNumPartitions() * 2 <= want:
         return df.repartition(want)
     return df
