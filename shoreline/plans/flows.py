@@ -22,7 +22,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +47,23 @@ METHOD_KEYS, METHOD_ATTRS = ["payment_id"], ["payment_method"]
 
 
 def stage(fn):
-    """Run a stage once per flow object and remember its stored result."""
+    """Run a stage once per flow object, even if several threads ask for it, and remember its stored result."""
     @functools.wraps(fn)
     def run(self, *args, **kwargs):
         key = (fn.__name__, args, tuple(sorted(kwargs.items())))
-        if key not in self._done:
-            self._done[key] = fn(self, *args, **kwargs)
-        return self._done[key]
+        with self._running.setdefault(key, threading.RLock()):
+            if key not in self._done:
+                self._done[key] = fn(self, *args, **kwargs)
+            return self._done[key]
     return run
 
 
+def side_by_side(spark: SparkSession, *stages: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run stages at the same time, so that cores left idle by the last tasks of one work on another."""
+    with ThreadPoolExecutor(len(stages)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(s)) for s in stages]]
+
+
 class Flow:
     def __init__(self, spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None,
                  as_of: _dt.date | str = R.DEFAULT_AS_OF, source_format: str = "parquet"):
@@ -62,6 +73,7 @@ class Flow:
         self.as_of = as_of
         self.source_format = source_format
         self._done: dict = {}
+        self._running: dict = {}
 
     def raw(self, name: str) -> DataFrame:
         suffix = ".parquet" if self.source_format == "parquet" else ""
@@ -84,7 +96,7 @@ class Flow:
         return self.lake.write(E.clean_sessions(self.raw_feed("raw_sessions")), "silver", "web_activities")
 
     def _wide_inputs(self):
-        return self.customers(), self.orders(), self.payments(), self.tickets(), self.sessions()
+        return side_by_side(self.spark, self.customers, self.orders, self.payments, self.tickets, self.sessions)
 
     def wide_frame(self) -> DataFrame:
         """The wide table over the stored silver tables, not itself stored: for
@@ -183,13 +195,9 @@ class StandardFlow(Flow):
 
     def refresh_gold(self) -> DataFrame:
         """Materialize the wide table and the five marts; return the wide table."""
-        wide = self.wide()
-        self.customer_summary()
-        self.profile()
-        self.kpis()
-        self.devices()
-        self.risk()
-        self.sla()
+        # The SLA mart reads the stored wide table, the other marts the customers' summaries.
+        wide, _ = side_by_side(self.spark, self.wide, self.customer_summary)
+        side_by_side(self.spark, self.sla, self.profile, self.kpis, self.devices, self.risk)
         return wide
 
 

@@ -204,7 +204,7 @@ def customer_wide_snapshot(spark, source_dir):
 
 def _silver(spark, source_dir):
     flow = StandardFlow(spark, source_dir)
-    return flow, (flow.customers(), flow.orders(), flow.payments(), flow.tickets(), flow.sessions())
+    return flow, flow._wide_inputs()
 
 
 def customer_profile(spark, source_dir):
