@@ -6,14 +6,15 @@ none), one ticket (or none) and one session gives a row, so a customer has
 marts that only need totals should use :mod:`shoreline.operators.marts`, which
 computes the same numbers from per-customer summaries without building it.
 
-Plan. Customers are first semi-joined to sessions (when sessions are required)
-so customers that cannot appear never enter the fan-out. Every fact is then
-joined on (customer_id, cell): ordinary customers have a single cell, so this is
-one hash partitioning shared by all joins and each input is shuffled once. A
-customer with very many wide rows is split into a grid of cells (see
-:func:`customer_wide`), so its product is produced by many tasks. The hot
-customer list is bounded by construction, materialized once and broadcast;
-when it is empty the plain chain of joins is used.
+Plan. Customers that cannot appear, for want of a required session, don't
+count in the fan-out. Usually no customer
+makes more wide rows than a task should: customers and facts are then shuffled
+once, as one table, and each customer's facts are combined row by row
+(:func:`combined_facts`), which takes less time than joining ever wider rows.
+A customer with very many wide rows is split into a grid of cells (see
+:func:`customer_wide`), so its product is produced by many tasks, and every fact
+is joined on (customer_id, cell). The list of such customers is bounded by
+construction, materialized once and broadcast.
 
 The facts are small beside the rows they make, so Spark, which sizes tasks by their
 input, would give the join too few. The number of tasks follows the wide rows instead.
@@ -50,15 +51,14 @@ def fact_parts(orders: DataFrame, payments: DataFrame, tickets: DataFrame, sessi
 FACT_KEYS = {"order": "order_id", "payment": "payment_id", "ticket": "ticket_id", "session": "session_id"}
 
 
-def wide_row_counts(ids: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
-    """Per customer with a fact: its number of rows of each fact, at least 1 (``_size_<fact>``), and their product ``_made``."""
+def fact_row_counts(facts: dict[str, DataFrame]) -> DataFrame:
+    """Per customer id with a fact: its number of rows of each fact, at least 1 (``_size_<fact>``), and their product ``_made``."""
     kinds = None
     for name, fact in facts.items():
         rows = fact.select("customer_id", F.lit(name).alias("_fact"))
         kinds = rows if kinds is None else kinds.unionByName(rows)
     sizes = {n: F.greatest(F.count_if(F.col("_fact") == n), F.lit(1)).cast("double") for n in facts}
-    counts = kinds.groupBy("customer_id").agg(*[c.alias(f"_size_{n}") for n, c in sizes.items()]) \
-        .join(ids, "customer_id", "left_semi")
+    counts = kinds.groupBy("customer_id").agg(*[c.alias(f"_size_{n}") for n, c in sizes.items()])
     made = F.lit(1.0)
     for n in facts:
         made = made * F.col(f"_size_{n}")
@@ -80,7 +80,7 @@ def split_customers(ids: DataFrame, facts: dict[str, DataFrame], rows_per_task:
     than ``hot_share_inverse`` of them. ``_n_<fact>`` is the number of pieces of a fact; one piece
     of each fact together makes about as many wide rows as the limit. Small facts stay whole.
     """
-    counts = wide_row_counts(ids, facts)
+    counts = fact_row_counts(facts).join(ids, "customer_id", "left_semi")
     # The total comes from the per-customer counts (a scalar subquery), not from another pass over the facts.
     limit = F.greatest(F.lit(float(rows_per_task)), counts.agg(F.sum("_made")).scalar() / F.lit(hot_share_inverse))
     by_size = F.array_sort(F.array(*[F.struct(F.col(f"_size_{n}").alias("size"), F.lit(n).alias("fact")) for n in facts]))
@@ -135,6 +135,26 @@ def _spread_rows(df: DataFrame, pieces: DataFrame, names: list[str], own: str |
     return spread.drop(*n_cols, "_r", "_own")
 
 
+def combined_facts(customers: DataFrame, facts: dict[str, DataFrame], optional: dict[str, bool], tasks: int) -> DataFrame:
+    """Every combination of a customer's row and one row of each fact, made by ``tasks`` tasks.
+
+    An optional fact that a customer has no row of gives nulls; without a row of another one the
+    customer is dropped. A customer's facts are held as lists, so none may have more than a task can hold.
+    """
+    tables = {"customer": customers, **facts}
+    rows = None
+    for name, table in tables.items():
+        row = table.select("customer_id", F.struct(*[c for c in table.columns if c != "customer_id"]).alias(f"_{name}"))
+        rows = row if rows is None else rows.unionByName(row, allowMissingColumns=True)
+    # Lists leave out the nulls that other tables' rows have in their column.
+    wide = rows.repartition(tasks, "customer_id").groupBy("customer_id") \
+        .agg(*[F.collect_list(f"_{name}").alias(f"_{name}") for name in tables])
+    for name in tables:
+        expand = F.inline_outer if optional.get(name) else F.inline
+        wide = wide.select(*[c for c in wide.columns if c != f"_{name}"], expand(f"_{name}"))
+    return wide
+
+
 def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame, tickets: DataFrame,
                   sessions: DataFrame, session_join: str = "inner", salt_rows_per_task: int = 1_000_000,
                   hot_share_inverse: int = 16384, order_extras: Sequence[str] = ()) -> DataFrame:
@@ -154,32 +174,32 @@ def customer_wide(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     (customer_id, cell) and the result equals the plain chain of outer joins.
     """
     o, p, t, s = fact_parts(orders, payments, tickets, sessions, order_extras)
-    cust = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
+    mailed = cust = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
     if session_join == "inner":
         cust = cust.join(s.select("customer_id").distinct(), "customer_id", "left_semi")
-    facts = {"order": o, "payment": p, "ticket": t, "session": s}
+    facts = {n: f.where("customer_id is not null") for n, f in {"order": o, "payment": p, "ticket": t, "session": s}.items()}
     optional = {"order": True, "payment": True, "ticket": True, "session": session_join != "inner"}
     names = list(facts)
-    total, largest = wide_row_counts(cust.select("customer_id"), facts) \
-        .agg(F.coalesce(F.sum("_made"), F.lit(0.0)), F.coalesce(F.max("_made"), F.lit(0.0))).first()
+    ids = cust.select("customer_id")
+    made = F.when(F.col("_wanted"), F.col("_made"))
+    unused = F.when(F.col("_wanted").isNull(), F.greatest(*[F.col(f"_size_{n}") for n in facts]))
+    total, largest, largest_unused = fact_row_counts(facts).join(ids.withColumn("_wanted", F.lit(True)), "customer_id", "left") \
+        .agg(*[F.coalesce(c, F.lit(0.0)) for c in (F.sum(made), F.max(made), F.max(unused))]).first()
     tasks = task_count(total, customers.sparkSession.sparkContext.defaultParallelism, salt_rows_per_task)
     cust_cols = [c for c in customers.columns if c != "customer_id"]
     out_cols = ["customer_id", *cust_cols, *ORDER_PART, *PAYMENT_PART, *TICKET_PART, *SESSION_PART,
                 *order_extras]
     if largest <= max(salt_rows_per_task, total / hot_share_inverse):
-        # No customer to split: the plain chain of joins. All inputs get the same partitions, which Spark won't merge.
-        cust, o, p, t, s = (df.repartition(tasks, "customer_id") for df in (cust, o, p, t, s))
-        how = "inner" if session_join == "inner" else "left"
-        chain = cust.join(o, "customer_id", "left").join(p, "customer_id", "left") \
-            .join(t, "customer_id", "left").join(s, "customer_id", how)
-        return chain.select(*out_cols)
-    pieces = split_customers(cust.select("customer_id"), facts, salt_rows_per_task, hot_share_inverse)
+        if largest_unused > LEAST_ROWS_PER_TASK:
+            # Ids that aren't in the result, such as one for guests, may have more facts than a task can hold.
+            facts = {n: f.join(ids, "customer_id", "left_semi") for n, f in facts.items()}
+        return combined_facts(mailed, facts, optional, tasks).select(*out_cols)
+    pieces = split_customers(ids, facts, salt_rows_per_task, hot_share_inverse)
     if pieces.sparkSession.sparkContext.getCheckpointDir():
         # Computed once (at most a few thousand rows) and read by every join below.
         pieces = pieces.checkpoint()
     pieces = F.broadcast(pieces)
 
-    ids = cust.select("customer_id")
     joined = _spread_rows(cust, pieces, names, None).repartition(tasks, "customer_id", "_cell")
     for name, f in facts.items():
         # Facts of unknown customers find no customer cell in the inner join below.

@@ -45,6 +45,13 @@ def test_device_measures_hold_a_customer_once_for_all_facts(silver):
     assert plan.count("Join ") == 1 and plan.count("Aggregate ") == 1
 
 
+def test_wide_table_moves_customers_and_facts_once(silver):
+    """A chain of joins copied every wide row's columns at each join."""
+    for how in ["inner", "left"]:
+        plan = customer_wide(*silver, session_join=how)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join " not in plan and plan.count("RepartitionByExpression") == 1
+
+
 def test_cleaner_scan_reads_only_its_columns(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "raw_customers.parquet"))
     plan = _plan(E.flag_valid_email(raw).select("customer_id", "email_valid"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoreline.operators import marts as M
 from shoreline.operators import summaries as S
+from shoreline.operators import wide as wide_table
 from shoreline.operators.wide import customer_wide, customer_wide_plain, split_customers
 from shoreline.plans.flows import StandardFlow
 from tests.compare import assert_same_rows
@@ -88,6 +89,20 @@ def test_salted_join_equals_plain(spark):
     assert_same_rows([tuple(r) for r in salted_left.collect()], [tuple(r) for r in plain_left.collect()], "left")
 
 
+def test_facts_of_nobody_and_repeated_customers(spark, monkeypatch):
+    # Made-up facts of an unknown customer and of none, many enough to be left out beforehand in the second round.
+    c, o, p, t, s = _small(spark)
+    more = spark.range(40).select(F.when(F.col("id") % 2 == 0, F.lit(99)).cast("long").alias("customer_id"), "id")
+    s = s.unionByName(more.select("customer_id", F.col("id").cast("string").alias("session_id")), allowMissingColumns=True)
+    o = o.unionByName(more.select("customer_id", F.col("id").alias("order_id")), allowMissingColumns=True)
+    c = c.unionByName(c.where("customer_id <> 3"))
+    for limit in [50_000, 10]:
+        monkeypatch.setattr(wide_table, "LEAST_ROWS_PER_TASK", limit)
+        for how in ["inner", "left"]:
+            assert_same_rows(_rows(customer_wide(c, o, p, t, s, session_join=how)),
+                             _rows(customer_wide_plain(c, o, p, t, s, session_join=how)), how)
+
+
 @pytest.fixture(scope="module")
 def odd_silver(spark, data_dir):
     flow = StandardFlow(spark, os.path.join(data_dir, "sf0.001"))
