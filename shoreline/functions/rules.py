@@ -76,15 +76,25 @@ def date_shape(fmt: str) -> str | None:
     return "^" + "".join(out) + r"\z"
 
 
+def _read_date(c: Column, fmt: str) -> Column:
+    """The date in a text of format ``fmt``, null if there is no such day.
+
+    Year, month and day are put into ISO order, which Spark casts much faster than it parses a pattern,
+    above all texts in which the month is no month.
+    """
+    shape = date_shape(fmt)
+    if shape is None:
+        return F.try_to_date(c, fmt)
+    if sorted(re.findall("[A-Za-z]+", re.sub("(yyyy|MM|dd)", r"\1 ", fmt))) != ["MM", "dd", "yyyy"]:
+        return F.when(c.rlike(shape), F.try_to_date(c, fmt))
+    year, month, day = (F.substring(c, fmt.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+    return F.when(c.rlike(shape) & (month <= F.lit("12")), F.concat_ws("-", year, month, day).try_cast("date"))
+
+
 def parse_date(c: Column | str, formats=FACT_DATE_FORMATS) -> Column:
     """First format that reads the whole text as a real calendar date, else null."""
     c = _col(c)
-    tries = []
-    for f in formats:
-        shape = date_shape(f)
-        attempt = F.try_to_date(c, f)
-        tries.append(attempt if shape is None else F.when(c.rlike(shape), attempt))
-    return F.coalesce(*tries)
+    return F.coalesce(*[_read_date(c, f) for f in formats])
 
 
 def parse_birth_date(c: Column | str, trim: bool = True) -> Column:

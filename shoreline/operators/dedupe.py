@@ -18,11 +18,14 @@ def _as_cols(names: Sequence[str]) -> list[str]:
     return list(names)
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None,
+               valid: Column | None = None) -> DataFrame:
     """One row per key: the row whose ``order_by`` columns sort first ascending,
     nulls last (by default every non-key column, in the frame's order).
 
-    Ties are identical rows, so the winner is fully determined by the values.
+    Ties are identical rows, so the winner is fully determined by the values. Only rows that meet
+    ``valid`` count. Filtering ``df`` first gives the same, but Spark then computes the columns that the
+    condition uses twice, once for the filter.
     """
     keys = _as_cols(keys)
     payload = [c for c in df.columns if c not in keys]
@@ -32,8 +35,10 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | Non
     for i, c in enumerate(order_by):
         sort_fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
     extra = [c for c in payload if c not in order_by]
-    best = F.min(F.struct(*sort_fields, *[F.col(c).alias(f"x_{c}") for c in extra])).alias("_best")
-    out = df.groupBy(*keys).agg(best)
+    row = F.struct(*sort_fields, *[F.col(c).alias(f"x_{c}") for c in extra])
+    out = df.groupBy(*keys).agg(F.min(row if valid is None else F.when(valid, row)).alias("_best"))
+    if valid is not None:
+        out = out.where(F.col("_best").isNotNull())
     picked = [F.col(f"_best.v{order_by.index(c)}").alias(c) if c in order_by else F.col(f"_best.x_{c}").alias(c)
               for c in payload]
     return out.select(*[F.col(k) for k in keys], *picked).select(*df.columns)

@@ -41,8 +41,8 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         R.parse_date("order_date").alias("order_date"),
         R.clean_amount("amount").alias("amount"),
         R.title_case("status").alias("status"),
-    ).where(_not_null("order_id", "customer_id", "order_date"))
-    return keep_first(typed, ["order_id"])
+    ).where(_not_null("order_id"))
+    return keep_first(typed, ["order_id"], valid=_not_null("customer_id", "order_date"))
 
 
 def _payments_typed(raw: DataFrame) -> DataFrame:
@@ -119,13 +119,11 @@ def valid_customers(raw: DataFrame, as_of: _dt.date | str = R.DEFAULT_AS_OF) ->
         R.parse_birth_date("dob", trim=True).alias("dob"),
         R.parse_id("location_id").alias("location_id"),
     )
-    valid = typed.where(
-        _not_null("customer_id", "email", "name", "location_id")
-        & (F.col("name") != F.lit(""))
-        & R.valid_email("email")
-        & R.plausible_birth("dob", as_of)
-    )
-    return keep_first(valid, ["customer_id"])
+    valid = (_not_null("email", "name", "location_id")
+             & (F.col("name") != F.lit(""))
+             & R.valid_email("email")
+             & R.plausible_birth("dob", as_of))
+    return keep_first(typed.where(_not_null("customer_id")), ["customer_id"], valid=valid)
 
 
 def clean_customers(raw: DataFrame, current_locations: DataFrame,

@@ -52,6 +52,15 @@ def test_wide_table_moves_customers_and_facts_once(silver):
         assert "Join " not in plan and plan.count("RepartitionByExpression") == 1
 
 
+def test_cleaners_read_each_date_once(spark, data_dir):
+    """A filter on a parsed date made Spark parse it a second time."""
+    raw = os.path.join(data_dir, "sf0.001")
+    orders = E.clean_orders(spark.read.parquet(f"{raw}/raw_orders.parquet"))
+    customers = E.valid_customers(spark.read.parquet(f"{raw}/raw_customers.parquet"))
+    for df in [orders, customers]:
+        assert df._jdf.queryExecution().optimizedPlan().toString().count(r"^\d{4}/\d{2}/\d{2}\z") == 1
+
+
 def test_cleaner_scan_reads_only_its_columns(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "raw_customers.parquet"))
     plan = _plan(E.flag_valid_email(raw).select("customer_id", "email_valid"))

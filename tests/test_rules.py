@@ -24,6 +24,13 @@ def test_fact_dates_first_format_wins(spark):
     assert got == [d(2022, 4, 3), d(2022, 3, 25), None, None, None, d(2022, 3, 4), d(2022, 3, 4), None, None, None]
 
 
+def test_fact_dates_are_real_days(spark):
+    got = _one(spark, ["29-02-2024", "29-02-2023", "12-31-2020", "00-05-2020", "05-00-2020", "20201301", "0001/01/01"], R.parse_date)
+    d = dt.date
+    assert got == [d(2024, 2, 29), None, d(2020, 12, 31), None, None, None, d(1, 1, 1)]
+    assert _one(spark, ["3 2024", "2024-03-04"], lambda c: R.parse_date(c, ["M yyyy", "yyyy-MM-dd"]))[1] == d(2024, 3, 4)
+
+
 def test_date_shapes_match_strict_patterns():
     assert R.date_shape("yyyy/MM/dd") == r"^\d{4}/\d{2}/\d{2}\z"
     assert R.date_shape("yyyyMMdd") == r"^\d{4}\d{2}\d{2}\z"
